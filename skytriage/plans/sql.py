@@ -1,3 +1,5 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return; filled in below."""
+"""All reference SQL constants by query name (DuckDB dialect)."""
 
-ALL: dict[str, str] = {}
+from .reviews_sql import ALL as _REVIEWS
+
+ALL: dict[str, str] = {**_REVIEWS}
