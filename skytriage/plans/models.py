@@ -66,28 +66,36 @@ def _random_split(spark, data_dir):
     return s.filter(F.col("split") == "train").drop("split"), s.filter(F.col("split") == "test").drop("split")
 
 
-def _stratified_split(spark, data_dir, df=None):
-    df = _clean(spark, data_dir) if df is None else df
-    s = sampling.split_stratified(df, "label", 0.2, SEED)
-    return s.filter(F.col("split") == "train").drop("split"), s.filter(F.col("split") == "test").drop("split")
+EVAL_SCHEMA = ("train_rows bigint, test_rows bigint, accuracy double, weighted_precision double, "
+               "weighted_recall double, weighted_f1 double, majority_share double")
 
 
 def train_lr_hashed(spark, data_dir, iterations: int = models.HASHED_ITERATIONS):
-    train, test = _random_split(spark, data_dir)
-    fitted = models.fit_hashed(train, iterations=iterations)
-    pred = models.score(fitted.model, test.select("clean_text", "label"))
-    return evaluation.evaluate(pred, fitted.train_rows)
+    """Fit the hashed model on the random 80% and report its quality on the other 20%.
+
+    The split is cached once, so training and test rows are cleaned only once; the
+    one-row report is materialised before the cache is released.
+    """
+    split = sampling.split_random(_clean(spark, data_dir), 0.2, SEED).select("clean_text", "label", "split").persist()
+    try:
+        fitted = models.fit_hashed(split.filter(F.col("split") == "train"), iterations=iterations)
+        pred = models.score(fitted.model, split.filter(F.col("split") == "test"))
+        rows = evaluation.evaluate(pred, fitted.train_rows).collect()
+    finally:
+        split.unpersist()
+    return spark.createDataFrame(rows, EVAL_SCHEMA)
 
 
 def _train_vocab(spark, data_dir, kind, bigram=False):
-    train, test = _stratified_split(spark, data_dir)
-    train = train.persist()
+    s = sampling.split_stratified(_clean(spark, data_dir), "label", 0.2, SEED).select("clean_text", "label", "split")
+    s = s.persist()
     try:
-        fitted = models.fit_vocabulary_model(train, kind=kind, bigram=bigram)
-        pred = models.score_vocabulary(fitted, test.select("clean_text", "label"), bigram)
-        return spark.createDataFrame(evaluation.evaluate(pred, fitted.train_rows).collect())
+        fitted = models.fit_vocabulary_model(s.filter(F.col("split") == "train"), kind=kind, bigram=bigram)
+        pred = models.score_vocabulary(fitted, s.filter(F.col("split") == "test"), bigram)
+        rows = evaluation.evaluate(pred, fitted.train_rows).collect()
     finally:
-        train.unpersist()
+        s.unpersist()
+    return spark.createDataFrame(rows, EVAL_SCHEMA)
 
 
 def train_lr_vocabulary(spark, data_dir, bigram: bool = False):

@@ -180,11 +180,17 @@ hits AS (
     CAST((SELECT count(DISTINCT l.term) FROM triage_lexicon l
           WHERE l.list_name = 'negative' AND {_hit('c.low', 'l.term', 'c.toks')}) AS INTEGER) AS neg_hits
   FROM clause_low c),
+dept_names AS (
+  SELECT list_order AS dept_rank, max(department) AS department FROM triage_lexicon
+  WHERE list_name = 'department' GROUP BY list_order),
+dept_terms AS (
+  SELECT list_order AS dept_rank, term, max(weight) AS weight FROM triage_lexicon
+  WHERE list_name = 'department' GROUP BY list_order, term),
 dept_scores AS (
-  SELECT c.cid, d.list_order AS dept_rank, d.department,
+  SELECT c.cid, d.dept_rank, any_value(n.department) AS department,
          coalesce(sum(CASE WHEN {_hit('c.low', 'd.term', 'c.toks')} THEN d.weight END), 0.0)::DOUBLE AS score
-  FROM clause_low c, triage_lexicon d WHERE d.list_name = 'department'
-  GROUP BY c.cid, d.list_order, d.department),
+  FROM clause_low c, dept_terms d JOIN dept_names n USING (dept_rank)
+  GROUP BY c.cid, d.dept_rank),
 best AS (SELECT cid, max(score) AS best_score FROM dept_scores GROUP BY cid),
 routed AS (
   SELECT b.cid, b.best_score,

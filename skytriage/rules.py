@@ -119,15 +119,18 @@ class Lexicon:
                     out.append(t)
             return tuple(out)
 
-        by_dept: dict[tuple[int, str], dict[str, float]] = {}
+        # Departments are identified by their routing rank; an entry may omit the name.
+        by_rank: dict[int, dict[str, float]] = {}
+        names: dict[int, str] = {}
         for r in lists.get("department", []):
-            key = (int(r["list_order"]), r["department"])
-            kw = by_dept.setdefault(key, {})
-            kw[r["term"].lower()] = max(float(r["weight"]), kw.get(r["term"].lower(), 0.0))
-        depts = tuple(
-            Department(rank, name, tuple(sorted(kw.items())))
-            for (rank, name), kw in sorted(by_dept.items())
-        )
+            rank = int(r["list_order"])
+            kw = by_rank.setdefault(rank, {})
+            term = r["term"].lower()
+            kw[term] = max(float(r["weight"]), kw.get(term, 0.0))
+            if r.get("department") and rank not in names:
+                names[rank] = r["department"]
+        depts = tuple(Department(rank, names.get(rank, f"Department {rank}"), tuple(sorted(kw.items())))
+                      for rank, kw in sorted(by_rank.items()))
         service = [r["department"] for r in lists.get("service_high_phrase", []) if r.get("department")]
         return Lexicon(
             positive=terms("positive"), negative=terms("negative"), departments=depts,
