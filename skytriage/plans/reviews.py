@@ -174,6 +174,12 @@ def analyze_reviews(spark, data_dir):
     return triage.analyze_reviews(raw_reviews(spark, data_dir), lexicon(spark, data_dir), ["tweet_id"])
 
 
+def route_zero_shot(spark, data_dir, scorer=None):
+    """Zero-shot routing with a caller-supplied entailment scorer; keyword routing without one."""
+    from ..operators import zero_shot
+    return zero_shot.route_zero_shot(_clauses(spark, data_dir), lexicon(spark, data_dir), scorer)
+
+
 def complaint_routing_summary(spark, data_dir):
     """Actionable complaint clauses per airline, department and priority."""
     issues = triage.extract_issues(raw_reviews(spark, data_dir), lexicon(spark, data_dir), [])

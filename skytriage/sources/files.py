@@ -46,7 +46,8 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 def csv_reader(spark: SparkSession):
     return (spark.read.option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST"))
+            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def read_reviews_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_REVIEWS,
@@ -71,8 +72,8 @@ def read_reviews_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_
 def write_reviews_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write reviews as CSV with a header, every field quoted and quotes doubled."""
     out = df if files is None else df.repartition(files)
-    (out.write.mode("overwrite").option("header", True).option("quoteAll", True)
-        .option("escape", '"').csv(path))
+    (out.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_clean_or_raw(spark: SparkSession, clean_path: str | None, csv_path: str | None) -> DataFrame:
@@ -93,7 +94,8 @@ def read_clean_or_raw(spark: SparkSession, clean_path: str | None, csv_path: str
 def write_metrics(df: DataFrame, csv_path: str, json_path: str) -> None:
     """Publish a small metrics table as one CSV file with a header and as JSON lines."""
     one = df.coalesce(1)
-    one.write.mode("overwrite").option("header", True).csv(csv_path)
+    one.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False) \
+       .option("ignoreTrailingWhiteSpace", False).csv(csv_path)
     one.write.mode("overwrite").json(json_path)
 
 

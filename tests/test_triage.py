@@ -122,3 +122,26 @@ def test_whitespace_only_text_gives_one_empty_clause(spark, lexicon):
     df = spark.createDataFrame([(1, "   "), (2, None)], "id long, text string")
     rows = triage.clauses(df, keep=["id"]).collect()
     assert [(r["id"], r["clause_idx"], r["clause"]) for r in rows] == [(1, 0, "")]
+
+
+def test_zero_shot_with_stub_scorer_and_fallback(spark, lexicon):
+    import numpy as np
+
+    from skytriage.operators import zero_shot
+
+    def stub(texts, hypotheses):
+        # A made-up scorer: prefers the hypothesis whose department name shares a word with the text;
+        # it refuses batches holding the word "crash" to exercise the fallback.
+        if any("crash" in t for t in texts):
+            raise RuntimeError("scorer unavailable")
+        return np.array([[float(any(w.lower() in t.lower() for w in h.split()[8:])) + 0.01 * k
+                          for k, h in enumerate(hypotheses)] for t in texts])
+
+    df = spark.createDataFrame([(1, "the baggage services desk"), (2, "the app would crash")], "id long, text string")
+    cl = triage.clauses(df, keep=["id"]).coalesce(1)
+    one = {r["id"]: r for r in zero_shot.route_zero_shot(cl.filter("id = 1"), lexicon, stub).collect()}
+    assert one[1]["routing_engine"] == "zero_shot" and len(one[1]["department_scores"]) == 6
+    two = {r["id"]: r for r in zero_shot.route_zero_shot(cl.filter("id = 2"), lexicon, stub).collect()}
+    assert two[2]["routing_engine"] == "keyword_rules" and two[2]["department"] == "Digital Support"
+    none = zero_shot.route_zero_shot(cl, lexicon, None).collect()
+    assert {r["routing_engine"] for r in none} == {"keyword_rules"}
