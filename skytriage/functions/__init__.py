@@ -1,0 +1,16 @@
+"""Column expressions shared by the operators."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def materialize(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Evaluate the named columns exactly once.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, copying the expression into the filter, so expensive text work
+    would run twice.  Passing the columns through a one-row ``inline`` generator
+    keeps later filters above this point; the generator itself is code-generated.
+    """
+    keep = [c for c in df.columns if c not in cols]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in cols])))).select(*df.columns)

@@ -69,11 +69,17 @@ def clean_piece(piece: Column) -> Column:
     return strip_ws(F.regexp_replace(c, MENTION_UNICODE, ""))
 
 
-def split_clauses(text: Column) -> Column:
-    """Array of clauses of a raw review; the stripped text itself when no piece survives."""
+def clause_pieces(text: Column) -> Column:
+    """Array of the tidied clauses of a raw review that are long enough to keep (may be empty)."""
     pieces = F.split(text, CLAUSE_DELIMITER, -1)
-    kept = F.filter(F.transform(pieces, clean_piece), lambda x: F.length(x) > MIN_CLAUSE_CHARS)
-    return F.when(F.size(kept) > 0, kept).otherwise(F.array(strip_ws(text)))
+    return F.filter(F.transform(pieces, clean_piece), lambda x: F.length(x) > MIN_CLAUSE_CHARS)
+
+
+def with_fallback(pieces: Column, text: Column) -> Column:
+    """The pieces, or the stripped text itself when no piece survives.
+
+    ``pieces`` should be a column reference, so the splitting is not repeated."""
+    return F.when(F.size(pieces) > 0, pieces).otherwise(F.array(strip_ws(text)))
 
 
 def word_tokens(lowered: Column) -> Column:

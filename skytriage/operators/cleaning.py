@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import materialize
 from ..functions.text import normalize_review
 from ..schemas import CLEAN_COLUMNS, NO_REASON, SENTIMENTS, UNKNOWN_AIRLINE
 
@@ -61,7 +62,7 @@ def project_reviews(df: DataFrame) -> DataFrame:
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """Raw reviews to the clean, labelled table (one narrow stage, copies kept)."""
     df = filter_required(raw)
-    df = normalize_text(df)
+    df = materialize(normalize_text(df), ["clean_text"])
     df = df.filter(F.length("clean_text") > MIN_CLEAN_CHARS)
     df = encode_label(df)
     df = fill_defaults(df)

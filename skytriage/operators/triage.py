@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import contains_any, distinct_hits, weighted_hits
-from ..functions.text import split_clauses as split_clause_array
-from ..functions.text import word_tokens
+from ..functions import materialize
+from ..functions.text import clause_pieces, strip_ws, with_fallback, word_tokens
 from ..rules import Lexicon
 from ..schemas import SENTIMENTS
 from .cleaning import airline_or_unknown
@@ -138,11 +138,17 @@ def _with(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
 
 
 def clauses(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """One row per clause of each row with non-null text: ``keep`` columns, clause_idx, clause."""
+    """One row per clause of each row with non-null text: ``keep`` columns, clause_idx, clause.
+
+    A review with no clause long enough becomes one clause, its stripped text
+    (``posexplode_outer`` yields one empty row for it), so the pieces are
+    computed once per review.
+    """
     keep = keep if keep is not None else [c for c in df.columns if c != text_col]
-    return (df.filter(F.col(text_col).isNotNull())
-              .select(*keep, F.posexplode(split_clause_array(F.col(text_col))).alias("clause_idx", "clause"))
-              .withColumn("clause_idx", F.col("clause_idx").cast("int")))
+    d = df.filter(F.col(text_col).isNotNull()).select(*keep, text_col, clause_pieces(F.col(text_col)).alias("_pieces"))
+    d = d.select(*keep, text_col, F.posexplode_outer("_pieces").alias("_pos", "_clause"))
+    return d.select(*keep, F.coalesce(F.col("_pos"), F.lit(0)).cast("int").alias("clause_idx"),
+                    F.coalesce(F.col("_clause"), strip_ws(F.col(text_col))).alias("clause"))
 
 
 def _scored(clause_df: DataFrame, lex: Lexicon, departments: bool = True) -> DataFrame:
@@ -188,12 +194,16 @@ def department_scores(clause_df: DataFrame, lex: Lexicon, keys: list[str]) -> Da
                       .alias("share"))
 
 
+TRIAGE_FIELDS = ["sentiment", "confidence", "prob_negative", "prob_neutral", "prob_positive", "department",
+                 "department_confidence", "priority", "is_actionable"]
+
+
 def triage_clauses(clause_df: DataFrame, lex: Lexicon) -> DataFrame:
-    """All per-clause triage fields on an exploded clause table."""
+    """All per-clause triage fields on an exploded clause table, each evaluated once."""
     df = _scored(clause_df, lex)
     df = _with(df, stage_decide(F.col, lex))
     df = _with(df, stage_priority(F.col, lex))
-    return df
+    return materialize(df.select(*clause_df.columns, "lowered", *TRIAGE_FIELDS), TRIAGE_FIELDS)
 
 
 def assign_priority(clause_df: DataFrame, lex: Lexicon) -> DataFrame:
@@ -265,7 +275,8 @@ def analyze_reviews(reviews: DataFrame, lex: Lexicon, key_cols: list[str], text_
     df = df.withColumns({f"overall_{k}": v for k, v in
                          review_sentiment_columns(F.col("review_text"), lex).items()
                          if k in ("sentiment", "confidence")})
-    arr = F.transform(split_clause_array(F.col("review_text")),
+    df = df.withColumn("_pieces", clause_pieces(F.col("review_text")))
+    arr = F.transform(with_fallback(F.col("_pieces"), F.col("review_text")),
                       lambda c, i: F.struct(i.cast("int").alias("clause_idx"), c.alias("clause")))
     carry = ["clause_idx", "clause"]
     arr = _transform_stage(arr, lambda g: stage_tokens(g), carry)
