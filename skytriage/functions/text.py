@@ -54,8 +54,10 @@ def normalize_review(text: Column) -> Column:
     ``@mentions`` -> space; anything but ASCII letters, digits, whitespace and
     ``.,!?'-`` -> space; whitespace runs -> one space; trim; lower-case.
     """
-    c = F.regexp_replace(text, "&amp;", " and ")
-    c = F.regexp_replace(c, "&lt;|&gt;", " ")
+    # The entities are literal text, so plain replacement does; "&lt;" and "&gt;" cannot
+    # overlap or be created by a replacement, so two passes equal one alternation.
+    c = F.replace(text, F.lit("&amp;"), F.lit(" and "))
+    c = F.replace(F.replace(c, F.lit("&lt;"), F.lit(" ")), F.lit("&gt;"), F.lit(" "))
     c = F.regexp_replace(c, r"https?://\S+|www\.\S+", " ")
     c = F.regexp_replace(c, r"@\w+", " ")
     c = F.regexp_replace(c, r"[^a-zA-Z0-9\s.,!?'-]", " ")

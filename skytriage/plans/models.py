@@ -179,7 +179,8 @@ def sentiment_model_training(spark: SparkSession, clean_path: str, out_dir: str,
     and returns the metrics row read back.
     """
     clean = spark.read.parquet(clean_path)
-    split = sampling.split_random(clean.select("tweet_id", "clean_text", "label"), 0.2, SEED).persist()
+    # The split hashes whole clean rows, as split_random does, so both agree on the rows.
+    split = sampling.split_random(clean, 0.2, SEED).select("tweet_id", "clean_text", "label", "split").persist()
     try:
         n_rows = split.count()
         train = split.filter(F.col("split") == "train").drop("split")
@@ -224,7 +225,8 @@ def learning_curve(spark: SparkSession, clean: DataFrame, out_dir: str, seed: in
     """Retrain both models on growing slices; write and return one row per (framework, slice)."""
     rows = []
     for fraction, label in SLICES:
-        part = sampling.sample_reviews(clean.select("tweet_id", "clean_text", "label"), fraction, seed).persist()
+        # Slices are sample_reviews of whole clean rows; splits then hash the slice's rows.
+        part = sampling.sample_reviews(clean, fraction, seed).select("tweet_id", "clean_text", "label").persist()
         try:
             n = part.count()
             # single node model, re-aimed: stratified split, vocabulary TF-IDF, LR

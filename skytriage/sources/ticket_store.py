@@ -14,18 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TICKET_COLUMNS, TICKETS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists on the cluster's file system."""
-    return _exists(spark, path)
+from . import files
 
 
 def conform(df: DataFrame) -> DataFrame:
@@ -44,7 +33,7 @@ class TicketStore:
 
     def read(self) -> DataFrame:
         base = conform(self.spark.read.parquet(self.base_path))
-        if _exists(self.spark, self.appended_path):
+        if files.has_data_files(self.spark, self.appended_path):
             base = base.unionByName(conform(self.spark.read.schema(TICKETS).parquet(self.appended_path)))
         return base.select(*TICKET_COLUMNS)
 
