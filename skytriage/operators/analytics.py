@@ -27,13 +27,30 @@ def scope_tenant(clean: DataFrame, scope: str | None) -> DataFrame:
     return clean.filter(scope_key(F.col("airline_clean")) == F.lit(scope.lower()))
 
 
-def _counts(df: DataFrame, keys: list) -> DataFrame:
-    return df.groupBy(*keys).agg(
+_COUNT_COLUMNS = ["total_reviews", "complaints", "compliments", "neutrals"]
+
+
+def _count_aggs() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("total_reviews"),
         F.count_if(F.col("airline_sentiment") == "negative").alias("complaints"),
         F.count_if(F.col("airline_sentiment") == "positive").alias("compliments"),
         F.count_if(F.col("airline_sentiment") == "neutral").alias("neutrals"),
-    )
+    ]
+
+
+def _counts(df: DataFrame, keys: list) -> DataFrame:
+    return df.groupBy(*keys).agg(*_count_aggs())
+
+
+def with_total(df: DataFrame, key: str, aggs: list[Column], total_name: str = ALL_AIRLINES) -> DataFrame:
+    """Aggregate per ``key`` plus one total row named ``total_name``, from a single scan.
+
+    ``rollup`` feeds both grouping levels into the same map-side partial
+    aggregation, so the input is read and cleaned once.
+    """
+    g = df.rollup(key).agg(*aggs, F.grouping(key).alias("_total"))
+    return g.withColumn(key, F.when(F.col("_total") == 1, F.lit(total_name)).otherwise(F.col(key))).drop("_total")
 
 
 def _pct(part: Column, total: Column) -> Column:
@@ -64,11 +81,7 @@ def sentiment_kpis(clean: DataFrame, scope: str | None = ALL_AIRLINES) -> DataFr
 
 def scope_counts(clean: DataFrame) -> DataFrame:
     """Counts per lower-cased airline plus the 'All Airlines' row, from one scan."""
-    per = _counts(clean.withColumn("scope", scope_key(F.col("airline_clean"))), ["scope"])
-    total = per.agg(*[F.sum(c).cast("bigint").alias(c)
-                      for c in ("total_reviews", "complaints", "compliments", "neutrals")])
-    total = total.filter(F.col("total_reviews").isNotNull()).select(F.lit(ALL_AIRLINES).alias("scope"), "*")
-    return per.unionByName(total)
+    return with_total(clean.withColumn("scope", scope_key(F.col("airline_clean"))), "scope", _count_aggs())
 
 
 def negativity_alert(clean: DataFrame) -> DataFrame:
@@ -110,12 +123,14 @@ def distinct_airlines(clean: DataFrame) -> DataFrame:
 
 def top_complaints(clean: DataFrame, top_all: int = 5, top_airline: int = 8) -> DataFrame:
     """Top complaint reasons among exact-'negative' reviews: overall and per lower-cased airline."""
-    neg = clean.filter(F.col("airline_sentiment") == "negative")
-    per = (neg.groupBy(scope_key(F.col("airline_clean")).alias("scope"), "negativereason_clean")
-              .agg(F.count(F.lit(1)).alias("n")))
-    total = per.groupBy("negativereason_clean").agg(F.sum("n").cast("bigint").alias("n")) \
-               .select(F.lit(ALL_AIRLINES).alias("scope"), "negativereason_clean", "n")
-    both = per.unionByName(total)
+    neg = clean.filter(F.col("airline_sentiment") == "negative") \
+               .select(scope_key(F.col("airline_clean")).alias("scope"), "negativereason_clean")
+    # Per (reason, scope) and per reason over all scopes, from one scan; the grand total is dropped.
+    g = neg.rollup("negativereason_clean", "scope").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("negativereason_clean").alias("_gr"), F.grouping("scope").alias("_gs"))
+    both = g.filter(F.col("_gr") == 0).select(
+        F.when(F.col("_gs") == 1, F.lit(ALL_AIRLINES)).otherwise(F.col("scope")).alias("scope"),
+        "negativereason_clean", "n")
     w = Window.partitionBy("scope").orderBy(F.col("n").desc(), "negativereason_clean")
     ranked = both.withColumn("reason_rank", F.row_number().over(w).cast("int"))
     keep = F.when(F.col("scope") == ALL_AIRLINES, F.lit(top_all)).otherwise(F.lit(top_airline))

@@ -153,12 +153,62 @@ def delete_tickets(store: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
     return report, survivors
 
 
+# ---------------------------------------------------------------- folded state
+
+STATE_SCHEMA = ("ticket_id string, first_delete struct<changed_at:timestamp,change_seq:bigint>, "
+                "last_update struct<changed_at:timestamp,change_seq:bigint>, status string, "
+                "notes_order struct<changed_at:timestamp,change_seq:bigint>, notes string, updated_at timestamp")
+
+
+def change_state(changes: DataFrame) -> DataFrame:
+    """Per-ticket summary of a set of changes; merging summaries is order-independent."""
+    valid_update = (F.col("op") == "update") & F.coalesce(F.col("status").isin(STATUSES), F.lit(False))
+    with_notes = valid_update & F.col("resolution_notes").isNotNull()
+    return changes.groupBy("ticket_id").agg(
+        F.min(F.when(F.col("op") == "delete", _order())).alias("first_delete"),
+        F.max(F.when(valid_update, _order())).alias("last_update"),
+        F.max_by("status", F.when(valid_update, _order())).alias("status"),
+        F.max(F.when(with_notes, _order())).alias("notes_order"),
+        F.max_by("resolution_notes", F.when(with_notes, _order())).alias("notes"),
+        F.max(F.when(valid_update, F.col("changed_at"))).alias("updated_at"))
+
+
+def merge_state(prev: DataFrame, new: DataFrame) -> DataFrame:
+    both = prev.unionByName(new)
+    return both.groupBy("ticket_id").agg(
+        F.min("first_delete").alias("first_delete"),
+        F.max("last_update").alias("last_update"),
+        F.max_by("status", "last_update").alias("status"),
+        F.max("notes_order").alias("notes_order"),
+        F.max_by("notes", "notes_order").alias("notes"),
+        F.max("updated_at").alias("updated_at"))
+
+
+def snapshot_from_state(store: DataFrame, state: DataFrame) -> DataFrame:
+    """Stored tickets with the folded changes applied and deleted tickets removed."""
+    st = state.select("ticket_id", *[F.col(c).alias(f"_s_{c}") for c in
+                                     ("first_delete", "status", "notes_order", "notes", "updated_at")])
+    # One left join on the key; tickets with a delete drop out.
+    j = store.join(st, "ticket_id", "left").filter(F.col("_s_first_delete").isNull())
+    out = {c: F.col(c) for c in TICKET_COLUMNS}
+    out["status"] = F.coalesce(F.col("_s_status"), F.col("status"))
+    out["resolution_notes"] = F.when(F.col("_s_notes_order").isNotNull(), F.col("_s_notes")).otherwise(
+        F.col("resolution_notes"))
+    out["updated_at"] = F.coalesce(F.col("_s_updated_at"), F.col("updated_at"))
+    return j.select(*[out[c].alias(c) for c in TICKET_COLUMNS])
+
+
 def current_tickets(store: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(snapshot, rejected): the store with the change log applied, and the quarantined changes."""
-    v = validate_ticket_changes(changes, store)
-    snap = apply_ticket_updates(store, v).join(deleted_ids(v).select("ticket_id"), "ticket_id", "left_anti")
-    rejected = v.filter(~F.col("accepted"))
-    return snap.select(*TICKET_COLUMNS), rejected
+    """(snapshot, rejected): the store with the change log applied, and the quarantined changes.
+
+    The snapshot needs no per-change validation: a deleted ticket leaves the
+    snapshot whatever came after its delete, and unknown tickets are not in the
+    store, so one order-independent aggregate of the log per ticket, joined to
+    the store, gives it.  Re-delivered copies change no min or max.
+    """
+    snap = snapshot_from_state(store, change_state(changes))
+    rejected = validate_ticket_changes(changes, store).filter(~F.col("accepted"))
+    return snap, rejected
 
 
 def purge_counts(store: DataFrame, airline: str | None) -> tuple[DataFrame, DataFrame]:
@@ -216,15 +266,12 @@ def ticket_kpis(store: DataFrame, airline: str | None = None) -> DataFrame:
 
 def ticket_kpis_by_airline(store: DataFrame) -> DataFrame:
     """ticket_kpis for every airline value as written plus the 'All' row, from one scan."""
-    per = store.groupBy("airline").agg(
+    from .analytics import with_total
+    return with_total(store, "airline", [
         F.count(F.lit(1)).alias("total_tickets"),
         F.count_if(F.col("status").isin(OPEN_STATUSES)).alias("open_tickets"),
         F.count_if(F.col("status").isin(RESOLVED_STATUSES)).alias("resolved_tickets"),
-        F.count_if(F.col("priority") == "URGENT").alias("urgent_tickets"))
-    cols = ["total_tickets", "open_tickets", "resolved_tickets", "urgent_tickets"]
-    total = per.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols]) \
-               .select(F.lit(ALL_TICKETS).alias("airline"), *cols)
-    return per.unionByName(total)
+        F.count_if(F.col("priority") == "URGENT").alias("urgent_tickets")], ALL_TICKETS)
 
 
 def ticket_breakdowns(store: DataFrame, airline: str | None = None) -> DataFrame:

@@ -195,13 +195,10 @@ def rule_sentiment_agreement(spark, data_dir):
     rule_label = (F.when(s == "negative", 0).when(s == "neutral", 1).otherwise(2))
     df = c.select(analytics.scope_key(F.col("airline_clean")).alias("scope"), "label",
                   rule_label.alias("rule_label"))
-    per = df.groupBy("scope").agg(
+    counts = analytics.with_total(df, "scope", [
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("rule_label") == F.col("label")).alias("agree"),
         F.count_if(F.col("rule_label") == 0).alias("rule_negative"),
-        F.count_if(F.col("label") == 0).alias("label_negative"))
-    total = per.agg(*[F.sum(k).cast("bigint").alias(k) for k in ("n", "agree", "rule_negative", "label_negative")]) \
-               .filter(F.col("n").isNotNull()).select(F.lit(ALL_AIRLINES).alias("scope"), "*")
-    both = per.unionByName(total)
-    return both.select("scope", "n", "agree", (F.col("agree") / F.col("n")).alias("agreement"),
-                       "rule_negative", "label_negative")
+        F.count_if(F.col("label") == 0).alias("label_negative")])
+    return counts.select("scope", "n", "agree", (F.col("agree") / F.col("n")).alias("agreement"),
+                         "rule_negative", "label_negative")

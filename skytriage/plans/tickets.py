@@ -111,8 +111,7 @@ def ticket_state_refresh(spark: SparkSession, store: DataFrame, changes: DataFra
     validated = tickets.validate_ticket_changes(changes, store).persist()
     try:
         validated.filter(~F.col("accepted")).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
-        snap = tickets.apply_ticket_updates(store, validated).join(
-            tickets.deleted_ids(validated).select("ticket_id"), "ticket_id", "left_anti")
+        snap, _ = tickets.current_tickets(store, changes)
         snap.select(*TICKET_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_dir, "snapshot"))
     finally:
         validated.unpersist()

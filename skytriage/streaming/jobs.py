@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import cleaning, tickets, triage
+from ..operators.tickets import STATE_SCHEMA, change_state, merge_state, snapshot_from_state
 from ..rules import Lexicon
 from ..schemas import LIVE_REVIEWS, MANUAL_TICKETS, STATUSES, TICKET_CHANGES, TICKET_COLUMNS, TICKETS
 from ..sources import files
@@ -159,53 +160,6 @@ def read_stream_tickets(spark: SparkSession, out_dir: str, imported: bool = Fals
 
 # ---------------------------------------------------------------- ticket change log and KPIs
 
-STATE_SCHEMA = ("ticket_id string, first_delete struct<changed_at:timestamp,change_seq:bigint>, "
-                "last_update struct<changed_at:timestamp,change_seq:bigint>, status string, "
-                "notes_order struct<changed_at:timestamp,change_seq:bigint>, notes string, updated_at timestamp")
-
-
-def _order():
-    return F.struct("changed_at", "change_seq")
-
-
-def change_state(changes: DataFrame) -> DataFrame:
-    """Per-ticket summary of a set of changes; merging summaries is order-independent."""
-    valid_update = (F.col("op") == "update") & F.coalesce(F.col("status").isin(STATUSES), F.lit(False))
-    with_notes = valid_update & F.col("resolution_notes").isNotNull()
-    return changes.groupBy("ticket_id").agg(
-        F.min(F.when(F.col("op") == "delete", _order())).alias("first_delete"),
-        F.max(F.when(valid_update, _order())).alias("last_update"),
-        F.max_by("status", F.when(valid_update, _order())).alias("status"),
-        F.max(F.when(with_notes, _order())).alias("notes_order"),
-        F.max_by("resolution_notes", F.when(with_notes, _order())).alias("notes"),
-        F.max(F.when(valid_update, F.col("changed_at"))).alias("updated_at"))
-
-
-def merge_state(prev: DataFrame, new: DataFrame) -> DataFrame:
-    both = prev.unionByName(new)
-    return both.groupBy("ticket_id").agg(
-        F.min("first_delete").alias("first_delete"),
-        F.max("last_update").alias("last_update"),
-        F.max_by("status", "last_update").alias("status"),
-        F.max("notes_order").alias("notes_order"),
-        F.max_by("notes", "notes_order").alias("notes"),
-        F.max("updated_at").alias("updated_at"))
-
-
-def snapshot_from_state(store: DataFrame, state: DataFrame) -> DataFrame:
-    """Stored tickets with the folded changes applied and deleted tickets removed."""
-    st = state.select("ticket_id", *[F.col(c).alias(f"_s_{c}") for c in
-                                     ("first_delete", "status", "notes_order", "notes", "updated_at")])
-    deleted = st.filter(F.col("_s_first_delete").isNotNull()).select("ticket_id")
-    j = store.join(deleted, "ticket_id", "left_anti").join(st, "ticket_id", "left")
-    out = {c: F.col(c) for c in TICKET_COLUMNS}
-    out["status"] = F.coalesce(F.col("_s_status"), F.col("status"))
-    out["resolution_notes"] = F.when(F.col("_s_notes_order").isNotNull(), F.col("_s_notes")).otherwise(
-        F.col("resolution_notes"))
-    out["updated_at"] = F.coalesce(F.col("_s_updated_at"), F.col("updated_at"))
-    return j.select(*[out[c].alias(c) for c in TICKET_COLUMNS])
-
-
 def kpis_by_airline(snapshot: DataFrame) -> DataFrame:
     return tickets.ticket_kpis_by_airline(snapshot)
 
@@ -232,7 +186,7 @@ def stream_ticket_kpis(spark: SparkSession, source_dir: str, store: DataFrame, o
             ch = changes.join(known, "ticket_id", "left").join(
                 state.select("ticket_id", "first_delete"), "ticket_id", "left")
             bad_status = (F.col("op") == "update") & ~F.coalesce(F.col("status").isin(STATUSES), F.lit(False))
-            after_delete = F.col("first_delete").isNotNull() & (_order() > F.col("first_delete"))
+            after_delete = F.col("first_delete").isNotNull() & (F.struct("changed_at", "change_seq") > F.col("first_delete"))
             reason = (F.when(bad_status, F.lit("invalid_status"))
                        .when(F.col("_known").isNull() | after_delete, F.lit("unknown_ticket")))
             rejected = ch.select(*TICKET_CHANGES.fieldNames(), reason.alias("reject_reason")) \
