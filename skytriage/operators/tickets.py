@@ -93,9 +93,24 @@ def import_tickets(manual: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("resolution_notes"))
 
 
-def new_tickets(store: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Candidates whose ticket_id is not stored yet (an anti join on the key)."""
-    return candidates.join(store.select("ticket_id"), "ticket_id", "left_anti")
+# Largest number of candidate ids broadcast to find which are already stored.
+BROADCAST_ID_LIMIT = 2_000_000
+
+
+def new_tickets(store: DataFrame, candidates: DataFrame, n_candidates: int | None = None) -> DataFrame:
+    """Candidates whose ticket_id is not stored yet.
+
+    When the candidates are few (``n_candidates`` counted by the caller, at most
+    ``BROADCAST_ID_LIMIT``), their ids are broadcast and only the store's
+    ``ticket_id`` column streams past them, so the store is never shuffled; the
+    few matches then remove candidates with a second broadcast.  Otherwise a
+    plain anti join on the key.
+    """
+    ids = store.select("ticket_id")
+    if n_candidates is None or n_candidates > BROADCAST_ID_LIMIT:
+        return candidates.join(ids, "ticket_id", "left_anti")
+    stored = ids.join(F.broadcast(candidates.select("ticket_id").distinct()), "ticket_id", "left_semi")
+    return candidates.join(F.broadcast(stored), "ticket_id", "left_anti")
 
 
 # ---------------------------------------------------------------- change log

@@ -39,12 +39,14 @@ class TicketStore:
 
     def append_new(self, candidates: DataFrame) -> int:
         """Append candidates whose ticket_id is not stored yet; returns how many were added."""
-        new = candidates.join(self.read().select("ticket_id"), "ticket_id", "left_anti")
-        new = conform(new).persist()
+        from ..operators.tickets import new_tickets
+        candidates = candidates.persist()
         try:
+            new = conform(new_tickets(self.read(), candidates, candidates.count())).persist()
             n = new.count()
             if n:
                 new.write.mode("append").parquet(self.appended_path)
+            new.unpersist()
             return n
         finally:
-            new.unpersist()
+            candidates.unpersist()

@@ -122,7 +122,11 @@ def _append_new_tickets(spark, candidates: DataFrame, base_store: DataFrame, app
     """
     earlier = read_batches(spark, appended_root, schema, before=batch_id).select("ticket_id")
     known = base_store.select("ticket_id").unionByName(earlier)
-    write_batch(candidates.join(known, "ticket_id", "left_anti"), appended_root, batch_id)
+    candidates = candidates.persist()
+    try:
+        write_batch(tickets.new_tickets(known, candidates, candidates.count()), appended_root, batch_id)
+    finally:
+        candidates.unpersist()
 
 
 def stream_dispatch(spark: SparkSession, source_dir: str, lex: Lexicon, base_store: DataFrame, out_dir: str,
