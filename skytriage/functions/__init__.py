@@ -14,3 +14,31 @@ def materialize(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     keep = [c for c in df.columns if c not in cols]
     return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in cols])))).select(*df.columns)
+
+
+def _sql_string(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def string_array(values) -> "F.Column":
+    """A literal array<string>, built in one expression (not one call per element)."""
+    values = list(values)
+    if not values:
+        return F.array().cast("array<string>")
+    return F.expr("array(" + ", ".join(_sql_string(v) for v in values) + ")")
+
+
+def double_array(values) -> "F.Column":
+    """A literal array<double>, built in one expression."""
+    values = [float(v) for v in values]
+    if not values:
+        return F.array().cast("array<double>")
+    return F.expr("array(" + ", ".join(repr(v) + "D" for v in values) + ")")
+
+
+def index_map(values) -> "F.Column":
+    """A literal map from each value to its position (0-based)."""
+    values = list(values)
+    if not values:
+        return F.create_map().cast("map<string,int>")
+    return F.map_from_arrays(string_array(values), F.sequence(F.lit(0), F.lit(len(values) - 1)))

@@ -13,6 +13,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from . import string_array
 from .text import WORD_CHARS
 
 _SIMPLE = re.compile(r"\w+")
@@ -34,7 +35,7 @@ def whole_word_pattern(term: str) -> str:
 
 
 def _str_array(values) -> Column:
-    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+    return string_array(values)
 
 
 def distinct_hits(tokens: Column, lowered: Column, terms) -> Column:

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import string_array
 from ..operators import evaluation, features, models, sampling, triage
 from ..sources.tables import new_work_dir, read_table
 from . import reviews
@@ -53,7 +54,7 @@ def tfidf_vocabulary(spark, data_dir, size: int = features.DEFAULT_VOCAB, bigram
     terms = models.vocab_terms(_clean(spark, data_dir), bigram)
     vocab = features.fit_vocabulary(terms, size=size)
     w = vocab.weights(terms)
-    terms_arr = F.array(*[F.lit(t) for t in vocab.terms])
+    terms_arr = string_array(vocab.terms)
     pairs = F.arrays_zip(F.col("_v_idx").alias("i"), F.col("_v_w").alias("w"))
     return w.select("tweet_id", F.inline(pairs)).select(
         "tweet_id", F.element_at(terms_arr, F.col("i") + 1).alias("term"), F.col("w").alias("weight"))
