@@ -150,12 +150,6 @@ def apply_ticket_updates(store: DataFrame, validated: DataFrame) -> DataFrame:
     return j.select(*[out[c].alias(c) for c in TICKET_COLUMNS])
 
 
-def deleted_ids(validated: DataFrame) -> DataFrame:
-    """Tickets removed by an accepted delete, with the time of removal."""
-    return (validated.filter(F.col("accepted") & (F.col("op") == "delete"))
-                     .groupBy("ticket_id").agg(F.min("changed_at").alias("removed_at")))
-
-
 def delete_tickets(store: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(report, survivors): per requested id whether it existed and when it went; the rest of the store."""
     req = (changes.filter(F.col("op") == "delete").groupBy("ticket_id")
@@ -168,6 +162,19 @@ def delete_tickets(store: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
     return report, survivors
 
 
+def resolution_times(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """Hours from creation to each ticket's first accepted Resolved or Closed update, per
+    department and priority: resolved tickets, mean and longest hours."""
+    v = validate_ticket_changes(changes, store)
+    done = (v.filter(F.col("accepted") & (F.col("op") == "update") & F.col("status").isin(RESOLVED_STATUSES))
+             .groupBy("ticket_id").agg(F.min(_order()).alias("_first")))
+    j = store.join(done, "ticket_id")
+    hours = (F.unix_micros(F.col("_first.changed_at")) - F.unix_micros(F.col("created_at"))) / F.lit(3.6e9)
+    return (j.groupBy("department", "priority")
+             .agg(F.count(F.lit(1)).alias("resolved_tickets"), F.avg(hours).alias("mean_hours"),
+                  F.max(hours).alias("max_hours")))
+
+
 # ---------------------------------------------------------------- folded state
 
 STATE_SCHEMA = ("ticket_id string, first_delete struct<changed_at:timestamp,change_seq:bigint>, "

@@ -159,6 +159,11 @@ def _hit(text: str, term: str, tokens: str) -> str:
             f"ELSE regexp_matches({text}, '(^|{_NW})' || {term} || '({_NW}|$)') END")
 
 
+def clauses_cte(source: str) -> str:
+    """Triage CTEs over ``source``, a relation with tweet_id, airline and text."""
+    return CLAUSES_CTE.replace("FROM reviews_raw WHERE text IS NOT NULL", f"FROM {source} WHERE text IS NOT NULL")
+
+
 CLAUSES_CTE = f"""
 split_raw AS (
   SELECT tweet_id, airline, text,
@@ -307,7 +312,19 @@ g AS (SELECT scope, count(*) AS n, count(*) FILTER (WHERE rule_label = label) AS
              count(*) FILTER (WHERE rule_label = 0), count(*) FILTER (WHERE label = 0) FROM k)
 SELECT scope, n, agree, (agree / n)::DOUBLE AS agreement, rule_negative, label_negative FROM g"""
 
+DEPARTMENT_TREND_SQL = """WITH live_src AS (
+  SELECT review_id AS tweet_id, any_value(ts) AS ts,
+         any_value(CASE WHEN airline IS NULL OR airline = '' THEN 'Unknown' ELSE airline END) AS airline,
+         any_value(text) AS text
+  FROM live_reviews WHERE text IS NOT NULL AND length(text) >= 3 GROUP BY review_id),
+""" + clauses_cte("live_src") + """
+SELECT CAST(date_trunc('week', CAST(s.ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week_start, t.airline,
+       t.department, count(*) AS complaints, count(*) FILTER (WHERE t.priority = 'URGENT') AS urgent
+FROM triaged t JOIN live_src s USING (tweet_id)
+WHERE t.sentiment = 'negative' GROUP BY ALL"""
+
 ALL = {
+    "department_trend": DEPARTMENT_TREND_SQL,
     "clean_reviews": CLEAN_REVIEWS_SQL,
     "normalize_text": NORMALIZE_TEXT_SQL,
     "encode_label": ENCODE_LABEL_SQL,

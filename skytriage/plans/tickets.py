@@ -102,6 +102,25 @@ def purge_tickets(spark, data_dir, airline: str | None = "Aerolumen", out_dir: s
     return report
 
 
+def ticket_resolution_times(spark, data_dir):
+    """How long tickets take to resolve, per department and priority."""
+    return tickets.resolution_times(_store(spark, data_dir), _changes(spark, data_dir))
+
+
+def department_trend(spark, data_dir):
+    """Weekly actionable complaint clauses per airline and department, by live-review event time.
+
+    Each accepted review counts once however often it was re-sent; weeks start on
+    Monday in UTC.
+    """
+    v = _validated_live(spark, data_dir).filter("accepted").dropDuplicates(["review_id"])
+    iss = tickets.issues_of(v, reviews.lexicon(spark, data_dir)).filter("is_actionable")
+    week = F.date_trunc("week", F.to_date(F.to_utc_timestamp(F.col("ts"), F.current_timezone()))).cast("date")
+    return (iss.groupBy(week.alias("week_start"), "airline", "department")
+               .agg(F.count(F.lit(1)).alias("complaints"),
+                    F.count_if(F.col("priority") == "URGENT").alias("urgent")))
+
+
 def ticket_state_refresh(spark: SparkSession, store: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
     """Batch job: validate the change log, quarantine rejects, write the new snapshot, read it back.
 

@@ -126,7 +126,18 @@ FROM snapshot t
 WHERE EXISTS (SELECT 1 FROM acct a WHERE a.role = 'super_admin' OR t.airline = a.airline)
 ORDER BY t.created_at DESC, ticket_id LIMIT 100"""
 
+TICKET_RESOLUTION_TIMES_SQL = f"""WITH {VALIDATED_CTE},
+done AS (SELECT ticket_id, changed_at FROM (
+           SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at, change_seq) AS rn
+           FROM validated WHERE reject_reason IS NULL AND op = 'update' AND status IN ('Resolved', 'Closed'))
+         WHERE rn = 1)
+SELECT t.department, t.priority, count(*) AS resolved_tickets,
+       avg((epoch_us(d.changed_at) - epoch_us(t.created_at)) / 3.6e9)::DOUBLE AS mean_hours,
+       max((epoch_us(d.changed_at) - epoch_us(t.created_at)) / 3.6e9)::DOUBLE AS max_hours
+FROM support_tickets t JOIN done d USING (ticket_id) GROUP BY ALL"""
+
 ALL = {
+    "ticket_resolution_times": TICKET_RESOLUTION_TIMES_SQL,
     "validate_live_reviews": VALIDATE_LIVE_REVIEWS_SQL,
     "import_tickets": IMPORT_TICKETS_SQL,
     "validate_ticket_changes": VALIDATE_TICKET_CHANGES_SQL,
