@@ -112,7 +112,9 @@ def approx_complaint_terms(spark, data_dir):
 
 
 def approx_sentiment_kpis(spark, data_dir, fraction: float = 0.1, seed: int = DEFAULT_SEED):
-    sample = sampling.sample_reviews(clean(spark, data_dir), fraction, seed)
+    """Sentiment percentages per scope estimated from a sample stratified by scope and label."""
+    c = clean(spark, data_dir).withColumn("_scope", analytics.scope_key(F.col("airline_clean")))
+    sample = sampling.stratified_sample(c, ["_scope", "airline_sentiment"], fraction, seed).drop("_scope")
     return analytics.approx_sentiment_kpis(sample, fraction)
 
 

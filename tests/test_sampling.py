@@ -51,3 +51,17 @@ def test_stratified_quotas(spark):
     again = sampling.split_stratified(df.repartition(3), "label", 0.2, 42, buckets=64)
     assert sorted(map(tuple, s.filter("split='test'").collect())) == \
         sorted(map(tuple, again.filter("split='test'").collect()))
+
+
+def test_stratified_sample_keeps_each_stratum_share(spark):
+    # 40,000 made-up rows in three strata of very different sizes, plus one tiny stratum.
+    df = spark.range(40000).select(F.col("id").alias("tweet_id"),
+                                   F.when(F.col("id") % 10 < 7, "a").when(F.col("id") % 10 < 9, "b").otherwise("c")
+                                   .alias("s"))
+    df = df.unionByName(spark.range(5).select(F.col("id").alias("tweet_id"), F.lit("tiny").alias("s")))
+    s = sampling.stratified_sample(df, ["s"], 0.1, 42)
+    got = {r["s"]: r["n"] for r in s.groupBy("s").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert abs(got["a"] - 2800) <= 3 and abs(got["b"] - 800) <= 3 and abs(got["c"] - 400) <= 3
+    assert got.get("tiny", 0) <= 5
+    again = sampling.stratified_sample(df, ["s"], 0.1, 42)
+    assert ids(s) == ids(again)
