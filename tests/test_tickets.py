@@ -122,3 +122,27 @@ def test_purge(spark):
     assert (r["airline"], r["purged"]) == (None, 3)
     assert tickets.purge_counts(store(spark), "air")[0].first()["purged"] == 0
     assert F is not None
+
+
+def test_review_triage_rerun_replaces(spark, lexicon, scratch):
+    from skytriage.plans import triage_job
+    # Made-up reviews; the third is too short to triage.
+    raw = spark.createDataFrame([(1, "lost my bag, but great crew", "Air"), (1, "lost my bag, but great crew", "Air"),
+                                 (2, "ok", "Air"), (3, None, "Air")], "tweet_id long, text string, airline string")
+    out = os.path.join(scratch, "triage")
+    first = triage_job.review_triage(spark, raw, lexicon, out).collect()
+    second = triage_job.review_triage(spark, raw, lexicon, out).collect()
+    assert sorted(map(repr, first)) == sorted(map(repr, second))
+    assert len(second) == 2 and {r["tweet_id"] for r in second} == {1}
+    issues = triage_job.read_table_of_run(spark, out, "issues")
+    assert issues.count() == 4
+
+
+def test_review_triage_equals_analyses_of_long_enough_reviews(spark):
+    from skytriage.plans import reviews, triage_job
+    from conftest import SMALL
+    got = triage_job.review_triage_query(spark, SMALL)
+    raw = spark.read.parquet(os.path.join(SMALL, "reviews_raw.parquet")).filter(F.length("text") >= 3)
+    want = reviews.triage.analyze_reviews(raw, reviews.lexicon(spark, SMALL), ["tweet_id"])
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
