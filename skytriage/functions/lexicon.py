@@ -47,7 +47,9 @@ def distinct_hits(tokens: Column, lowered: Column, terms) -> Column:
     if simple:
         parts.append(F.size(F.array_intersect(tokens, _str_array(simple))))
     for t in other:
-        parts.append(F.when(lowered.rlike(whole_word_pattern(t)), F.lit(1)).otherwise(F.lit(0)))
+        # The substring test is cheap and short-circuits the pattern for most clauses.
+        hit = lowered.contains(t) & lowered.rlike(whole_word_pattern(t))
+        parts.append(F.when(hit, F.lit(1)).otherwise(F.lit(0)))
     if not parts:
         return F.lit(0)
     total = parts[0]

@@ -25,8 +25,10 @@ NON_WORD_RUN = f"[^{WORD_CHARS}]+"
 # Clause delimiters, tried left to right; at one position the first listed form wins:
 # a semicolon; a comma followed by a conjunction; whitespace then a conjunction or
 # "and" + pronoun/article; a full stop and one space; a run of newlines.
+# Every delimiter starts with whitespace, ";", "," or "."; the look-ahead lets the
+# engine skip all other positions at once (the matches are unchanged).
 CLAUSE_DELIMITER = (
-    "(?iu)(?:"
+    f"(?iu)(?=[{WS_CHARS};,.])(?:"
     f"{WS}*;{WS}*"
     f"|{WS}*,{WS}*(?:but|however|although|while|and|yet){WS}*"
     f"|{WS}+(?:but|however|although|while|and{WS}+you|and{WS}+they|and{WS}+we|and{WS}+my|and{WS}+the){WS}*"
@@ -42,9 +44,16 @@ MENTION_UNICODE = f"@{WORD}+"
 MIN_CLAUSE_CHARS = 5
 
 
+# The same Unicode whitespace, as the explicit set of its 29 characters.
+WS_SET = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+          + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (Spark's trim only removes spaces)."""
-    return F.regexp_replace(c, f"^{WS}+|{WS}+\\z", "")
+    """Remove leading and trailing Unicode whitespace (Spark's trim only removes spaces).
+
+    A character-set trim, which is cheaper than a regular expression."""
+    return F.btrim(c, F.lit(WS_SET))
 
 
 def normalize_review(text: Column) -> Column:
@@ -65,15 +74,32 @@ def normalize_review(text: Column) -> Column:
     return F.lower(c)
 
 
+# A character that stands in for delimiter matches before a one-character split.
+SENTINEL = "\u0000"
+
+
+def regex_split(c: Column, pattern: str) -> Column:
+    """``split(c, pattern, -1)`` with the pattern compiled once per task.
+
+    Spark hands ``split`` patterns to ``String.split``, which compiles them for every
+    row; ``regexp_replace`` keeps its compiled pattern.  Matches are replaced by a
+    sentinel and the text is split on that one character, which gives the same
+    pieces.  Text that already holds the sentinel takes the plain path.
+    """
+    fast = F.split(F.regexp_replace(c, pattern, SENTINEL), SENTINEL, -1)
+    return F.when(c.contains(SENTINEL), F.split(c, pattern, -1)).otherwise(fast)
+
+
 def clean_piece(piece: Column) -> Column:
     """Tidy one raw clause: strip leading junk, drop @mentions, strip whitespace."""
     c = strip_ws(F.regexp_replace(piece, CLAUSE_LEADING_JUNK, ""))
-    return strip_ws(F.regexp_replace(c, MENTION_UNICODE, ""))
+    # Most clauses hold no "@", so the mention pattern runs only when one is present.
+    return strip_ws(F.when(c.contains("@"), F.regexp_replace(c, MENTION_UNICODE, "")).otherwise(c))
 
 
 def clause_pieces(text: Column) -> Column:
     """Array of the tidied clauses of a raw review that are long enough to keep (may be empty)."""
-    pieces = F.split(text, CLAUSE_DELIMITER, -1)
+    pieces = regex_split(text, CLAUSE_DELIMITER)
     return F.filter(F.transform(pieces, clean_piece), lambda x: F.length(x) > MIN_CLAUSE_CHARS)
 
 
@@ -86,4 +112,4 @@ def with_fallback(pieces: Column, text: Column) -> Column:
 
 def word_tokens(lowered: Column) -> Column:
     """Unicode word tokens of an already lower-cased text (empty strings possible at the ends)."""
-    return F.split(lowered, NON_WORD_RUN, -1)
+    return regex_split(lowered, NON_WORD_RUN)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import materialize
-from ..functions.text import normalize_review
+from ..functions.text import normalize_review, regex_split
 from ..schemas import CLEAN_COLUMNS, NO_REASON, SENTIMENTS, UNKNOWN_AIRLINE
 
 MIN_CLEAN_CHARS = 2
@@ -51,7 +51,7 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 
 def text_stats(df: DataFrame) -> DataFrame:
     return (df.withColumn("char_count", F.length("clean_text"))
-              .withColumn("word_count", F.size(F.split(F.col("clean_text"), r"\s+")).cast("int")))
+              .withColumn("word_count", F.size(regex_split(F.col("clean_text"), r"\s+")).cast("int")))
 
 
 def project_reviews(df: DataFrame) -> DataFrame:
