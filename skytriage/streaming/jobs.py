@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import cleaning, tickets, triage
 from ..operators.tickets import STATE_SCHEMA, change_state, merge_state, snapshot_from_state
 from ..rules import Lexicon
-from ..schemas import LIVE_REVIEWS, MANUAL_TICKETS, STATUSES, TICKET_CHANGES, TICKET_COLUMNS, TICKETS
+from ..schemas import LIVE_REVIEWS, MANUAL_TICKETS, STATUSES, TICKET_CHANGES, TICKETS
 from ..sources import files
 from ..sources.ticket_store import conform
 
