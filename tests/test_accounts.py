@@ -10,12 +10,16 @@ from conftest import SMALL
 
 @pytest.fixture(scope="module")
 def clean(spark):
-    return reviews.clean(spark, SMALL).persist()
+    df = reviews.clean(spark, SMALL).persist()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def snap(spark):
-    return tickets.snapshot(spark, SMALL).persist()
+    df = tickets.snapshot(spark, SMALL).persist()
+    yield df
+    df.unpersist()
 
 
 def expected_dashboard(clean, snap, scope, review_filter, ticket_filter):
