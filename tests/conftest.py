@@ -3,11 +3,10 @@ import sys
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
 ODD = os.path.join(DATA_ROOT, "odd")
