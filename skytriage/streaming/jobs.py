@@ -250,3 +250,55 @@ def read_triage(spark: SparkSession, out_dir: str) -> DataFrame:
               "priority string, is_actionable boolean")
     return read_batches(spark, os.path.join(out_dir, "issues"), schema)
 
+
+
+# ---------------------------------------------------------------- urgent alerts by event time
+
+URGENT_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, airline string, urgent_clauses bigint"
+
+
+def urgent_counts(accepted: DataFrame, lex: Lexicon, window: str) -> DataFrame:
+    """URGENT clauses per airline and event-time window (batch or stream input)."""
+    issues = triage.extract_issues(accepted, lex, ["review_id", "ts"], text_col="text", airline_col="airline")
+    w = F.window("ts", window)
+    return (issues.filter(F.col("priority") == "URGENT")
+                  .groupBy(w.alias("w"), "airline").agg(F.count(F.lit(1)).alias("urgent_clauses"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "airline", "urgent_clauses"))
+
+
+def stream_urgent_alerts(spark: SparkSession, source_dir: str, lex: Lexicon, out_dir: str, window: str = "1 hour",
+                         late_allowance: str = "3 days", available_now: bool = True,
+                         max_files: int | None = 1) -> StreamingQuery:
+    """Live count of URGENT clauses per airline and event-time window.
+
+    Re-sent reviews are dropped by a watermark-bounded de-duplication on review_id;
+    window counts are kept in Spark's state store and each micro-batch writes the
+    windows it changed (update mode), so the newest row of a window is its count.
+    ``late_allowance`` must exceed how late a review may arrive.
+    """
+    v = cleaning.validate_live_reviews(file_stream(spark, source_dir, LIVE_REVIEWS, max_files))
+    v = v.filter("accepted").withWatermark("ts", late_allowance).dropDuplicatesWithinWatermark(["review_id"])
+
+    def each(batch: DataFrame, batch_id: int):
+        write_batch(batch, os.path.join(out_dir, "windows"), batch_id)
+    w = (urgent_counts(v, lex, window).writeStream.outputMode("update").foreachBatch(each)
+         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).queryName("stream_urgent_alerts"))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
+def read_urgent_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each window's count from the newest batch that updated it."""
+    root = os.path.join(out_dir, "windows")
+    ids = batch_ids(spark, root)
+    if not ids:
+        return spark.createDataFrame([], URGENT_COUNT_SCHEMA)
+    parts = [spark.read.schema(URGENT_COUNT_SCHEMA).parquet(batch_path(root, i)).withColumn("_batch", F.lit(i))
+             for i in ids]
+    allb = parts[0]
+    for p in parts[1:]:
+        allb = allb.unionByName(p)
+    latest = allb.groupBy("window_start", "window_end", "airline").agg(
+        F.max_by("urgent_clauses", "_batch").alias("urgent_clauses"))
+    return latest

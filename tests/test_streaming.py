@@ -94,3 +94,17 @@ def test_stream_airline_sentiment_counts_each_review_once(spark, lexicon, scratc
     assert sum(got.values()) == 4
     assert got[("Sky", "negative")] == 2
     assert got[("Unknown", "negative")] == 1
+
+
+def test_stream_urgent_alerts_equal_batch(spark, lexicon, scratch):
+    from pyspark.sql import functions as F
+    frames, _ = live_batches(spark)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    run_staged(spark, frames, src, lambda: jobs.stream_urgent_alerts(spark, src, lexicon, out))
+    got = jobs.read_urgent_alerts(spark, out)
+    allrows = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    acc = cleaning.validate_live_reviews(allrows).filter("accepted").dropDuplicates(["review_id"])
+    want = jobs.urgent_counts(acc, lexicon, "1 hour")
+    assert sort(got.select("window_start", "window_end", "airline", "urgent_clauses").collect()) == \
+        sort(want.collect())
+    assert got.agg(F.sum("urgent_clauses")).first()[0] == 1
