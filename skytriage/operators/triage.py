@@ -22,7 +22,6 @@ from ..functions.lexicon import contains_any, distinct_hits, weighted_hits
 from ..functions import materialize
 from ..functions.text import clause_pieces, strip_ws, with_fallback, word_tokens
 from ..rules import Lexicon
-from ..schemas import SENTIMENTS
 from .cleaning import airline_or_unknown
 
 Getter = Callable[[str], Column]
@@ -301,7 +300,3 @@ def analyze_reviews(reviews: DataFrame, lex: Lexicon, key_cols: list[str], text_
         F.array_sort(F.array_distinct(F.transform("extracted_issues", lambda x: x["department"])))
         .alias("target_departments"),
         "extracted_issues")
-
-
-def label_name(label: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(s) for s in SENTIMENTS]), label + 1)
