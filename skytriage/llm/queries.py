@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytriage.llm import (best_fit_packing, feistel_shuffle, language_id, packed_output, perplexity_rules, prefix_bpe,
+from skytriage.llm import (best_fit_packing, feistel_shuffle, language_id, minmax_dedup, packed_output, perplexity_rules, prefix_bpe,
                            toxicity)
 from skytriage.llm.text_tasks import learning_rows
 from skytriage.llm.word_tokens import read_vocabulary
@@ -68,3 +68,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed rows of token ids with segment ends and positions."""
     return packed_output.packed_sequences(read_table(spark, data_dir, "documents"), read_vocabulary())
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document, and the one document each group keeps."""
+    return minmax_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
