@@ -222,3 +222,14 @@ def _full_sets(docs: DataFrame, clusters: DataFrame, id_col: str, text_col: str)
     rows = rows.join(clusters.select(F.col("node").alias("rep"), F.col("component").alias("cluster")), "rep")
     found = with_results(rows, [F.col("text")], ["cluster", "rep"], task, "size long, shingles binary")
     return found.select("row.cluster", "row.rep", "size", "shingles")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one document of each group of near-duplicates.
+
+    Of rows that share an id one stays; rows without an id all stay.
+    """
+    kept = near_duplicates(docs, id_col, text_col).where("kept and doc_id is not null").select(F.col("doc_id").alias(id_col))
+    named = docs.withColumn(id_col, F.col(id_col).cast("long"))
+    return (named.join(kept.distinct(), id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+            .union(named.where(F.col(id_col).isNull())))

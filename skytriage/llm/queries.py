@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytriage.llm import (best_fit_packing, feistel_shuffle, language_id, minmax_dedup, packed_output, perplexity_rules, prefix_bpe,
+from skytriage.llm import (best_fit_packing, contextual_pii, feistel_shuffle, language_id, minmax_dedup, packed_output, perplexity_rules, posting_lists, prefix_bpe,
                            toxicity)
 from skytriage.llm.text_tasks import learning_rows
 from skytriage.llm.word_tokens import read_vocabulary
@@ -73,3 +73,18 @@ def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, and the one document each group keeps."""
     return minmax_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document: counts by format and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = contextual_pii.find_private(docs, contextual_pii.trusted_patterns(docs), ["doc_id"])
+    counts = [contextual_pii.count_kind("base", k).alias(f"n_{k}") for k in contextual_pii.KINDS]
+    return found.select("row.doc_id", *counts, F.sha2(contextual_pii.span_list("base"), 256).alias("base_sha256"),
+                        contextual_pii.span_list("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return posting_lists.search(vectors, F.col("vec_id") % 20 == 0, k=20)
