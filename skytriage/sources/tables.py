@@ -8,6 +8,8 @@ cluster), never under a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,18 +39,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder.
+    """The cluster's shared working folder, which ``spark.checkpoint.dir`` names.
 
-    ``spark.checkpoint.dir`` (or a checkpoint folder set on the context) when set;
-    otherwise the SQL warehouse folder, which a cluster also keeps on shared storage.
+    Without that setting a cluster has no folder that all executors see, which is an error;
+    a local session gets a temporary folder of its own.
     """
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spark-work-"))
+        d = sc.getCheckpointDir()
     return d
 
 
