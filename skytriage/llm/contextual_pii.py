@@ -41,8 +41,9 @@ _VALID = {
     "card": r"length(translate(x.m, ' -', '')) between 12 and 19 and luhn_check(translate(x.m, ' -', ''))",
     "phone": r"length(regexp_replace(x.m, '[^0-9]', '')) between 9 and 15",
 }
-#: A character that the format needs; texts without it skip the regular expression.
-_NEEDS = {"email": "@", "ip": ".", "phone": "+"}
+#: What a text needs to hold a format at all; others skip its regular expression.
+_NEEDS = {"email": "contains({0}, '@')", "ip": r"{0} rlike '[0-9]\\.[0-9]'", "card": "{0} rlike '[0-9]'",
+          "phone": "contains({0}, '+')", "id": "{0} rlike '[0-9]'"}
 _SPAN = "struct<start:bigint,kind_order:int,end:bigint,kind:string>"
 
 
@@ -65,15 +66,16 @@ def _matches(text: str, pattern: str, valid: str, span: str, kind: str) -> str:
              a -> a.found)))[0]"""
 
 
+def _where_needed(text: str, kind: str, found: str, type_: str) -> str:
+    return f"if({_NEEDS[kind].format(text)}, {found}, cast(array() as array<{type_}>))"
+
+
 def format_spans(text: str) -> Column:
     """All spans of the four fixed formats in the (non-null) text column, by start and kind."""
     parts = []
     for k, kind in enumerate(KINDS):
         span = f"named_struct('start', {{start}}, 'kind_order', {k}, 'end', {{start}} + length(x.m), 'kind', '{kind}')"
-        found = _matches(text, _PATTERNS[kind], _VALID[kind], span, _SPAN)
-        if kind in _NEEDS:
-            found = f"if(contains({text}, '{_NEEDS[kind]}'), {found}, cast(array() as array<{_SPAN}>))"
-        parts.append(found)
+        parts.append(_where_needed(text, kind, _matches(text, _PATTERNS[kind], _VALID[kind], span, _SPAN), _SPAN))
     return F.expr(f"array_sort(concat({', '.join(parts)}))")
 
 
@@ -85,7 +87,7 @@ def candidates(text: str) -> Column:
     before = r"regexp_extract(right(x.g, 60), '(\\S+\\s+\\S+)\\s*$', 1)"
     words = rf"trim(regexp_replace(lower({before}), '[^\\p{{L}}]+', ' '))"
     span = f"named_struct('start', {{start}}, 'end', {{start}} + length(x.m), 'token', x.m, 'pattern', {words})"
-    return F.expr(_matches(text, _TOKEN, "true", span, _CANDIDATE))
+    return F.expr(_where_needed(text, "id", _matches(text, _TOKEN, "true", span, _CANDIDATE), _CANDIDATE))
 
 
 def _overlaps(c: Column, spans: Column) -> Column:
