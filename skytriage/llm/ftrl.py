@@ -23,6 +23,10 @@ class Ftrl:
         step = (self.beta + np.sqrt(n)) / self.alpha + self.l2
         return -np.sign(z) * np.maximum(np.abs(z) - self.l1, 0) / step
 
+    def used(self) -> np.ndarray:
+        """Features that have a weight other than zero."""
+        return np.flatnonzero((np.abs(self.z) > self.l1).any(1))
+
     def update(self, at: np.ndarray, weights: np.ndarray, gradient: np.ndarray) -> None:
         """Adds one gradient for the features ``at`` (no feature twice), whose weights were ``weights``."""
         n = self.n[at]

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from skytriage.llm.ftrl import Ftrl
 from skytriage.llm.text_arrays import TextBlock, text_blocks
-from skytriage.llm.text_tasks import bounded_sample, with_results
+from skytriage.llm.text_tasks import bounded_sample, row_arrays, with_results
 
 #: The weights are fitted on at most so many labelled rows; document frequencies on all.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 6_000
 BITS = 15
 UNKNOWN = "und"
 _SCALE = 30.0  # keeps typical feature values near one
@@ -113,8 +113,11 @@ def fit(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_c
 
     found = with_results(rows.join(F.broadcast(chosen), "id"),  # at most sample_rows ids
                          [F.col("text")], ["id", "lang"], task, "features array<int>, share array<float>")
-    found = found.select("row.id", "row.lang", "features", "share").toArrow().sort_by([("id", "ascending"), ("lang", "ascending")])
-    return train(found.column("features").to_pylist(), found.column("share").to_pylist(), found.column("lang").to_pylist(), idf)
+    found = found.select("row.id", "row.lang", "features", "share").toArrow()
+    order = np.argsort(found.column("id").to_numpy(), kind="stable")
+    features, shares = row_arrays(found.column("features")), row_arrays(found.column("share"))
+    labels = found.column("lang").to_pylist()
+    return train([features[i] for i in order], [shares[i] for i in order], [labels[i] for i in order], idf)
 
 
 def train(features: list, shares: list, labels: list[str], idf: np.ndarray) -> LanguageModel:
@@ -123,8 +126,8 @@ def train(features: list, shares: list, labels: list[str], idf: np.ndarray) -> L
     bias = 1 << BITS
     model = Ftrl(bias + 1, max(1, len(languages)), alpha=0.5, l1=0.05, l2=0.1)
     target = np.array([languages.index(x) for x in labels], int)
-    at = [np.array([*f, bias]) for f in features]
-    x = [np.append(np.array(s) * idf[f[:-1]] * _SCALE, 1.0)[:, None] for s, f in zip(shares, at, strict=True)]
+    at = [np.append(f, np.int32(bias)) for f in features]
+    x = [np.append(s * idf[f] * _SCALE, 1.0).astype(np.float32)[:, None] for s, f in zip(shares, features, strict=True)]
     held = np.arange(len(labels)) % 5 == 4
     learn = np.random.Generator(np.random.PCG64(3)).permutation(np.flatnonzero(~held))
     for _ in range(int(np.clip(10_000 / max(1, len(learn)), 1, 10))):
@@ -136,9 +139,13 @@ def train(features: list, shares: list, labels: list[str], idf: np.ndarray) -> L
     weights = model.weights()
     held = np.flatnonzero(held)
     scores = np.array([(weights[at[i]] * x[i]).sum(0) for i in held]).reshape(len(held), weights.shape[1])
-    heat = [(-np.log(np.maximum(_softmax(scores * t)[np.arange(len(held)), target[held]], 1e-12)).sum(), t)
-            for t in np.geomspace(0.2, 5, 41)] if len(held) else [(0, 1.0)]
-    cool = min(heat)[1]  # one over the temperature
+    doubt = 1 / (len(held) + 2)  # few held-out rows without an error do not prove certainty
+
+    def loss(cool: float) -> float:
+        right = np.clip(_softmax(scores * cool)[np.arange(len(held)), target[held]], 1e-12, 1 - 1e-12)
+        return -float(((1 - doubt) * np.log(right) + doubt * np.log(1 - right)).sum())
+
+    cool = min(np.geomspace(0.2, 5, 41), key=loss) if len(held) and len(languages) > 1 else 1.0  # one over the temperature
     return LanguageModel(languages, (weights[:-1] * idf[:, None] * _SCALE * cool).astype(np.float32), weights[-1] * cool)
 
 

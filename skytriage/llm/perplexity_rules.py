@@ -13,7 +13,6 @@ encoded data) is rejected.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,16 +70,24 @@ def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     schema = pa.schema([("key", pa.int64()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
+        total, counted = np.zeros(CLASSES**ORDER, np.uint32), 0
+
+        def counts() -> Iterator[pa.RecordBatch]:
+            found = np.flatnonzero(total)
+            for k in range(0, len(found), 100_000):
+                part = found[k:k + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], schema=schema)
+
         for batch in batches:
-            for _, block in text_blocks(batch.column(0), block_bytes=8_000_000):
+            for _, block in text_blocks(batch.column(0), block_bytes=4_000_000):
+                if counted + len(block.data) >= 1 << 32:  # before a count could overflow
+                    yield from counts()
+                    total[:], counted = 0, 0
                 keys = np.sort(ngram_keys(block)[0])
                 first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
-                total[keys[first]] += np.diff(np.append(first, len(keys)))
-        found = np.flatnonzero(total)
-        for k in range(0, len(found), 100_000):
-            part = found[k:k + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], schema=schema)
+                total[keys[first]] += np.diff(np.append(first, len(keys))).astype(np.uint32)
+                counted += len(block.data)
+        yield from counts()
 
     parts = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "key long, n long")
     return parts.groupBy("key").agg(F.sum("n").alias("n"))
@@ -126,7 +133,6 @@ class KneserNey:
         return -np.log(p, out=p)
 
 
-@functools.lru_cache(maxsize=1)
 def _table(arrays: tuple[bytes, bytes]) -> np.ndarray:
     return KneserNey(np.frombuffer(arrays[0], np.uint32), np.frombuffer(arrays[1], np.int64)).log_table()
 

@@ -26,7 +26,7 @@ _S = r"\t-\r \x85\xa0  -     　"
 #: Splits a text into pieces that are encoded separately.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _S + r"\p{L}\p{N}]+"
            r"|[" + _S + r"]+(?![^" + _S + r"])|[" + _S + r"]+")
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 4_000_000
 MAX_CACHED_PIECES = 500_000
 
 

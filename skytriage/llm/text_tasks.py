@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,16 @@ def with_results(docs: DataFrame, inputs: list[Column], keep: list[str],
     return source.mapInArrow(run, schema)
 
 
+def row_arrays(column: pa.ChunkedArray) -> list[np.ndarray | None]:
+    """Each row's list as an array that shares the column's memory; null lists are None."""
+    out: list[np.ndarray | None] = []
+    for chunk in column.chunks:
+        at, values = chunk.offsets.to_numpy(), chunk.values.to_numpy()
+        out += [values[a:b] if ok else None for a, b, ok in
+                zip(at[:-1].tolist(), at[1:].tolist(), chunk.is_valid().to_pylist(), strict=True)]
+    return out
+
+
 def learning_rows(id_col: Column) -> Column:
     """Two thirds of the ids, by checksum; models learn from these rows only."""
     return F.coalesce(F.crc32(id_col.cast("string")) % 3 != 1, F.lit(False))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skytriage.llm.ftrl import Ftrl
 from skytriage.llm.text_arrays import TextBlock, text_blocks
-from skytriage.llm.text_tasks import bounded_sample, with_results
+from skytriage.llm.text_tasks import bounded_sample, row_arrays, with_results
 
 #: The model is fitted on at most so many labelled rows.
 SAMPLE_ROWS = 12_000
@@ -103,8 +103,11 @@ def fit(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: s
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
     rows = rows.join(F.broadcast(chosen), "id")  # at most sample_rows rows
     found = with_results(rows, [F.col("text")], ["id", "label"], task, "features array<int>, twin array<int>")
-    found = found.select("row.id", "row.label", "features", "twin").toArrow().sort_by("id").to_pydict()
-    return train(found["features"], found["twin"], np.array(found["label"], float), counterfactual_weight)
+    found = found.select("row.id", "row.label", "features", "twin").toArrow()
+    order = np.argsort(found.column("id").to_numpy(), kind="stable")
+    features, twins = row_arrays(found.column("features")), row_arrays(found.column("twin"))
+    return train([features[i] for i in order], [twins[i] for i in order],
+                 found.column("label").to_numpy().astype(float)[order], counterfactual_weight)
 
 
 def train(features: list, twins: list, labels: np.ndarray, counterfactual_weight: float) -> ToxicityModel:
@@ -112,7 +115,7 @@ def train(features: list, twins: list, labels: np.ndarray, counterfactual_weight
     bias = 1 << BITS
     model = Ftrl(bias + 1, 1, l1=3.0)
     held = np.arange(len(labels)) % 5 == 4
-    features = [np.array([*f, bias]) for f in features]
+    features = [np.append(f, np.int32(bias)) for f in features]
     learn = np.flatnonzero(~held)
     for _ in range(int(np.clip(24_000 / max(1, len(learn)), 2, 12))):
         for i in learn:
@@ -125,10 +128,11 @@ def train(features: list, twins: list, labels: np.ndarray, counterfactual_weight
                 sign = np.concatenate([np.ones(len(one)), -np.ones(len(other))])[:, None]
                 w = model.weights(both)
                 model.update(both, w, 2 * counterfactual_weight * float((w * sign).sum()) * sign)
-    weights = model.weights()[:, 0]
-    slope, intercept = _calibrate(np.array([weights[f].sum() for f in features]), labels, held)
-    used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(used, (slope * weights[used]).astype(np.float32), float(slope * weights[-1] + intercept))
+    slope, intercept = _calibrate(np.array([model.weights(f).sum() for f in features]), labels, held)
+    used = model.used()
+    used = used[used != bias]
+    return ToxicityModel(used, (slope * model.weights(used)[:, 0]).astype(np.float32),
+                         float(slope * model.weights(bias)[0] + intercept))
 
 
 def _calibrate(scores: np.ndarray, labels: np.ndarray, held: np.ndarray) -> tuple[float, float]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 4_000_000
 _SPACE = re.compile("[\t-\r ]")
 _END = "</w>"
 
