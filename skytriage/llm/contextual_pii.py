@@ -82,10 +82,15 @@ def format_spans(text: str) -> Column:
 _CANDIDATE = "struct<start:bigint,end:bigint,token:string,pattern:string>"
 
 
+def _pattern(before: str) -> str:
+    """SQL for the last two words of a text, in small letters without digits and signs."""
+    words = rf"regexp_extract(right({before}, 60), '(\\S+\\s+\\S+)\\s*$', 1)"
+    return rf"trim(regexp_replace(lower({words}), '[^\\p{{L}}]+', ' '))"
+
+
 def candidates(text: str) -> Column:
-    """Number-like tokens with the two words before them (small letters, no digits or signs)."""
-    before = r"regexp_extract(right(x.g, 60), '(\\S+\\s+\\S+)\\s*$', 1)"
-    words = rf"trim(regexp_replace(lower({before}), '[^\\p{{L}}]+', ' '))"
+    """Number-like tokens and the pattern before each of them."""
+    words = _pattern("x.g")
     span = f"named_struct('start', {{start}}, 'end', {{start}} + length(x.m), 'token', x.m, 'pattern', {words})"
     return F.expr(_where_needed(text, "id", _matches(text, _TOKEN, "true", span, _CANDIDATE), _CANDIDATE))
 
@@ -105,9 +110,12 @@ def trusted_patterns(docs: DataFrame, text_col: str = "text", rounds: int = ROUN
     """The patterns that reliably come before private data, learned from all texts."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "private_patterns")
-    found = _with_spans(docs, text_col, []).where(F.size("candidates") > 0).select("spans", F.explode("candidates").alias("c"))
-    graph = (found.where("c.pattern != ''").select("c.pattern", "c.token", _overlaps(F.col("c"), F.col("spans")).alias("seed"))
-             .groupBy("pattern", "token").agg(F.max("seed").alias("seed")))
+    seeds = F.expr(f"""transform(spans, s -> named_struct('pattern', {_pattern("substring(text, int(greatest(s.start - 59, 1)), int(least(s.start, 60)))")},
+        'token', substring(text, int(s.start + 1), int(s.end - s.start)), 'seed', true))""")
+    others = F.transform(F.filter("candidates", lambda c: ~_overlaps(c, F.col("spans"))),
+                         lambda c: F.struct(c["pattern"], c["token"], F.lit(False).alias("seed")))
+    found = _with_spans(docs, text_col, []).select(F.explode(F.concat(seeds, others)).alias("c"))
+    graph = found.select("c.*").where("pattern != ''").groupBy("pattern", "token").agg(F.max("seed").alias("seed"))
     graph.write.parquet(os.path.join(work, "graph"))
     graph = spark.read.parquet(os.path.join(work, "graph"))
     scored = graph.withColumn("score", F.col("seed").cast("double"))
