@@ -26,14 +26,18 @@ NON_WORD_RUN = f"[^{WORD_CHARS}]+"
 # a semicolon; a comma followed by a conjunction; whitespace then a conjunction or
 # "and" + pronoun/article; a full stop and one space; a run of newlines.
 # Every delimiter starts with whitespace, ";", "," or "."; the look-ahead lets the
-# engine skip all other positions at once (the matches are unchanged).
+# engine skip all other positions at once.  A form that may start with whitespace is tried
+# only where whitespace starts or a match before has taken the start of it: after a full stop
+# and its space, or at a sign right behind the last match.  It takes whitespace without giving
+# it back.  The matches are the same, and a long run is passed over once.
 CLAUSE_DELIMITER = (
     f"(?iu)(?=[{WS_CHARS};,.])(?:"
-    f"{WS}*;{WS}*"
-    f"|{WS}*,{WS}*(?:but|however|although|while|and|yet){WS}*"
-    f"|{WS}+(?:but|however|although|while|and{WS}+you|and{WS}+they|and{WS}+we|and{WS}+my|and{WS}+the){WS}*"
+    rf"(?:(?<!{WS})|(?<=\. )|\G(?=[;,]))(?:"
+    f"{WS}*+;{WS}*+"
+    f"|{WS}*+,{WS}*+(?:but|however|although|while|and|yet){WS}*+"
+    f"|{WS}++(?:but|however|although|while|and{WS}++you|and{WS}++they|and{WS}++we|and{WS}++my|and{WS}++the){WS}*+)"
     r"|\. "
-    r"|\n+"
+    r"|\n++"
     ")"
 )
 # Leading characters stripped from each piece: @, whitespace, comma, full stop, hyphen.

@@ -19,42 +19,7 @@ MAX_LEXICON_ROWS = 20_000
 # The word that, together with an hour phrase, makes a clause urgent.
 DELAY_WORD = "delay"
 
-# Default rules, used when no lexicon table is given.
-# Polarity words, matched as whole words.
-DEFAULT_POSITIVE = [
-    "amazing", "awesome", "best", "fast", "friendly", "good", "great", "helpful", "impressed",
-    "kind", "loved", "polite", "thank", "thanks", "wonderful",
-]
-DEFAULT_NEGATIVE = [
-    "broken", "cancel", "cancelled", "damaged", "delay", "delayed", "error", "fail", "hate",
-    "lost", "nightmare", "rude", "stranded", "strangled", "sucks", "terrible", "unacceptable",
-    "worst",
-]
-# Department keywords in routing order; each whole-word hit adds 1.5, "baggage" adds 3.0.
-DEFAULT_DEPARTMENT_KEYWORDS = [
-    ("Flight Operations", ["aircraft", "cancellations", "connections", "delays", "flight",
-                           "maintenance", "missed", "runway", "tarmac", "times", "wait"]),
-    ("Baggage Services", ["baggage", "carousel", "claim", "damaged", "lost", "luggage",
-                          "missing", "suitcases"]),
-    ("Reservations & Ticketing", ["booking", "cancellation", "card", "changes", "charges",
-                                  "credit", "double", "flight", "issues", "refund", "requests",
-                                  "seat", "ticket"]),
-    ("Customer Experience", ["agents", "attendant", "conduct", "customer", "flight", "gate",
-                             "quality", "rude", "service", "staff", "unhelpful"]),
-    ("In-flight Services", ["cabin", "comfort", "entertainment", "food", "in-flight", "legroom",
-                            "meals", "onboard", "quality", "screens", "seat", "temperature",
-                            "wifi"]),
-    ("Digital Support", ["app", "boarding", "bug", "check-in", "crash", "errors", "failure",
-                         "kiosk", "mobile", "online", "pass", "website"]),
-]
-DEFAULT_DOUBLE_WEIGHT = {"baggage"}
-# Priority phrases, matched as substrings of the lower-cased clause.
-DEFAULT_URGENT = ["stranded", "hotel", "missed connection", "emergency", "cancelled flight",
-                  "furious", "police"]
-DEFAULT_URGENT_DELAY = ["5 hour", "6 hour", "7 hour", "8 hour", "overnight"]
-DEFAULT_HIGH = ["lost luggage", "lost bag", "damaged bag", "broken suitcase", "refund",
-                "double charge", "charged twice", "rude", "harassed"]
-DEFAULT_SERVICE_HIGH = ["rude", "harassed", "unprofessional", "screamed"]
+# The department of service complaints when the rule table names none.
 DEFAULT_SERVICE_DEPARTMENT = "Customer Experience"
 # Departments (by routing rank) where a confident negative clause is HIGH.
 HIGH_RANKS = (1, 2, 3)
@@ -89,18 +54,6 @@ class Lexicon:
     def default_department(self) -> str:
         return self.service_department
 
-    @staticmethod
-    def default() -> "Lexicon":
-        depts = tuple(
-            Department(i + 1, name, tuple((t, 3.0 if t in DEFAULT_DOUBLE_WEIGHT else 1.5) for t in terms))
-            for i, (name, terms) in enumerate(DEFAULT_DEPARTMENT_KEYWORDS)
-        )
-        return Lexicon(
-            positive=tuple(DEFAULT_POSITIVE), negative=tuple(DEFAULT_NEGATIVE), departments=depts,
-            urgent=tuple(DEFAULT_URGENT), urgent_delay=tuple(DEFAULT_URGENT_DELAY),
-            high=tuple(DEFAULT_HIGH), service_high=tuple(DEFAULT_SERVICE_HIGH),
-        )
-
     @staticmethod
     def from_rows(rows) -> "Lexicon":
         """Build rules from ``triage_lexicon`` rows (dicts or Rows)."""

@@ -9,6 +9,9 @@ cleaning that follows is spread over all cores (see ``tables.spread``).
 
 from __future__ import annotations
 
+import csv
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,10 @@ from pyspark.sql import types as T
 from ..schemas import MODEL_RUNS, RAW_REQUIRED, RAW_REVIEWS
 
 
+# Timestamps in metric files keep their microseconds.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,23 +57,52 @@ def csv_reader(spark: SparkSession):
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The data files under ``path`` by their own header line; files without any content are left out."""
+    fs, p = hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[tuple[str, ...], list[str]] = {}
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        file = it.next().getPath()
+        if file.getName().startswith(("_", ".")):
+            continue
+        stream, codec = fs.open(file), codecs.getCodec(file)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        if line is not None:
+            found.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]), [])), []).append(file.toString())
+    return found
+
+
 def read_reviews_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_REVIEWS,
                      required: list[str] = RAW_REQUIRED) -> DataFrame:
     """Raw review CSV files with a header, typed by the declared schema (matched by column name).
 
-    Fails when the path holds no files or a required column is missing; optional
-    columns absent from the files are left out.
+    Each file's columns are read by its own header, so files may order them differently.
+    Fails when the path holds no files or any file lacks a required column; optional
+    columns are null in files without them, and left out when no file has them.
     """
-    if not has_data_files(spark, path):
+    headers = csv_headers(spark, path) if has_data_files(spark, path) else {}
+    if not headers:
         raise FileNotFoundError(f"no review CSV files under {path}")
-    # Every column is read as text, then cast by name to its declared type.
-    text = csv_reader(spark).option("inferSchema", False).csv(path)
-    present = set(text.columns)
-    missing = [c for c in required if c not in present]
-    if missing:
-        raise ValueError(f"review CSV lacks required columns: {', '.join(missing)}")
-    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                         for f in schema.fields if f.name in present])
+    for names, paths in headers.items():
+        if missing := [c for c in required if c not in names]:
+            raise ValueError(f"review CSV lacks required columns: {', '.join(missing)} (in {paths[0]})")
+    present = {n for names in headers for n in names}
+    parts = []
+    for names, paths in headers.items():
+        # Every column is read as text, then cast by name to its declared type.
+        text = csv_reader(spark).schema(T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(len(names))])) \
+            .csv(paths)
+        parts.append(text.select(*[(F.col(f"c{names.index(f.name)}") if f.name in names else F.lit(None))
+                                   .cast(f.dataType).alias(f.name) for f in schema.fields if f.name in present]))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def write_reviews_csv(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -95,16 +131,16 @@ def write_metrics(df: DataFrame, csv_path: str, json_path: str) -> None:
     """Publish a small metrics table as one CSV file with a header and as JSON lines."""
     one = df.coalesce(1)
     one.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False) \
-       .option("ignoreTrailingWhiteSpace", False).csv(csv_path)
-    one.write.mode("overwrite").json(json_path)
+       .option("ignoreTrailingWhiteSpace", False).option("timestampFormat", TIMESTAMPS).csv(csv_path)
+    one.write.mode("overwrite").option("timestampFormat", TIMESTAMPS).json(json_path)
 
 
 def read_metrics_json(spark: SparkSession, path: str, schema: T.StructType = MODEL_RUNS) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timestampFormat", TIMESTAMPS).json(path)
 
 
 def read_metrics_csv(spark: SparkSession, path: str, schema: T.StructType = MODEL_RUNS) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).option("header", True).option("timestampFormat", TIMESTAMPS).csv(path)
 
 
 def read_run_metrics(spark: SparkSession, summary_path: str | None, per_model_paths: list[str],

@@ -29,7 +29,7 @@ BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
 
 # ---------------------------------------------------------------- helpers
 
-def file_stream(spark: SparkSession, source_dir: str, schema, max_files: int | None = 1) -> DataFrame:
+def file_stream(spark: SparkSession, source_dir: str, schema, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -91,7 +91,7 @@ def triage_batch(validated: DataFrame, lex: Lexicon) -> DataFrame:
 
 
 def stream_triage(spark: SparkSession, source_dir: str, lex: Lexicon, out_dir: str,
-                  available_now: bool = True, max_files: int | None = 1) -> StreamingQuery:
+                  available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Validate and triage arriving reviews; one row per clause in ``<out_dir>/issues``,
     rejected reviews with their reason in ``<out_dir>/rejected``.  Stateless: a
     re-sent review is triaged again, late reviews are processed like any other."""
@@ -130,7 +130,7 @@ def _append_new_tickets(spark, candidates: DataFrame, base_store: DataFrame, app
 
 
 def stream_dispatch(spark: SparkSession, source_dir: str, lex: Lexicon, base_store: DataFrame, out_dir: str,
-                    available_now: bool = True, max_files: int | None = 1) -> StreamingQuery:
+                    available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Create Open tickets for negative clauses of arriving reviews that ask for them.
 
     New tickets go to ``<out_dir>/tickets``; a re-sent or replayed review maps to the
@@ -149,7 +149,7 @@ def stream_dispatch(spark: SparkSession, source_dir: str, lex: Lexicon, base_sto
 
 
 def stream_import_tickets(spark: SparkSession, source_dir: str, base_store: DataFrame, out_dir: str,
-                          available_now: bool = True, max_files: int | None = 1) -> StreamingQuery:
+                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Turn arriving hand-filed requests into Open tickets, once per request id."""
     def each(batch: DataFrame, batch_id: int):
         _append_new_tickets(spark, tickets.import_tickets(batch), base_store,
@@ -169,7 +169,7 @@ def kpis_by_airline(snapshot: DataFrame) -> DataFrame:
 
 
 def stream_ticket_kpis(spark: SparkSession, source_dir: str, store: DataFrame, out_dir: str,
-                       available_now: bool = True, max_files: int | None = 1) -> StreamingQuery:
+                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Log arriving changes once per batch, fold them into per-ticket state, and keep the
     current snapshot and per-airline ticket counts under ``out_dir``.
 
@@ -218,26 +218,61 @@ def read_ticket_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
 SENTIMENT_COUNT_SCHEMA = "airline string, overall_sentiment string, n bigint"
 
 
+def first_deliveries(spark: SparkSession, reviews: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
+    """The batch's reviews that no earlier batch delivered, once each, however late they arrive.
+
+    A re-sent review repeats its whole row, so it has the same event date.  Seen ids are kept
+    by that date, and a batch reads only the dates that it holds itself.  The batch's own ids
+    are left out when it is replayed, so a replay gives the same rows.
+    """
+    reviews = reviews.dropDuplicates(["review_id"]).withColumn("_date", F.to_date("ts"))
+    paths = [os.path.join(seen_root, f"_date={r[0]}") for r in reviews.select("_date").distinct().collect()]
+    paths = [p for p in paths if files.exists(spark, p)]
+    if paths:
+        seen = (spark.read.schema("review_id bigint, _date date, _batch bigint").option("basePath", seen_root)
+                .parquet(*paths).filter(F.col("_batch") < batch_id))
+        reviews = reviews.join(seen.select("review_id"), "review_id", "left_anti")
+    return reviews
+
+
+def _remember(reviews: DataFrame, seen_root: str, batch_id: int) -> None:
+    (reviews.select("review_id", "_date", F.lit(batch_id).cast("long").alias("_batch"))
+     .write.partitionBy("_date", "_batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(seen_root))
+
+
+def _start_counts(spark: SparkSession, source_dir: str, out_dir: str, count, available_now: bool,
+                  max_files: int | None, name: str) -> StreamingQuery:
+    """Run ``count(new reviews, batch_id)`` on every batch's accepted reviews not delivered before."""
+    seen_root = os.path.join(out_dir, "seen")
+
+    def each(batch: DataFrame, batch_id: int):
+        accepted = cleaning.validate_live_reviews(batch).filter("accepted").persist()
+        new = first_deliveries(spark, accepted, seen_root, batch_id).persist()
+        try:
+            _remember(new, seen_root, batch_id)
+            count(new, batch_id)
+        finally:
+            new.unpersist()
+            accepted.unpersist()
+    return _start(file_stream(spark, source_dir, LIVE_REVIEWS, max_files), each,
+                  os.path.join(out_dir, "_checkpoint"), available_now, name)
+
+
 def stream_airline_sentiment(spark: SparkSession, source_dir: str, lex: Lexicon, out_dir: str,
-                             late_allowance: str = "3 days", available_now: bool = True,
-                             max_files: int | None = 1) -> StreamingQuery:
+                             available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Live counts of distinct accepted reviews per (airline, overall sentiment).
 
-    Re-sent copies are dropped with a watermark-bounded de-duplication on
-    review_id, so state stays bounded; ``late_allowance`` must exceed how late a
-    review may arrive.  The running totals are kept by Spark's state store.
+    Each batch adds its new reviews to the totals of the batch before it.  Re-sent reviews
+    count once, and no review is too late to count.
     """
-    v = cleaning.validate_live_reviews(file_stream(spark, source_dir, LIVE_REVIEWS, max_files))
-    v = v.filter("accepted").withWatermark("ts", late_allowance).dropDuplicatesWithinWatermark(["review_id"])
-    s = triage.review_sentiment_columns(F.col("text"), lex)["sentiment"]
-    counts = v.groupBy("airline", s.alias("overall_sentiment")).agg(F.count(F.lit(1)).alias("n"))
+    root = os.path.join(out_dir, "counts")
 
-    def each(batch: DataFrame, batch_id: int):
-        write_batch(batch, os.path.join(out_dir, "counts"), batch_id)
-    w = (counts.writeStream.outputMode("complete").foreachBatch(each)
-         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).queryName("stream_airline_sentiment"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    def count(new: DataFrame, batch_id: int):
+        s = triage.review_sentiment_columns(F.col("text"), lex)["sentiment"]
+        more = new.groupBy("airline", s.alias("overall_sentiment")).agg(F.count(F.lit(1)).alias("n"))
+        total = read_latest(spark, root, SENTIMENT_COUNT_SCHEMA, before=batch_id).unionByName(more)
+        write_batch(total.groupBy("airline", "overall_sentiment").agg(F.sum("n").alias("n")), root, batch_id)
+    return _start_counts(spark, source_dir, out_dir, count, available_now, max_files, "stream_airline_sentiment")
 
 
 def read_airline_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -268,37 +303,18 @@ def urgent_counts(accepted: DataFrame, lex: Lexicon, window: str) -> DataFrame:
 
 
 def stream_urgent_alerts(spark: SparkSession, source_dir: str, lex: Lexicon, out_dir: str, window: str = "1 hour",
-                         late_allowance: str = "3 days", available_now: bool = True,
-                         max_files: int | None = 1) -> StreamingQuery:
+                         available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Live count of URGENT clauses per airline and event-time window.
 
-    Re-sent reviews are dropped by a watermark-bounded de-duplication on review_id;
-    window counts are kept in Spark's state store and each micro-batch writes the
-    windows it changed (update mode), so the newest row of a window is its count.
-    ``late_allowance`` must exceed how late a review may arrive.
+    Each batch writes what its new reviews add to their windows.  Re-sent reviews count
+    once, and no review is too late to count.
     """
-    v = cleaning.validate_live_reviews(file_stream(spark, source_dir, LIVE_REVIEWS, max_files))
-    v = v.filter("accepted").withWatermark("ts", late_allowance).dropDuplicatesWithinWatermark(["review_id"])
-
-    def each(batch: DataFrame, batch_id: int):
-        write_batch(batch, os.path.join(out_dir, "windows"), batch_id)
-    w = (urgent_counts(v, lex, window).writeStream.outputMode("update").foreachBatch(each)
-         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).queryName("stream_urgent_alerts"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    def count(new: DataFrame, batch_id: int):
+        write_batch(urgent_counts(new, lex, window), os.path.join(out_dir, "windows"), batch_id)
+    return _start_counts(spark, source_dir, out_dir, count, available_now, max_files, "stream_urgent_alerts")
 
 
 def read_urgent_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each window's count from the newest batch that updated it."""
-    root = os.path.join(out_dir, "windows")
-    ids = batch_ids(spark, root)
-    if not ids:
-        return spark.createDataFrame([], URGENT_COUNT_SCHEMA)
-    parts = [spark.read.schema(URGENT_COUNT_SCHEMA).parquet(batch_path(root, i)).withColumn("_batch", F.lit(i))
-             for i in ids]
-    allb = parts[0]
-    for p in parts[1:]:
-        allb = allb.unionByName(p)
-    latest = allb.groupBy("window_start", "window_end", "airline").agg(
-        F.max_by("urgent_clauses", "_batch").alias("urgent_clauses"))
-    return latest
+    """Each window's count over all batches."""
+    parts = read_batches(spark, os.path.join(out_dir, "windows"), URGENT_COUNT_SCHEMA)
+    return parts.groupBy("window_start", "window_end", "airline").agg(F.sum("urgent_clauses").alias("urgent_clauses"))

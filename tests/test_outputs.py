@@ -122,3 +122,19 @@ def test_training_job_writes_consistent_outputs(spark, scratch):
     assert again["weighted_f1"] == pytest.approx(m["weighted_f1"], abs=1e-9)
     from pyspark.ml import PipelineModel
     assert PipelineModel.load(os.path.join(out, "model")) is not None
+
+
+def test_csv_columns_follow_each_files_own_header(spark, scratch):
+    import pytest
+    first = "tweet_id,airline,airline_sentiment,negativereason,text\n1,Air,negative,,lost bag\n"
+    other = "text,tweet_created,airline_sentiment,airline,tweet_id,negativereason\n\"good, \"\"crew\"\"\",2026-01-02 10:00:00 +0000,positive,Sky,2,none\n"
+    for name, text in (("a.csv", first), ("b.csv", other)):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    rows = files.read_reviews_csv(spark, scratch).orderBy("tweet_id").collect()
+    assert [(r.tweet_id, r.airline, r.text, r.negativereason) for r in rows] == \
+        [(1, "Air", "lost bag", None), (2, "Sky", 'good, "crew"', "none")]
+    with open(os.path.join(scratch, "c.csv"), "w") as f:
+        f.write("tweet_id,airline\n3,Air\n")
+    with pytest.raises(ValueError, match="required"):
+        files.read_reviews_csv(spark, scratch)

@@ -108,3 +108,17 @@ def test_stream_urgent_alerts_equal_batch(spark, lexicon, scratch):
     assert sort(got.select("window_start", "window_end", "airline", "urgent_clauses").collect()) == \
         sort(want.collect())
     assert got.agg(F.sum("urgent_clauses")).first()[0] == 1
+
+
+def test_reviews_a_month_late_count_once(spark, lexicon, scratch):
+    # Made-up reviews: 7 arrives 30 days behind its neighbours and is sent again after a restart.
+    schema = "review_id long, ts timestamp, text string, airline string, create_tickets boolean"
+    late = (7, at(-720), "stranded overnight and lost my bag", "Air", True)
+    frames = [spark.createDataFrame(rows, schema) for rows in (
+        [(1, at(1), "great crew on board", "Air", True)], [late], [late, (8, at(3), "friendly staff", "Air", True)])]
+    for start, read, total in (
+            (jobs.stream_airline_sentiment, lambda out: jobs.read_airline_sentiment(spark, out).agg({"n": "sum"}), 3),
+            (jobs.stream_urgent_alerts, lambda out: jobs.read_urgent_alerts(spark, out).agg({"urgent_clauses": "sum"}), 1)):
+        src, out = os.path.join(scratch, start.__name__), os.path.join(scratch, start.__name__ + "-out")
+        run_staged(spark, frames, src, lambda: start(spark, src, lexicon, out))
+        assert read(out).first()[0] == total

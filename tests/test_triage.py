@@ -1,19 +1,20 @@
 """Clause triage on worked examples: splitting, polarity, routing and priority."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from skytriage.operators import triage
-from skytriage.rules import Lexicon
 
 # Reviews in the style of passenger posts; all of them are made up for the tests.
 EXAMPLES = {
-    "praise": "Flight was amazing, best service ever!",
-    "compound": "Flight was delayed 3 hours, luggage was lost in Denver, but flight attendants were very kind.",
-    "three_part": ("@united My flight was delayed by four hours and you lost my baggage in Chicago, "
-                   "but the cabin crew was helpful!"),
-    "refund": "@Delta Terrible experience, my flight was cancelled without refund!",
-    "suitcase": "@AmericanAir Lost my suitcase on flight 202!",
+    "praise": "Wonderful crew on Aerolumen tonight, thanks a lot!",
+    "compound": "We sat on the tarmac for 3 hours, a carousel ate my luggage, but staff at the gate stayed friendly.",
+    "three_part": ("@skyharrow Our flight left with a long delay and you lost a stroller at the carousel, "
+                   "but the onboard food was great!"),
+    "refund": "@Aerolumen Worst booking ever, they cancelled it without a refund!",
+    "suitcase": "@Norvane Lost two suitcases after runway changes!",
     "short": "ok",
     "inside_word": "Seat broken and your wifi is down",
     "fifteen_hours": "Flight delayed 15 hours",
@@ -41,30 +42,36 @@ def brief(r):
             r["department_confidence"], r["priority"])
 
 
-def test_lexicon_table_matches_default_rules(lexicon):
-    assert lexicon == Lexicon.default()
-
-
 def test_compound_review_splits_at_comma_but(issues):
     assert [brief(r) for r in issues["compound"]] == [
-        ("Flight was delayed 3 hours, luggage was lost in Denver", "negative", 0.95, "Baggage Services", 0.94, "HIGH"),
-        ("flight attendants were very kind.", "positive", 0.85, "Flight Operations", 0.82, "LOW"),
+        ("We sat on the tarmac for 3 hours, a carousel ate my luggage", "neutral", 0.7, "Baggage Services", 0.94, "LOW"),
+        ("staff at the gate stayed friendly.", "positive", 0.85, "Customer Experience", 0.94, "LOW"),
     ]
 
 
 def test_three_part_review(issues):
     assert [brief(r) for r in issues["three_part"]] == [
-        ("united My flight was delayed by four hours", "negative", 0.85, "Flight Operations", 0.82, "MEDIUM"),
-        ("lost my baggage in Chicago", "negative", 0.85, "Baggage Services", 0.95, "MEDIUM"),
-        ("the cabin crew was helpful!", "positive", 0.85, "In-flight Services", 0.82, "LOW"),
+        ("skyharrow Our flight left with a long delay", "negative", 0.85, "Flight Operations", 0.82, "MEDIUM"),
+        ("lost a stroller at the carousel", "negative", 0.85, "Baggage Services", 0.94, "MEDIUM"),
+        ("the onboard food was great!", "positive", 0.85, "In-flight Services", 0.94, "LOW"),
     ]
 
 
+def test_long_white_space_runs_split_in_linear_time(spark, lexicon):
+    text = "my bag was lost" + " " * 100_000 + "but the crew was kind" + "\n " * 50_000
+    df = spark.createDataFrame([(1, text, "X")], "id long, text string, airline string")
+    began = time.monotonic()
+    rows = triage.extract_issues(df, lexicon, ["id"]).select("issue_description").collect()
+    assert [r[0] for r in rows] == ["my bag was lost", "the crew was kind"]
+    assert time.monotonic() - began < 30  # most of it starts the query; quadratic splitting takes many minutes
+
+
 @pytest.mark.parametrize("name,expected", [
-    ("praise", [("Flight was amazing, best service ever!", "positive", 0.95, "Customer Experience", 0.94, "LOW")]),
-    ("refund", [("Delta Terrible experience, my flight was cancelled without refund!", "negative", 0.95,
+    ("praise", [("Wonderful crew on Aerolumen tonight, thanks a lot!", "positive", 0.95, "Customer Experience", 0.65,
+                 "LOW")]),
+    ("refund", [("Aerolumen Worst booking ever, they cancelled it without a refund!", "negative", 0.95,
                  "Reservations & Ticketing", 0.94, "HIGH")]),
-    ("suitcase", [("AmericanAir Lost my suitcase on flight 202!", "negative", 0.85, "Flight Operations", 0.82,
+    ("suitcase", [("Norvane Lost two suitcases after runway changes!", "negative", 0.85, "Baggage Services", 0.94,
                    "MEDIUM")]),
     ("short", [("ok", "neutral", 0.7, "Customer Experience", 0.65, "LOW")]),
     ("inside_word", [("Seat broken", "negative", 0.85, "Reservations & Ticketing", 0.82, "MEDIUM"),
