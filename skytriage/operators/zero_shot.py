@@ -40,10 +40,11 @@ def _score_batches(scorer: Scorer, labels: list[str]):
                 scores = np.asarray(scorer(pdf["clause"].fillna("").tolist(), hypotheses), dtype=float)
                 if scores.shape != (len(pdf), len(labels)):
                     raise ValueError("scorer returned the wrong shape")
-                best = scores.argmax(axis=1)
-                out["zs_department"] = [labels[i] for i in best]
+                scored = np.isfinite(scores).all(axis=1)  # other clauses keep their keyword routing
+                best = np.where(scored[:, None], scores, 0).argmax(axis=1)
+                out["zs_department"] = [labels[i] if ok else None for i, ok in zip(best, scored)]
                 out["zs_confidence"] = np.round(scores[np.arange(len(pdf)), best], 4)
-                out["zs_scores"] = [list(np.round(r, 4)) for r in scores]
+                out["zs_scores"] = [list(np.round(r, 4)) if ok else None for r, ok in zip(scores, scored)]
             except Exception:
                 out["zs_department"] = None
                 out["zs_confidence"] = np.nan

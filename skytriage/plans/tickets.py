@@ -37,8 +37,15 @@ def snapshot(spark, data_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- live reviews to tickets
 
-def validate_live_reviews(spark, data_dir):
-    return _validated_live(spark, data_dir)
+def _quarantined(validated: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write the rejected rows with their reason to ``<out_dir>/rejected`` and return all rows."""
+    out_dir = out_dir or new_work_dir(validated.sparkSession, name)
+    validated.filter(~F.col("accepted")).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    return validated
+
+
+def validate_live_reviews(spark, data_dir, out_dir: str | None = None):
+    return _quarantined(_validated_live(spark, data_dir), out_dir, "validate_live_reviews")
 
 
 def ticket_ids(spark, data_dir):
@@ -79,8 +86,9 @@ def ticket_dispatch_query(spark, data_dir):
 
 # ---------------------------------------------------------------- change log
 
-def validate_ticket_changes(spark, data_dir):
-    return tickets.validate_ticket_changes(_changes(spark, data_dir), _store(spark, data_dir))
+def validate_ticket_changes(spark, data_dir, out_dir: str | None = None):
+    validated = tickets.validate_ticket_changes(_changes(spark, data_dir), _store(spark, data_dir))
+    return _quarantined(validated, out_dir, "validate_ticket_changes")
 
 
 def apply_ticket_updates(spark, data_dir):
@@ -127,13 +135,9 @@ def ticket_state_refresh(spark: SparkSession, store: DataFrame, changes: DataFra
     The snapshot goes to ``<out_dir>/snapshot`` (a new location; the input store
     is never modified) and rejected changes to ``<out_dir>/rejected``.
     """
-    validated = tickets.validate_ticket_changes(changes, store).persist()
-    try:
-        validated.filter(~F.col("accepted")).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
-        snap, _ = tickets.current_tickets(store, changes)
-        snap.select(*TICKET_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_dir, "snapshot"))
-    finally:
-        validated.unpersist()
+    _quarantined(tickets.validate_ticket_changes(changes, store), out_dir, "ticket_state_refresh")
+    snap, _ = tickets.current_tickets(store, changes)
+    snap.select(*TICKET_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_dir, "snapshot"))
     return spark.read.parquet(os.path.join(out_dir, "snapshot"))
 
 
@@ -184,12 +188,13 @@ def executive_dashboard(spark, data_dir, username: str = DEFAULT_ACCOUNT, chosen
     is_admin = F.col("role") == SUPER_ADMIN
     admin_scope = F.lit(chosen if chosen is not None else ALL_AIRLINES)
     acct = acct.filter(is_admin | F.col("airline").isNotNull()).select(
-        F.when(is_admin, admin_scope).otherwise(F.col("airline")).alias("scope"))
+        F.when(is_admin, admin_scope).otherwise(F.col("airline")).alias("scope"),
+        (is_admin & (admin_scope == ALL_AIRLINES)).alias("sees_all"))
     visible = analytics.scope_by_role(reviews.clean(spark, data_dir), accounts, username, chosen)
     kpi = analytics.sentiment_kpis(visible, None).drop("scope")
     kpi = kpi.select("*", (F.col("complaints") * 2 > F.col("total_reviews")).alias("alert"))
     snap = snapshot(spark, data_dir)
-    snap = snap.join(F.broadcast(acct), (F.col("scope") == ALL_AIRLINES) | (F.col("airline") == F.col("scope")),
+    snap = snap.join(F.broadcast(acct), F.col("sees_all") | (F.col("airline") == F.col("scope")),
                      "left_semi")
     tk = snap.agg(F.count_if(F.col("status").isin(["Open", "In Progress"])).alias("open_tickets"),
                   F.count(F.lit(1)).alias("total_tickets"))

@@ -70,3 +70,11 @@ def test_ticket_queue_by_role(spark, snap):
 def test_scope_by_role_for_all_account_sees_nothing(spark):
     assert reviews.scope_by_role(spark, SMALL, username="group_desk").count() == 0
     assert reviews.scope_by_role(spark, SMALL, username="ops_root").count() == reviews.clean(spark, SMALL).count()
+
+
+def test_rejected_rows_are_quarantined_with_their_reason(spark, scratch):
+    for query in (tickets.validate_live_reviews, tickets.validate_ticket_changes):
+        out = f"{scratch}/{query.__name__}"
+        rejected = query(spark, SMALL, out_dir=out).filter("not accepted")
+        kept = spark.read.parquet(f"{out}/rejected")
+        assert kept.count() == rejected.count() > 0 and kept.filter("reject_reason is null").count() == 0

@@ -150,5 +150,8 @@ def test_zero_shot_with_stub_scorer_and_fallback(spark, lexicon):
     assert one[1]["routing_engine"] == "zero_shot" and len(one[1]["department_scores"]) == 6
     two = {r["id"]: r for r in zero_shot.route_zero_shot(cl.filter("id = 2"), lexicon, stub).collect()}
     assert two[2]["routing_engine"] == "keyword_rules" and two[2]["department"] == "Digital Support"
+    blank = zero_shot.route_zero_shot(cl.filter("id = 2"), lexicon, lambda t, h: np.full((len(t), len(h)), np.nan)).first()
+    assert blank["routing_engine"] == "keyword_rules" and blank["department"] == "Digital Support"
+    assert blank["department_scores"] is None and blank["department_confidence"] is not None
     none = zero_shot.route_zero_shot(cl, lexicon, None).collect()
     assert {r["routing_engine"] for r in none} == {"keyword_rules"}
