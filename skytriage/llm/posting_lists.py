@@ -34,6 +34,8 @@ REPLICA_RATIO, MAX_REPLICAS = 1.03, 3
 SEARCH_RATIO = 1.15
 NEIGHBOURS = 16
 BLOCK_ROWS = 4000
+#: Lists are searched together in groups of about so many vectors, each giving a query one result.
+GROUP_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -168,31 +170,46 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
                                                    "id", "vector")  # at most MAX_LISTS rows are broadcast
     members = members.join(F.broadcast(blocks), "list").select("list", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "id", "vector")
 
+    groups = F.pmod(F.xxhash64("list", "block"), F.lit(members.count() // GROUP_ROWS + 1)).alias("group")
+    queries, members = queries.select(groups, "*"), members.select(groups, "*")
+
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
+        """The k best members of a group's blocks for each query that searches any of them."""
+        parts = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]]
+        blocks = [t.column("list").to_numpy() << 32 | t.column("block").to_numpy() for t in (left, right)]
+        for block in np.intersect1d(*blocks):
+            parts += block_best(*(t.take(np.flatnonzero(b == block)) for t, b in zip((left, right), blocks, strict=True)))
+        query, ids, score = (np.concatenate(c) for c in zip(*parts, strict=True))
+        order = np.lexsort((ids, -score, query))
+        query, ids, score = query[order], ids[order], score[order]
+        new = np.ones(len(ids), bool)  # replicas of a vector have equal scores and stand side by side
+        new[1:] = (query[1:] != query[:-1]) | (ids[1:] != ids[:-1])
+        query, ids, score = query[new], ids[new], score[new]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pa.table({"query_id": query[first], "vec_id": ids[first], "score": score[first]})
+
+    def block_best(left: pa.Table, right: pa.Table) -> list[list[np.ndarray]]:
         """The k best members of one block for each of its queries."""
-        out = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        if len(left) and len(right):
-            ids, found = right.column("id").to_numpy(), _matrix(right.column("vector").combine_chunks())
-            parts = []
-            for a in range(0, len(left), 500):
-                part = left.slice(a, 500)
-                own, q = part.column("id").to_numpy(), _matrix(part.column("vector").combine_chunks())
-                rough = q @ found.T
-                rough[own[:, None] == ids] = -np.inf
-                least = np.partition(rough, -k, 1)[:, -k] if len(ids) > k else np.full(len(own), -np.inf)
-                # ties with the last place stay in; products are then summed alike for every pair
-                i, j = np.nonzero((rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None]) & (rough > -np.inf))
-                score = np.concatenate([(q[i[c:c + 100_000]] * found[j[c:c + 100_000]]).sum(1) for c in range(0, len(i), 100_000)] or [np.zeros(0)])
-                order = np.lexsort((ids[j], -score, i))
-                i, j, score = i[order], j[order], score[order]
-                place = np.arange(len(i)) - np.searchsorted(i, i)
-                parts.append([own[i[place < k]], ids[j[place < k]], score[place < k]])
-            out = [np.concatenate(c) for c in zip(*parts, strict=True)]
-        return pa.table(dict(zip(["query_id", "vec_id", "score"], out, strict=True)))
-
-    near = queries.groupBy("list", "block").cogroup(members.groupBy("list", "block")).applyInArrow(
+        ids, found = right.column("id").to_numpy(), _matrix(right.column("vector").combine_chunks())
+        parts = []
+        for a in range(0, len(left), 500):
+            part = left.slice(a, 500)
+            own, q = part.column("id").to_numpy(), _matrix(part.column("vector").combine_chunks())
+            rough = q @ found.T
+            rough[own[:, None] == ids] = -np.inf
+            least = np.partition(rough, -k, 1)[:, -k] if len(ids) > k else np.full(len(own), -np.inf)
+            # ties with the last place stay in; products are then summed alike for every pair
+            i, j = np.nonzero((rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None]) & (rough > -np.inf))
+            score = np.concatenate([(q[i[c:c + 100_000]] * found[j[c:c + 100_000]]).sum(1) for c in range(0, len(i), 100_000)] or [np.zeros(0)])
+            order = np.lexsort((ids[j], -score, i))
+            i, j, score = i[order], j[order], score[order]
+            place = np.arange(len(i)) - np.searchsorted(i, i)
+            parts.append([own[i[place < k]], ids[j[place < k]], score[place < k]])
+        return parts
+
+    near = queries.groupBy("group").cogroup(members.groupBy("group")).applyInArrow(
         best, "query_id long, vec_id long, score double")
-    # replicas of a vector give the same score; each query has k rows per searched block
+    # replicas of a vector give the same score; each query has k rows per group
     near = near.distinct().groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("near"))
     return near.select("query_id", F.posexplode(F.slice("near", 1, k)).alias("place", "hit")).select(
         "query_id", (F.col("place") + 1).cast("int").alias("rank"), "hit.vec_id", (-F.col("hit.far")).alias("score"))
