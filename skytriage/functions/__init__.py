@@ -34,11 +34,3 @@ def double_array(values) -> "F.Column":
     if not values:
         return F.array().cast("array<double>")
     return F.expr("array(" + ", ".join(repr(v) + "D" for v in values) + ")")
-
-
-def index_map(values) -> "F.Column":
-    """A literal map from each value to its position (0-based)."""
-    values = list(values)
-    if not values:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(string_array(values), F.sequence(F.lit(0), F.lit(len(values) - 1)))

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schemas import ALL_AIRLINES, SUPER_ADMIN
+from ..schemas import ALL_AIRLINES, SUPER_ADMIN, UNKNOWN_AIRLINE
+from .cleaning import survives_cleaning
+from .sampling import row_uniform
 
 
 def scope_key(airline_clean: Column) -> Column:
@@ -173,7 +175,6 @@ def scope_by_role(clean: DataFrame, accounts: DataFrame, username: str, chosen:
 
 def etl_retention(raw: DataFrame) -> DataFrame:
     """Raw rows, rows that survive cleaning and the share kept, in one pass over the raw table."""
-    from .cleaning import survives_cleaning
     c = raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(survives_cleaning()).alias("clean_rows"))
     return c.select(
         "raw_rows", "clean_rows", (F.col("raw_rows") - F.col("clean_rows")).alias("dropped_rows"),
@@ -209,11 +210,26 @@ def approx_complaint_terms(tokens: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("term_rank"), "term", "est_docs")
 
 
-def approx_sentiment_kpis(sample: DataFrame, fraction: float) -> DataFrame:
-    """Scale a sample's per-scope counts back to estimates of totals and percentages."""
-    c = scope_counts(sample)
-    return c.select(
-        "scope", F.round(F.col("total_reviews") / F.lit(fraction)).cast("bigint").alias("est_total"),
-        _pct(F.col("complaints"), F.col("total_reviews")).alias("negative_pct"),
-        _pct(F.col("compliments"), F.col("total_reviews")).alias("positive_pct"),
-        _pct(F.col("neutrals"), F.col("total_reviews")).alias("neutral_pct"))
+def approx_sentiment_kpis(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Sentiment percentages and totals per scope, estimated by cleaning only a sample of the raw reviews.
+
+    One scan counts all raw reviews per scope and sentiment, and cleans a repeatable ``fraction``
+    of them to see what share survives; each count is scaled by that share.  Only the survival
+    share is estimated, so the percentages vary far less than those of a plain sample.
+    """
+    sampled = row_uniform(raw, seed, ["tweet_id", "text"]) < F.lit(float(fraction))
+    strata = raw.groupBy(scope_key(F.coalesce(F.col("airline"), F.lit(UNKNOWN_AIRLINE))).alias("scope"),
+                         "airline_sentiment").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(sampled).alias("sampled"),
+        F.count_if(sampled & survives_cleaning()).alias("clean"))
+    strata = strata.filter(F.col("clean") > 0).withColumn("est", F.col("rows") * F.col("clean") / F.col("sampled"))
+    parts = {"complaints": "negative", "compliments": "positive", "neutrals": "neutral"}
+    c = with_total(strata, "scope", [F.sum("est").alias("total")] + [
+        F.sum(F.when(F.col("airline_sentiment") == name, F.col("est")).otherwise(0.0)).alias(part)
+        for part, name in parts.items()])
+    # An empty table has no rows to estimate from, so its total row goes too.
+    return c.filter(F.col("total") > 0).select(
+        "scope", F.round("total").cast("bigint").alias("est_total"),
+        _pct(F.col("complaints"), F.col("total")).alias("negative_pct"),
+        _pct(F.col("compliments"), F.col("total")).alias("positive_pct"),
+        _pct(F.col("neutrals"), F.col("total")).alias("neutral_pct"))

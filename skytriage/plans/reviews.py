@@ -112,10 +112,7 @@ def approx_complaint_terms(spark, data_dir):
 
 
 def approx_sentiment_kpis(spark, data_dir, fraction: float = 0.1, seed: int = DEFAULT_SEED):
-    """Sentiment percentages per scope estimated from a sample stratified by scope and label."""
-    c = clean(spark, data_dir).withColumn("_scope", analytics.scope_key(F.col("airline_clean")))
-    sample = sampling.stratified_sample(c, ["_scope", "airline_sentiment"], fraction, seed).drop("_scope")
-    return analytics.approx_sentiment_kpis(sample, fraction)
+    return analytics.approx_sentiment_kpis(raw_reviews(spark, data_dir), fraction, seed)
 
 
 # ---------------------------------------------------------------- sampling
@@ -192,8 +189,8 @@ def complaint_routing_summary(spark, data_dir):
 def rule_sentiment_agreement(spark, data_dir):
     """How often the rule-based overall sentiment agrees with the human label, per scope."""
     lex = lexicon(spark, data_dir)
-    c = clean(spark, data_dir)
-    s = triage.review_sentiment_columns(F.col("text"), lex)["sentiment"]
+    c = triage.review_sentiment(clean(spark, data_dir), lex, ["airline_clean", "label"])
+    s = F.col("overall_sentiment")
     rule_label = (F.when(s == "negative", 0).when(s == "neutral", 1).otherwise(2))
     df = c.select(analytics.scope_key(F.col("airline_clean")).alias("scope"), "label",
                   rule_label.alias("rule_label"))

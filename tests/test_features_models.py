@@ -89,6 +89,39 @@ def test_tfidf_vocabulary_brute_force(spark):
     assert got == want
 
 
+def test_vocabulary_of_one_long_review(spark):
+    # 30,000 made-up terms in one row, each of 10,000 words three times.
+    df = spark.createDataFrame([([f"w{i % 10000:05d}" for i in range(30000)],), ([],)], "terms array<string>")
+    vocab = features.fit_vocabulary(df, size=4)
+    assert vocab.terms == ["w00000", "w00001", "w00002", "w00003"] and vocab.n_docs == 2
+    long_row, empty_row = vocab.weights(df).select("_v_idx", "_v_w").collect()
+    assert long_row["_v_idx"] == [0, 1, 2, 3] and long_row["_v_w"] == pytest.approx([0.5] * 4)
+    assert empty_row["_v_idx"] == [] == empty_row["_v_w"]
+
+
+def test_empty_vocabulary_gives_no_weights(spark):
+    df = spark.createDataFrame([([],)], "terms array<string>")
+    r = features.fit_vocabulary(df).weights(df).first()
+    assert r["_v_idx"] == [] == r["_v_w"]
+
+
+def test_vocabulary_model_beats_majority(spark):
+    r = model_queries.train_lr_vocabulary(spark, SMALL).first()
+    assert r["accuracy"] > r["majority_share"] + 0.02
+    total = reviews.clean(spark, SMALL).count()
+    assert r["train_rows"] + r["test_rows"] == total and 0 <= math.ceil(0.2 * total) - r["test_rows"] <= 2
+
+
+def test_learning_curve_has_every_slice(spark, scratch):
+    clean = reviews.clean(spark, SMALL)
+    rows = {(r["framework"], r["slice_pct"]): r for r in model_queries.learning_curve(spark, clean, scratch + "/curve").collect()}
+    assert rows.keys() == {(f, p) for f in ("single_node", "distributed") for p in ("10%", "25%", "50%", "100%")}
+    for framework in ("single_node", "distributed"):
+        sizes = [rows[framework, p]["n_rows"] for p in ("10%", "25%", "50%", "100%")]
+        assert sizes == sorted(sizes) and sizes[-1] == clean.count()
+        assert all(0 <= rows[framework, p]["accuracy"] <= 1 for p in ("10%", "100%"))
+
+
 def test_hashed_model_beats_majority(spark):
     r = model_queries.train_lr_hashed(spark, SMALL).first()
     assert r["accuracy"] > r["majority_share"] + 0.02

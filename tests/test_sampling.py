@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from skytriage.operators import sampling
+from skytriage.operators import analytics, cleaning, sampling
 
 
 def frame(spark, n=20000):
@@ -53,15 +53,46 @@ def test_stratified_quotas(spark):
         sorted(map(tuple, again.filter("split='test'").collect()))
 
 
-def test_stratified_sample_keeps_each_stratum_share(spark):
-    # 40,000 made-up rows in three strata of very different sizes, plus one tiny stratum.
-    df = spark.range(40000).select(F.col("id").alias("tweet_id"),
-                                   F.when(F.col("id") % 10 < 7, "a").when(F.col("id") % 10 < 9, "b").otherwise("c")
-                                   .alias("s"))
-    df = df.unionByName(spark.range(5).select(F.col("id").alias("tweet_id"), F.lit("tiny").alias("s")))
-    s = sampling.stratified_sample(df, ["s"], 0.1, 42)
-    got = {r["s"]: r["n"] for r in s.groupBy("s").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert abs(got["a"] - 2800) <= 3 and abs(got["b"] - 800) <= 3 and abs(got["c"] - 400) <= 3
-    assert got.get("tiny", 0) <= 5
-    again = sampling.stratified_sample(df, ["s"], 0.1, 42)
-    assert ids(s) == ids(again)
+def test_stratified_split_ranks_copies_and_keeps_every_row(spark):
+    # Half of a class are copies of one row, so its quota may end among copies; one class is null.
+    df = frame(spark, 300).unionByName(spark.range(150).selectExpr("7L as tweet_id", "1 as label", "'text 7' as clean_text"))
+    df = df.unionByName(spark.range(11).selectExpr("id as tweet_id", "cast(null as int) as label", "'x' as clean_text"))
+    for buckets in (1, 8):
+        for seed in range(3):
+            s = sampling.split_stratified(df, "label", 0.5, seed, buckets=buckets)
+            assert sorted(map(str, s.drop("split").collect())) == sorted(map(str, df.collect()))
+            per = {r["label"]: r["t"] for r in s.groupBy("label").agg(F.count_if(F.col("split") == "test").alias("t")).collect()}
+            assert per[0] == 50 and per[1] == 125 and per[2] == 50 and per[None] in (5, 6)
+
+
+def test_stratified_split_does_not_shuffle_the_table(spark):
+    s = sampling.split_stratified(frame(spark), "label", 0.2, 42)
+    branches = s._jdf.queryExecution().executedPlan().toString().split("Range (0, 20000")
+    # The branch that places whole buckets joins one broadcast row per class and needs no exchange.
+    assert "Exchange hash" not in branches[0] and "Sort" not in branches[0]
+
+
+def test_stratified_split_of_an_empty_table(spark):
+    assert sampling.split_stratified(frame(spark, 0)).count() == 0
+
+
+def test_estimated_shares_are_close_to_exact(spark):
+    # 40,000 made-up reviews of two airlines; a fifth of the first one's complaints are too short to keep.
+    df = spark.range(40000).select(
+        F.col("id").alias("tweet_id"),
+        F.when(F.col("id") % 10 < 7, "A").otherwise("b").alias("airline"),
+        F.when(F.col("id") % 3 == 0, "negative").when(F.col("id") % 3 == 1, "positive").otherwise("neutral")
+        .alias("airline_sentiment"),
+        F.when((F.col("id") % 10 < 7) & (F.col("id") % 15 == 0), "hm").otherwise(F.concat(F.lit("a made up review "), "id"))
+        .alias("text"))
+    df = df.withColumns({"negativereason": F.lit(None).cast("string"), "tweet_created": F.lit(None).cast("timestamp")})
+    exact = {r["scope"]: r for r in analytics.scope_counts(cleaning.clean_reviews(df)).collect()}
+    got = {r["scope"]: r for r in analytics.approx_sentiment_kpis(df, 0.1, 42).collect()}
+    assert got.keys() == exact.keys() == {"a", "b", "All Airlines"}
+    for k, r in got.items():
+        n = exact[k]["total_reviews"]
+        assert abs(r["est_total"] - n) <= 0.03 * n
+        for pct, part in (("negative_pct", "complaints"), ("positive_pct", "compliments"), ("neutral_pct", "neutrals")):
+            assert abs(r[pct] - 100 * exact[k][part] / n) <= 1.5
+    assert analytics.approx_sentiment_kpis(df.repartition(7), 0.1, 42).filter("scope = 'a'").first() == got["a"]
+    assert analytics.approx_sentiment_kpis(df.limit(0), 0.1, 42).count() == 0
