@@ -10,6 +10,8 @@ replay, a retry or a restarted stream recreates the same ids and adds nothing.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,15 +56,18 @@ def ticket_requests(validated: DataFrame) -> DataFrame:
                      .dropDuplicates(["review_id"]))
 
 
-def issues_of(reviews: DataFrame, lex: Lexicon) -> DataFrame:
+def issues_of(reviews: DataFrame, lex: Lexicon, deciders: Sequence[triage.Decider] = ()) -> DataFrame:
     """Per-clause triage of validated live reviews, carrying review_id, ts and the text."""
     base = reviews.withColumn("_text", F.col("text"))
-    iss = triage.extract_issues(base, lex, ["review_id", "ts", "_text"], text_col="text", airline_col="airline")
+    iss = triage.extract_issues(base, lex, ["review_id", "ts", "_text"], text_col="text", airline_col="airline",
+                                deciders=deciders)
     return iss.withColumnRenamed("_text", "original_review")
 
 
-def generate_tickets(validated: DataFrame, lex: Lexicon, actionable_only: bool = True) -> DataFrame:
-    iss = issues_of(ticket_requests(validated), lex)
+def generate_tickets(validated: DataFrame, lex: Lexicon, actionable_only: bool = True,
+                     deciders: Sequence[triage.Decider] = ()) -> DataFrame:
+    """An Open ticket for every complaint clause (or every clause) of the reviews that ask for tickets."""
+    iss = issues_of(ticket_requests(validated), lex, deciders)
     if actionable_only:
         iss = iss.filter("is_actionable")
     return iss.select(
@@ -93,24 +98,15 @@ def import_tickets(manual: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("resolution_notes"))
 
 
-# Largest number of candidate ids broadcast to find which are already stored.
-BROADCAST_ID_LIMIT = 2_000_000
-
-
-def new_tickets(store: DataFrame, candidates: DataFrame, n_candidates: int | None = None) -> DataFrame:
+def new_tickets(store: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidates whose ticket_id is not stored yet.
 
-    When the candidates are few (``n_candidates`` counted by the caller, at most
-    ``BROADCAST_ID_LIMIT``), their ids are broadcast and only the store's
-    ``ticket_id`` column streams past them, so the store is never shuffled; the
-    few matches then remove candidates with a second broadcast.  Otherwise a
-    plain anti join on the key.
+    Ids start with their date, so the range of the candidates' ids, pushed down to the store's
+    scan, leaves little of a long history to compare.  Persist the candidates: they are read twice.
     """
-    ids = store.select("ticket_id")
-    if n_candidates is None or n_candidates > BROADCAST_ID_LIMIT:
-        return candidates.join(ids, "ticket_id", "left_anti")
-    stored = ids.join(F.broadcast(candidates.select("ticket_id").distinct()), "ticket_id", "left_semi")
-    return candidates.join(F.broadcast(stored), "ticket_id", "left_anti")
+    low, high = candidates.agg(F.min("ticket_id"), F.max("ticket_id")).first()
+    ids = store.select("ticket_id").filter(F.col("ticket_id").between(F.lit(low), F.lit(high)))
+    return candidates.join(ids, "ticket_id", "left_anti")
 
 
 # ---------------------------------------------------------------- change log

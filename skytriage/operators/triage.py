@@ -13,7 +13,7 @@ fields and is used two ways:
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ Getter = Callable[[str], Column]
 
 ROUTING_ENGINE = "keyword_rules"
 
+# A decider may replace the sentiment or department that the rules gave each clause, before the
+# clause's priority follows from them.  It takes and returns the table of clauses.
+Decider = Callable[[DataFrame], DataFrame]
+
 # Rule sentiment constants: confidence = min(CAP, BASE + STEP * hits) for one-sided
 # clauses; neutral otherwise.
 POLAR_BASE, POLAR_STEP, POLAR_CAP = 0.75, 0.1, 0.98
@@ -194,13 +198,15 @@ def department_scores(clause_df: DataFrame, lex: Lexicon, keys: list[str]) -> Da
 
 
 TRIAGE_FIELDS = ["sentiment", "confidence", "prob_negative", "prob_neutral", "prob_positive", "department",
-                 "department_confidence", "priority", "is_actionable"]
+                 "department_confidence", "priority", "is_actionable", "routing_engine"]
 
 
-def triage_clauses(clause_df: DataFrame, lex: Lexicon) -> DataFrame:
+def triage_clauses(clause_df: DataFrame, lex: Lexicon, deciders: Sequence[Decider] = ()) -> DataFrame:
     """All per-clause triage fields on an exploded clause table, each evaluated once."""
     df = _scored(clause_df, lex)
-    df = _with(df, stage_decide(F.col, lex))
+    df = _with(df, stage_decide(F.col, lex)).withColumn("routing_engine", F.lit(ROUTING_ENGINE))
+    for decide in deciders:
+        df = decide(df)
     df = _with(df, stage_priority(F.col, lex))
     return materialize(df.select(*clause_df.columns, "lowered", *TRIAGE_FIELDS), TRIAGE_FIELDS)
 
@@ -216,15 +222,19 @@ ISSUE_COLUMNS = ["issue_description", "department", "department_confidence", "se
 
 
 def extract_issues(reviews: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str = "text",
-                   airline_col: str | None = "airline") -> DataFrame:
-    """One row per clause of each review with text: sentiment, department, priority, actionability."""
+                   airline_col: str | None = "airline", deciders: Sequence[Decider] = ()) -> DataFrame:
+    """One row per clause of each review with text: sentiment, department, priority, actionability.
+
+    ``deciders`` let a trained model or an entailment scorer overrule the rules, see
+    ``models.decide_unmatched`` and ``zero_shot.decide_department``.
+    """
     base = reviews.filter(F.col(text_col).isNotNull())
     cols = list(key_cols)
     if airline_col is not None:
         base = base.withColumn("_airline", airline_or_unknown(F.col(airline_col)))
         cols.append("_airline")
     cl = clauses(base, text_col=text_col, keep=cols)
-    df = triage_clauses(cl, lex)
+    df = triage_clauses(cl, lex, deciders)
     out = [*key_cols]
     if airline_col is not None:
         out.append(F.col("_airline").alias("airline"))
@@ -232,20 +242,13 @@ def extract_issues(reviews: DataFrame, lex: Lexicon, key_cols: list[str], text_c
         *out, "clause_idx",
         F.col("clause").alias("issue_description"), "department", "department_confidence", "sentiment",
         F.col("confidence").alias("sentiment_confidence"), "prob_negative", "prob_neutral", "prob_positive",
-        "priority", "is_actionable", F.lit(ROUTING_ENGINE).alias("routing_engine"))
-
-
-def review_sentiment_columns(text: Column, lex: Lexicon) -> dict[str, Column]:
-    """Overall sentiment of a whole text (the clause rules applied to the full text)."""
-    lowered = F.lower(text)
-    tokens = word_tokens(lowered)
-    return rule_sentiment(distinct_hits(tokens, lowered, lex.positive),
-                          distinct_hits(tokens, lowered, lex.negative))
+        "priority", "is_actionable", "routing_engine")
 
 
 def review_sentiment(reviews: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str = "text") -> DataFrame:
-    df = reviews.filter(F.col(text_col).isNotNull()).select(*key_cols, text_col)
-    df = df.withColumn("_lowered", F.lower(text_col)).withColumn("_tokens", word_tokens(F.col("_lowered")))
+    """Overall sentiment of each whole text: the clause rules applied to the full text."""
+    df = reviews.filter(F.col(text_col).isNotNull()).select(*key_cols, F.col(text_col).alias("_text"))
+    df = df.withColumn("_lowered", F.lower("_text")).withColumn("_tokens", word_tokens(F.col("_lowered")))
     df = df.withColumns({"_p": distinct_hits(F.col("_tokens"), F.col("_lowered"), lex.positive),
                          "_n": distinct_hits(F.col("_tokens"), F.col("_lowered"), lex.negative)})
     s = rule_sentiment(F.col("_p"), F.col("_n"))
@@ -268,12 +271,9 @@ def analyze_reviews(reviews: DataFrame, lex: Lexicon, key_cols: list[str], text_
     Built with array functions over each review's clauses, so it needs no shuffle
     and no review key, and copies of a review stay separate rows.
     """
-    df = reviews.filter(F.col(text_col).isNotNull())
-    df = df.select(*key_cols, airline_or_unknown(F.col(airline_col)).alias("airline"),
-                   F.col(text_col).alias("review_text"))
-    df = df.withColumns({f"overall_{k}": v for k, v in
-                         review_sentiment_columns(F.col("review_text"), lex).items()
-                         if k in ("sentiment", "confidence")})
+    df = reviews.select(*key_cols, airline_or_unknown(F.col(airline_col)).alias("airline"),
+                        F.col(text_col).alias("review_text"))
+    df = review_sentiment(df, lex, [*key_cols, "airline", "review_text"], "review_text")
     df = df.withColumn("_pieces", clause_pieces(F.col("review_text")))
     arr = F.transform(with_fallback(F.col("_pieces"), F.col("review_text")),
                       lambda c, i: F.struct(i.cast("int").alias("clause_idx"), c.alias("clause")))

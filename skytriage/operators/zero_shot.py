@@ -2,7 +2,7 @@
 
 The scorer is any Python callable ``scorer(texts, hypotheses) -> array[n, k]`` of
 entailment scores, for example an NLI model loaded once per Python worker.  It
-runs on Arrow batches through ``mapInPandas``, so the model is applied to
+runs on Arrow batches in a pandas UDF, so the model is applied to
 thousands of clauses per call, never one row at a time.  A batch whose scoring
 raises, or a clause whose scores are missing, falls back to keyword routing,
 and the ``routing_engine`` column says which method decided.
@@ -13,7 +13,7 @@ routed by keywords.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from typing import Callable
 
 import numpy as np
 import pandas as pd
@@ -30,46 +30,45 @@ ZERO_SHOT_ENGINE = "zero_shot"
 Scorer = Callable[[list, list], "np.ndarray"]
 
 
-def _score_batches(scorer: Scorer, labels: list[str]):
+SCORES = T.StructType([T.StructField("department", T.StringType()), T.StructField("confidence", T.DoubleType()),
+                       T.StructField("scores", T.ArrayType(T.DoubleType()))])
+
+
+def _best_department(scorer: Scorer, labels: list[str]):
+    """A pandas UDF from clause text to its best department; null fields where there is no score."""
     hypotheses = [HYPOTHESIS.format(d) for d in labels]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = pdf.copy()
-            try:
-                scores = np.asarray(scorer(pdf["clause"].fillna("").tolist(), hypotheses), dtype=float)
-                if scores.shape != (len(pdf), len(labels)):
-                    raise ValueError("scorer returned the wrong shape")
-                scored = np.isfinite(scores).all(axis=1)  # other clauses keep their keyword routing
-                best = np.where(scored[:, None], scores, 0).argmax(axis=1)
-                out["zs_department"] = [labels[i] if ok else None for i, ok in zip(best, scored)]
-                out["zs_confidence"] = np.round(scores[np.arange(len(pdf)), best], 4)
-                out["zs_scores"] = [list(np.round(r, 4)) if ok else None for r, ok in zip(scores, scored)]
-            except Exception:
-                out["zs_department"] = None
-                out["zs_confidence"] = np.nan
-                out["zs_scores"] = None
-            yield out
-    return run
+    def best(texts: pd.Series) -> pd.DataFrame:
+        try:
+            scores = np.asarray(scorer(texts.fillna("").tolist(), hypotheses), dtype=float)
+            if scores.shape != (len(texts), len(labels)):
+                raise ValueError("scorer returned the wrong shape")
+        except Exception:
+            scores = np.full((len(texts), len(labels)), np.nan)
+        rows = [(labels[r.argmax()], round(float(r.max()), 4), np.round(r, 4).tolist())
+                if np.isfinite(r).all() else (None, None, None) for r in scores]
+        return pd.DataFrame(rows, columns=SCORES.fieldNames())
+    return F.pandas_udf(best, SCORES)
+
+
+def _scored(clauses: DataFrame, scorer: Scorer, labels: list[str]) -> DataFrame:
+    """The clauses with department, confidence and engine replaced where the scorer gave scores."""
+    d = clauses.withColumn("_zs", _best_department(scorer, labels)("clause"))
+    ok = F.col("_zs.department").isNotNull()
+    return d.withColumns({
+        "department": F.when(ok, F.col("_zs.department")).otherwise(F.col("department")),
+        "department_confidence": F.when(ok, F.col("_zs.confidence")).otherwise(F.col("department_confidence")),
+        "department_scores": F.col("_zs.scores"),
+        "routing_engine": F.when(ok, F.lit(ZERO_SHOT_ENGINE)).otherwise(F.col("routing_engine"))}).drop("_zs")
+
+
+def decide_department(scorer: Scorer, lex: Lexicon) -> triage.Decider:
+    """A triage decider: the scorer routes each clause, keywords route those it cannot score."""
+    return lambda clauses: _scored(clauses, scorer, lex.department_names).select(*clauses.columns)
 
 
 def route_zero_shot(clause_df: DataFrame, lex: Lexicon, scorer: Scorer | None = None) -> DataFrame:
     """Department, confidence, all department scores and the deciding engine per clause."""
-    keyword = triage.route_department(clause_df, lex)
-    cols = clause_df.columns
-    if scorer is None:
-        return keyword.select(*cols, "department", "department_confidence",
-                              F.lit(None).cast("array<double>").alias("department_scores"),
-                              F.lit(triage.ROUTING_ENGINE).alias("routing_engine"))
-    schema = T.StructType(keyword.schema.fields + [
-        T.StructField("zs_department", T.StringType()), T.StructField("zs_confidence", T.DoubleType()),
-        T.StructField("zs_scores", T.ArrayType(T.DoubleType()))])
-    # Each row's own columns travel with it through the Arrow batch, so no join is needed.
-    scored = keyword.mapInPandas(_score_batches(scorer, lex.department_names), schema)
-    ok = F.col("zs_department").isNotNull()
-    return scored.select(
-        *cols,
-        F.when(ok, F.col("zs_department")).otherwise(F.col("department")).alias("department"),
-        F.when(ok, F.col("zs_confidence")).otherwise(F.col("department_confidence")).alias("department_confidence"),
-        F.col("zs_scores").alias("department_scores"),
-        F.when(ok, F.lit(ZERO_SHOT_ENGINE)).otherwise(F.lit(triage.ROUTING_ENGINE)).alias("routing_engine"))
+    routed = triage.route_department(clause_df, lex).withColumns({
+        "department_scores": F.lit(None).cast("array<double>"), "routing_engine": F.lit(triage.ROUTING_ENGINE)})
+    return routed if scorer is None else _scored(routed, scorer, lex.department_names)

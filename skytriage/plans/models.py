@@ -133,19 +133,7 @@ def hybrid_sentiment(spark, data_dir):
     lex = reviews.lexicon(spark, data_dir)
     train, _ = _random_split(spark, data_dir)
     fitted = models.fit_hashed(train)
-    cl = triage.clause_sentiment(reviews._clauses(spark, data_dir), lex)
-    scored = models.score(fitted.model, cl.withColumn("clean_text", F.lower("clause")), prefix="m_")
-    one_sided = F.col("sentiment") != "neutral"
-    probs = [F.bround(F.col(f"m_prob_{c}"), 4) for c in ("negative", "neutral", "positive")]
-    model_conf = F.bround(F.element_at(F.array(*[F.col(f"m_prob_{c}") for c in ("negative", "neutral", "positive")]),
-                                       F.col("m_prediction") + 1), 4)
-    return scored.select(
-        "tweet_id", "clause_idx", "clause",
-        F.when(one_sided, F.col("sentiment")).otherwise(models.class_name(F.col("m_prediction"))).alias("sentiment"),
-        F.when(one_sided, F.col("confidence")).otherwise(model_conf).alias("confidence"),
-        F.when(one_sided, F.col("prob_negative")).otherwise(probs[0]).alias("prob_negative"),
-        F.when(one_sided, F.col("prob_neutral")).otherwise(probs[1]).alias("prob_neutral"),
-        F.when(one_sided, F.col("prob_positive")).otherwise(probs[2]).alias("prob_positive"))
+    return models.decide_unmatched(fitted.model)(triage.clause_sentiment(reviews._clauses(spark, data_dir), lex))
 
 
 # ---------------------------------------------------------------- evaluation of stored runs

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics, cleaning, tickets
+from ..operators.triage import Decider
 from ..rules import Lexicon
 from ..schemas import ALL_AIRLINES, SUPER_ADMIN, TICKET_COLUMNS
 from ..sources.tables import new_work_dir, read_table, spread, table_path
@@ -62,7 +64,7 @@ def import_tickets(spark, data_dir):
 
 
 def ticket_dispatch(spark: SparkSession, live: DataFrame, lex: Lexicon, store: TicketStore,
-                    quarantine_path: str) -> DataFrame:
+                    quarantine_path: str, deciders: Sequence[Decider] = ()) -> DataFrame:
     """Batch job: validate live reviews, quarantine rejects, append new tickets, return the store.
 
     Ticket ids are content hashes and the append is an anti join on them, so
@@ -71,7 +73,7 @@ def ticket_dispatch(spark: SparkSession, live: DataFrame, lex: Lexicon, store: T
     validated = cleaning.validate_live_reviews(live).persist()
     try:
         validated.filter(~F.col("accepted")).write.mode("overwrite").parquet(quarantine_path)
-        store.append_new(tickets.generate_tickets(validated, lex))
+        store.append_new(tickets.generate_tickets(validated, lex, deciders=deciders))
     finally:
         validated.unpersist()
     return store.read()

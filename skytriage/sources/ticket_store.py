@@ -42,7 +42,7 @@ class TicketStore:
         from ..operators.tickets import new_tickets
         candidates = candidates.persist()
         try:
-            new = conform(new_tickets(self.read(), candidates, candidates.count())).persist()
+            new = conform(new_tickets(self.read(), candidates)).persist()
             n = new.count()
             if n:
                 new.write.mode("append").parquet(self.appended_path)

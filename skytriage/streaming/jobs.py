@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,14 +85,15 @@ TRIAGE_COLUMNS = ["review_id", "ts", "airline", "clause_idx", "issue_description
                   "department_confidence", "sentiment", "sentiment_confidence", "priority", "is_actionable"]
 
 
-def triage_batch(validated: DataFrame, lex: Lexicon) -> DataFrame:
+def triage_batch(validated: DataFrame, lex: Lexicon, deciders: Sequence[triage.Decider] = ()) -> DataFrame:
     acc = validated.filter("accepted")
-    return triage.extract_issues(acc, lex, ["review_id", "ts"], text_col="text", airline_col="airline") \
-                 .select(*TRIAGE_COLUMNS)
+    return triage.extract_issues(acc, lex, ["review_id", "ts"], text_col="text", airline_col="airline",
+                                 deciders=deciders).select(*TRIAGE_COLUMNS)
 
 
 def stream_triage(spark: SparkSession, source_dir: str, lex: Lexicon, out_dir: str,
-                  available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+                  available_now: bool = True, max_files: int | None = None,
+                  deciders: Sequence[triage.Decider] = ()) -> StreamingQuery:
     """Validate and triage arriving reviews; one row per clause in ``<out_dir>/issues``,
     rejected reviews with their reason in ``<out_dir>/rejected``.  Stateless: a
     re-sent review is triaged again, late reviews are processed like any other."""
@@ -99,7 +101,7 @@ def stream_triage(spark: SparkSession, source_dir: str, lex: Lexicon, out_dir: s
         v = cleaning.validate_live_reviews(batch).persist()
         try:
             write_batch(v.filter(~F.col("accepted")), os.path.join(out_dir, "rejected"), batch_id)
-            write_batch(triage_batch(v, lex), os.path.join(out_dir, "issues"), batch_id)
+            write_batch(triage_batch(v, lex, deciders), os.path.join(out_dir, "issues"), batch_id)
         finally:
             v.unpersist()
     return _start(file_stream(spark, source_dir, LIVE_REVIEWS, max_files), each,
@@ -113,24 +115,28 @@ IMPORTED_SCHEMA = ("ticket_id string, request_id bigint, airline string, departm
                    "created_at timestamp, updated_at timestamp, resolution_notes string")
 
 
-def _append_new_tickets(spark, candidates: DataFrame, base_store: DataFrame, appended_root: str,
-                        batch_id: int, schema) -> None:
+def _append_new_tickets(spark, candidates: DataFrame, base_store: DataFrame, out_dir: str, batch_id: int) -> None:
     """Append this batch's candidates that no earlier batch (or the base store) holds.
 
-    Earlier batches are read excluding this batch's own folder, so a replayed batch
-    recomputes exactly what its first attempt wrote.
+    A ticket id holds its date, so only ids of the batch's own dates are read, however many
+    batches came before.
     """
-    earlier = read_batches(spark, appended_root, schema, before=batch_id).select("ticket_id")
-    known = base_store.select("ticket_id").unionByName(earlier)
+    seen_root = os.path.join(out_dir, "ticket_ids")
+    day = F.to_date(F.substring("ticket_id", 5, 8), "yyyyMMdd")
     candidates = candidates.persist()
     try:
-        write_batch(tickets.new_tickets(known, candidates, candidates.count()), appended_root, batch_id)
+        new = first_deliveries(spark, tickets.new_tickets(base_store, candidates), seen_root, batch_id,
+                               "ticket_id", "string", day).persist()
+        _remember(new, seen_root, batch_id, "ticket_id")
+        write_batch(new.drop("_date"), os.path.join(out_dir, "tickets"), batch_id)
+        new.unpersist()
     finally:
         candidates.unpersist()
 
 
 def stream_dispatch(spark: SparkSession, source_dir: str, lex: Lexicon, base_store: DataFrame, out_dir: str,
-                    available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+                    available_now: bool = True, max_files: int | None = None,
+                    deciders: Sequence[triage.Decider] = ()) -> StreamingQuery:
     """Create Open tickets for negative clauses of arriving reviews that ask for them.
 
     New tickets go to ``<out_dir>/tickets``; a re-sent or replayed review maps to the
@@ -140,8 +146,8 @@ def stream_dispatch(spark: SparkSession, source_dir: str, lex: Lexicon, base_sto
         v = cleaning.validate_live_reviews(batch).persist()
         try:
             write_batch(v.filter(~F.col("accepted")), os.path.join(out_dir, "rejected"), batch_id)
-            _append_new_tickets(spark, conform(tickets.generate_tickets(v, lex)), base_store,
-                                os.path.join(out_dir, "tickets"), batch_id, TICKETS)
+            _append_new_tickets(spark, conform(tickets.generate_tickets(v, lex, deciders=deciders)), base_store,
+                                out_dir, batch_id)
         finally:
             v.unpersist()
     return _start(file_stream(spark, source_dir, LIVE_REVIEWS, max_files), each,
@@ -152,8 +158,7 @@ def stream_import_tickets(spark: SparkSession, source_dir: str, base_store: Data
                           available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Turn arriving hand-filed requests into Open tickets, once per request id."""
     def each(batch: DataFrame, batch_id: int):
-        _append_new_tickets(spark, tickets.import_tickets(batch), base_store,
-                            os.path.join(out_dir, "tickets"), batch_id, IMPORTED_SCHEMA)
+        _append_new_tickets(spark, tickets.import_tickets(batch), base_store, out_dir, batch_id)
     return _start(file_stream(spark, source_dir, MANUAL_TICKETS, max_files), each,
                   os.path.join(out_dir, "_checkpoint"), available_now, "stream_import_tickets")
 
@@ -168,6 +173,20 @@ def kpis_by_airline(snapshot: DataFrame) -> DataFrame:
     return tickets.ticket_kpis_by_airline(snapshot)
 
 
+def revoked_changes(log: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Logged updates that were accepted until a delete older than them arrived.
+
+    ``before`` and ``after`` are the ticket states around that arrival.
+    """
+    moved = after.filter(F.col("first_delete").isNotNull()).select("ticket_id", F.col("first_delete").alias("_now")).join(
+        before.select("ticket_id", F.col("first_delete").alias("_was")), "ticket_id", "left")
+    moved = moved.filter(F.col("_was").isNull() | (F.col("_now") < F.col("_was")))
+    order = F.struct("changed_at", "change_seq")
+    return log.join(moved, "ticket_id").filter(
+        (order > F.col("_now")) & (F.col("_was").isNull() | (order <= F.col("_was")))
+        & ((F.col("op") == "delete") | F.col("status").isin(STATUSES))).select(*log.columns)
+
+
 def stream_ticket_kpis(spark: SparkSession, source_dir: str, store: DataFrame, out_dir: str,
                        available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Log arriving changes once per batch, fold them into per-ticket state, and keep the
@@ -175,6 +194,8 @@ def stream_ticket_kpis(spark: SparkSession, source_dir: str, store: DataFrame, o
 
     The state merge uses only min/max-by aggregates, so changes may arrive late or
     twice: the result equals folding the whole log in (changed_at, change_seq) order.
+    Rejected changes go to ``<out_dir>/rejected`` with their reason, an earlier update that a
+    late delete makes invalid when that delete arrives.
     """
     log_root, state_root = os.path.join(out_dir, "change_log"), os.path.join(out_dir, "state")
 
@@ -187,7 +208,8 @@ def stream_ticket_kpis(spark: SparkSession, source_dir: str, store: DataFrame, o
             write_batch(state, state_root, batch_id)
             state = spark.read.schema(STATE_SCHEMA).parquet(batch_path(state_root, batch_id))
             known = store.select("ticket_id", F.lit(True).alias("_known"))
-            ch = changes.join(known, "ticket_id", "left").join(
+            revoked = revoked_changes(read_batches(spark, log_root, TICKET_CHANGES, before=batch_id), prev, state)
+            ch = changes.unionByName(revoked).dropDuplicates().join(known, "ticket_id", "left").join(
                 state.select("ticket_id", "first_delete"), "ticket_id", "left")
             bad_status = (F.col("op") == "update") & ~F.coalesce(F.col("status").isin(STATUSES), F.lit(False))
             after_delete = F.col("first_delete").isNotNull() & (F.struct("changed_at", "change_seq") > F.col("first_delete"))
@@ -218,25 +240,27 @@ def read_ticket_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
 SENTIMENT_COUNT_SCHEMA = "airline string, overall_sentiment string, n bigint"
 
 
-def first_deliveries(spark: SparkSession, reviews: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
-    """The batch's reviews that no earlier batch delivered, once each, however late they arrive.
+def first_deliveries(spark: SparkSession, rows: DataFrame, seen_root: str, batch_id: int,
+                     key: str = "review_id", key_type: str = "bigint", date: Column | None = None) -> DataFrame:
+    """The batch's rows whose ``key`` no earlier batch delivered, once each, however late they arrive.
 
-    A re-sent review repeats its whole row, so it has the same event date.  Seen ids are kept
-    by that date, and a batch reads only the dates that it holds itself.  The batch's own ids
-    are left out when it is replayed, so a replay gives the same rows.
+    A re-sent row repeats its date.  Seen keys are kept by that date, and a batch reads only the
+    dates that it holds itself.  The batch's own keys are left out when it is replayed, so a
+    replay gives the same rows.
     """
-    reviews = reviews.dropDuplicates(["review_id"]).withColumn("_date", F.to_date("ts"))
-    paths = [os.path.join(seen_root, f"_date={r[0]}") for r in reviews.select("_date").distinct().collect()]
+    date = F.to_date("ts") if date is None else date
+    rows = rows.dropDuplicates([key]).withColumn("_date", F.coalesce(date, F.lit("1970-01-01").cast("date")))
+    paths = [os.path.join(seen_root, f"_date={r[0]}") for r in rows.select("_date").distinct().collect()]
     paths = [p for p in paths if files.exists(spark, p)]
     if paths:
-        seen = (spark.read.schema("review_id bigint, _date date, _batch bigint").option("basePath", seen_root)
+        seen = (spark.read.schema(f"{key} {key_type}, _date date, _batch bigint").option("basePath", seen_root)
                 .parquet(*paths).filter(F.col("_batch") < batch_id))
-        reviews = reviews.join(seen.select("review_id"), "review_id", "left_anti")
-    return reviews
+        rows = rows.join(seen.select(key), key, "left_anti")
+    return rows
 
 
-def _remember(reviews: DataFrame, seen_root: str, batch_id: int) -> None:
-    (reviews.select("review_id", "_date", F.lit(batch_id).cast("long").alias("_batch"))
+def _remember(rows: DataFrame, seen_root: str, batch_id: int, key: str = "review_id") -> None:
+    (rows.select(key, "_date", F.lit(batch_id).cast("long").alias("_batch"))
      .write.partitionBy("_date", "_batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(seen_root))
 
 
@@ -268,8 +292,8 @@ def stream_airline_sentiment(spark: SparkSession, source_dir: str, lex: Lexicon,
     root = os.path.join(out_dir, "counts")
 
     def count(new: DataFrame, batch_id: int):
-        s = triage.review_sentiment_columns(F.col("text"), lex)["sentiment"]
-        more = new.groupBy("airline", s.alias("overall_sentiment")).agg(F.count(F.lit(1)).alias("n"))
+        more = (triage.review_sentiment(new, lex, ["airline"]).groupBy("airline", "overall_sentiment")
+                .agg(F.count(F.lit(1)).alias("n")))
         total = read_latest(spark, root, SENTIMENT_COUNT_SCHEMA, before=batch_id).unionByName(more)
         write_batch(total.groupBy("airline", "overall_sentiment").agg(F.sum("n").alias("n")), root, batch_id)
     return _start_counts(spark, source_dir, out_dir, count, available_now, max_files, "stream_airline_sentiment")

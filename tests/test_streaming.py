@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from skytriage.operators import cleaning, tickets
+from skytriage.sources.ticket_store import conform
 from skytriage.streaming import jobs
 from skytriage.schemas import TICKET_CHANGES, TICKETS
 
@@ -62,6 +63,16 @@ def test_stream_dispatch_once_per_clause(spark, lexicon, scratch):
     assert got.select("ticket_id").distinct().count() == got.count()
 
 
+def test_stream_dispatch_leaves_out_stored_tickets(spark, lexicon, scratch):
+    frames, _ = live_batches(spark)
+    stored = conform(tickets.generate_tickets(cleaning.validate_live_reviews(frames[0]), lexicon))
+    base = spark.createDataFrame(stored.limit(1).collect(), TICKETS)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    run_staged(spark, frames[:1], src, lambda: jobs.stream_dispatch(spark, src, lexicon, base, out))
+    ids = {r[0] for r in jobs.read_stream_tickets(spark, out).select("ticket_id").collect()}
+    assert ids == {r["ticket_id"] for r in stored.collect()} - {base.first()["ticket_id"]} and ids
+
+
 def test_stream_ticket_kpis_equal_batch_with_late_change(spark, scratch):
     store = spark.createDataFrame(
         [(k, None, None, air, "Baggage Services", pr, "Open", "negative", "x", "y", T0, T0, None)
@@ -85,6 +96,23 @@ def test_stream_ticket_kpis_equal_batch_with_late_change(spark, scratch):
     assert kp["Air"]["resolved_tickets"] == 1 and "Sky" not in kp
 
 
+def test_late_delete_quarantines_earlier_updates_once(spark, scratch):
+    store = spark.createDataFrame(
+        [("A", None, None, "Air", "Baggage Services", "LOW", "Open", "negative", "x", "y", T0, T0, None)], TICKETS)
+    frames = [spark.createDataFrame(r, TICKET_CHANGES) for r in (
+        [("A", at(1), 1, "update", "In Progress", None), ("A", at(5), 2, "update", "Resolved", "done"),
+         ("A", at(6), 3, "update", "Bogus", None)],
+        [("A", at(3), 4, "delete", None, None)],
+        [("A", at(2), 5, "delete", None, None)])]
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    run_staged(spark, frames, src, lambda: jobs.stream_ticket_kpis(spark, src, store, out))
+    got = spark.read.parquet(os.path.join(out, "rejected")).select("change_seq", "reject_reason")
+    log = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    _, want = tickets.current_tickets(store, log)
+    assert sort(got.collect()) == sort(want.select("change_seq", "reject_reason").collect())
+    assert sort(got.collect()) == sort([(2, "unknown_ticket"), (3, "invalid_status"), (4, "unknown_ticket")])
+
+
 def test_stream_airline_sentiment_counts_each_review_once(spark, lexicon, scratch):
     frames, _ = live_batches(spark)
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")

@@ -155,3 +155,27 @@ def test_zero_shot_with_stub_scorer_and_fallback(spark, lexicon):
     assert blank["department_scores"] is None and blank["department_confidence"] is not None
     none = zero_shot.route_zero_shot(cl, lexicon, None).collect()
     assert {r["routing_engine"] for r in none} == {"keyword_rules"}
+
+
+def test_model_and_scorer_change_priorities_and_tickets(spark, lexicon):
+    """A made-up model calls every undecided clause negative; a made-up scorer picks the first department."""
+    import numpy as np
+
+    from skytriage.operators import cleaning, tickets, zero_shot
+
+    def model(clauses):
+        undecided = F.col("sentiment") == "neutral"
+        return clauses.withColumn("sentiment", F.when(undecided, "negative").otherwise(F.col("sentiment")))
+
+    scorer = zero_shot.decide_department(lambda texts, labels: np.tile(np.linspace(0.9, 0.1, len(labels)), (len(texts), 1)),
+                                         lexicon)
+    live = spark.createDataFrame([(1, "I need a hotel tonight", "Air", True)],
+                                 "review_id long, text string, airline string, create_tickets boolean") \
+        .withColumn("ts", F.lit("2026-04-01").cast("timestamp"))
+    reviews = cleaning.validate_live_reviews(live)
+    assert tickets.generate_tickets(reviews, lexicon).count() == 0
+    t = tickets.generate_tickets(reviews, lexicon, deciders=[model, scorer]).first()
+    assert (t["department"], t["sentiment"]) == (lexicon.department_names[0], "negative")
+    assert t["priority"] == "URGENT"
+    issue = triage.extract_issues(reviews, lexicon, ["review_id"], deciders=[scorer]).first()
+    assert (issue["routing_engine"], issue["department_confidence"], issue["priority"]) == ("zero_shot", 0.9, "LOW")
