@@ -24,8 +24,8 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 #: What makes a pattern trusted: its score, and how many different seeds follow it.
 MIN_SCORE, MIN_SEEDS = 0.6, 3
-#: At most so many patterns are trusted, the best first; they become one set inside the plan.
-MAX_PATTERNS = 2000
+#: A pattern's texts are dealt out over so many tasks, as some patterns stand in very many texts.
+SALTS = 16
 
 _PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -106,8 +106,8 @@ def _with_spans(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     return rows.withColumns({"spans": format_spans("text"), "candidates": candidates("text")})
 
 
-def trusted_patterns(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> list[str]:
-    """The patterns that reliably come before private data, learned from all texts."""
+def trusted_patterns(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> DataFrame:
+    """``pattern``: those that reliably come before private data, learned from all texts."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "private_patterns")
     seeds = F.expr(f"""transform(spans, s -> named_struct('pattern', {_pattern("substring(text, int(greatest(s.start - 59, 1)), int(least(s.start, 60)))")},
@@ -129,19 +129,38 @@ def trusted_patterns(docs: DataFrame, text_col: str = "text", rounds: int = ROUN
                 "pattern", "token", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("worth")).alias("score"))
             scored.write.parquet(os.path.join(work, f"scores-{k}"))
             scored = spark.read.parquet(os.path.join(work, f"scores-{k}"))
-    best = patterns.where((F.col("worth") >= MIN_SCORE) & (F.col("seeds") >= MIN_SEEDS))
-    return [r.pattern for r in best.orderBy(F.desc("worth"), F.desc("seeds"), "pattern").limit(MAX_PATTERNS).collect()]
+    best = patterns.where((F.col("worth") >= MIN_SCORE) & (F.col("seeds") >= MIN_SEEDS)).select("pattern")
+    best.write.parquet(os.path.join(work, "trusted"))
+    return spark.read.parquet(os.path.join(work, "trusted"))
 
 
-def find_private(docs: DataFrame, patterns: list[str], keep: list[str], text_col: str = "text") -> DataFrame:
+def _trusted_by_text(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
+    """``text_hash, trusted``: the trusted patterns in the texts that have any.
+
+    Texts that share a hash share their patterns, which are trusted all the same.
+    """
+    path = os.path.join(new_work_dir(docs.sparkSession, "private_texts"), "trusted")
+    texts = docs.select(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
+    own = texts.select(F.xxhash64("text").alias("text_hash"), F.explode(
+        F.array_distinct(F.transform(candidates("text"), lambda c: c["pattern"]))).alias("pattern")).where("pattern != ''").distinct()
+    own = own.withColumn("salt", F.pmod("text_hash", F.lit(SALTS)))
+    salted = patterns.select("pattern").distinct().withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    found = own.join(salted, ["pattern", "salt"]).groupBy("text_hash").agg(F.collect_set("pattern").alias("trusted"))
+    found.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def find_private(docs: DataFrame, patterns: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """``row`` (the ``keep`` columns), ``text``, ``base`` (spans by format) and ``spans`` (all of them).
 
     Spans count code points from 0, ends excluded, and are sorted by start.  Tokens found by
     a trusted pattern have the kind ``id`` and never overlap the others.  A null text counts
     as empty; repeated rows are searched alike.
     """
-    rows = _with_spans(docs, text_col, keep)
-    more = F.filter("candidates", lambda c: c["pattern"].isin(patterns) & ~_overlaps(c, F.col("spans")))
+    rows = _with_spans(docs, text_col, keep).withColumn("text_hash", F.xxhash64("text"))
+    rows = rows.join(_trusted_by_text(docs, patterns, text_col), "text_hash", "left")
+    trusted = F.coalesce("trusted", F.array().cast("array<string>"))
+    more = F.filter("candidates", lambda c: F.array_contains(trusted, c["pattern"]) & ~_overlaps(c, F.col("spans")))
     more = F.transform(more, lambda c: F.struct(c["start"], F.lit(len(KINDS)).alias("kind_order"), c["end"], F.lit("id").alias("kind")))
     return rows.select("row", "text", F.col("spans").alias("base"), F.array_sort(F.concat("spans", more)).alias("spans"))
 

@@ -78,9 +78,13 @@ PRIVATE = [None, "", "a@b.com_x@c.org d@e ..@a.b", "1.2.3.4.5.6.7.8 1.2.3.400 00
            "1.2.3." * 500, "@".join("ab") * 200]
 
 
+def pattern_table(spark, *patterns):
+    return spark.createDataFrame([(p,) for p in patterns], "pattern string")
+
+
 def test_formats_equal_plain_regular_expressions(spark):
     docs = spark.createDataFrame(list(enumerate(PRIVATE)), "doc_id long, text string")
-    found = contextual_pii.find_private(docs, [], ["doc_id"]).select("row.doc_id", contextual_pii.span_list("base").alias("b"))
+    found = contextual_pii.find_private(docs, pattern_table(spark), ["doc_id"]).select("row.doc_id", contextual_pii.span_list("base").alias("b"))
     for r in found.collect():
         want = sorted((m.start(), k, m.end(), kind) for k, (kind, (p, ok)) in enumerate(FORMATS.items())
                       for m in re.finditer(p, PRIVATE[r.doc_id] or "") if ok(m.group()))
@@ -93,16 +97,31 @@ def test_seeds_teach_patterns_that_find_unseen_identifiers(spark):
     rows += [(50, "her member number AB-90210 was lost"), (51, "in the year 2024 it rained"), (52, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     patterns = contextual_pii.trusted_patterns(docs)
-    assert patterns == ["member number"]
+    assert [r.pattern for r in patterns.collect()] == ["member number"]
     found = contextual_pii.find_private(docs, patterns, ["doc_id"]).select("row.doc_id", contextual_pii.masked("text", "spans").alias("t"))
     text = {r.doc_id: r.t for r in found.collect()}
     assert text[50] == "her member number [ID] was lost" and text[51] == rows[13][1] and text[52] == ""
     assert text[3] == "please note member number [IP] for later"
 
 
+def masked_texts(docs, patterns):
+    found = contextual_pii.find_private(docs, patterns, ["doc_id"])
+    return [r.t for r in found.orderBy("row.doc_id").select(contextual_pii.masked("text", "spans").alias("t")).collect()]
+
+
+def test_every_trusted_pattern_is_applied(spark):
+    # Made-up contexts: each of 2,100 word pairs comes before three valid addresses and one unknown number.
+    word = lambda k: "".join(chr(97 + k // 26**i % 26) for i in range(3))
+    rows = [(4 * k + j, f"x{word(k)} code {f'10.{k % 250}.{k // 250}.{j}' if j else 'AB-90210'} ok") for k in range(2100) for j in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    patterns = contextual_pii.trusted_patterns(docs)
+    assert patterns.count() == 2100
+    assert masked_texts(docs.where("doc_id % 4 = 0"), patterns) == [f"x{word(k)} code [ID] ok" for k in range(2100)]
+
+
 def test_private_data_runs_without_python_on_executors(spark):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, text string")
-    plan = contextual_pii.find_private(docs, ["a b"], ["doc_id"])._jdf.queryExecution().executedPlan().toString()
+    plan = contextual_pii.find_private(docs, pattern_table(spark, "a b"), ["doc_id"])._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
