@@ -33,8 +33,11 @@ _PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A token that holds a number and may be an identifier.
-_TOKEN = r"(?<![A-Za-z0-9])[A-Za-z]{0,4}+-?[0-9][0-9A-Za-z-]{3,62}+(?![A-Za-z0-9])"
+#: Signs that join the parts of an identifier.
+_JOINS = "-_/.+#"
+#: A whole token that holds a digit and may be an identifier, with the signs before it.
+_TOKEN = (r"(?<![\p{L}\p{M}\p{N}_/.+#-])[\p{L}\p{M}_/.+#-]*+[0-9][\p{L}\p{M}\p{N}]*+"
+          r"(?:[_/.+#-]++[\p{L}\p{M}\p{N}]++)*+")
 _VALID = {
     "email": "true",
     "ip": r"forall(split(x.m, '\\.'), p -> length(ltrim('0', p)) <= 3 and int(concat('0', right(p, 3))) <= 255)",
@@ -54,14 +57,15 @@ def _literal(pattern: str) -> str:
 def _matches(text: str, pattern: str, valid: str, span: str, kind: str) -> str:
     """SQL for the valid matches of a pattern, in order; ``kind`` is their type, ``span`` builds one.
 
-    The pieces between the matches give the positions: ``a.at`` characters come before piece ``x.g``.
+    The pieces between the matches give the positions: ``a.at`` characters come before piece ``x.g``,
+    and ``a.tail`` is the last of them.
     """
     p = _literal(pattern)
     start = "a.at + length(x.g)"
     return f"""transform(array(named_struct('m', regexp_extract_all({text}, {p}, 0), 'g', split({text}, {p}, -1))), s ->
         if(size(s.m) = 0, cast(array() as array<{kind}>),
-           aggregate(arrays_zip(s.m, s.g), named_struct('at', 0L, 'found', cast(array() as array<{kind}>)),
-             (a, x) -> if(x.m is null, a, named_struct('at', {start} + length(x.m),
+           aggregate(arrays_zip(s.m, s.g), named_struct('at', 0L, 'tail', '', 'found', cast(array() as array<{kind}>)),
+             (a, x) -> if(x.m is null, a, named_struct('at', {start} + length(x.m), 'tail', right(concat(a.tail, x.g, x.m), 60),
                 'found', if({valid}, array_append(a.found, cast({span.replace('{start}', start)} as {kind})), a.found))),
              a -> a.found)))[0]"""
 
@@ -89,9 +93,10 @@ def _pattern(before: str) -> str:
 
 
 def candidates(text: str) -> Column:
-    """Number-like tokens and the pattern before each of them."""
-    words = _pattern("x.g")
-    span = f"named_struct('start', {{start}}, 'end', {{start}} + length(x.m), 'token', x.m, 'pattern', {words})"
+    """Tokens with a digit and the pattern before each of them."""
+    words, token = _pattern("concat(a.tail, x.g)"), f"ltrim('{_JOINS}', x.m)"
+    span = (f"named_struct('start', {{start}} + length(x.m) - length({token}), 'end', {{start}} + length(x.m), "
+            f"'token', {token}, 'pattern', {words})")
     return F.expr(_where_needed(text, "id", _matches(text, _TOKEN, "true", span, _CANDIDATE), _CANDIDATE))
 
 

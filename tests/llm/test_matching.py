@@ -119,6 +119,15 @@ def test_every_trusted_pattern_is_applied(spark):
     assert masked_texts(docs.where("doc_id % 4 = 0"), patterns) == [f"x{word(k)} code [ID] ok" for k in range(2100)]
 
 
+def test_identifiers_are_whole_tokens(spark):
+    # Made-up identifiers.
+    tokens = ["CLIENT90210", "902", "7" * 64, "12_3456", "a/b-1/22", "É77", "1"]
+    rows = [(i, f"2 of: member number {t}, or (member number #{t}).") for i, t in enumerate(tokens)]
+    docs = spark.createDataFrame([*rows, (90, "member number unknown 55"), (91, "a-" * 50_000)], "doc_id long, text string")
+    assert masked_texts(docs, pattern_table(spark, "member number")) == [
+        *["2 of: member number [ID], or (member number #[ID])."] * len(tokens), "member number unknown 55", "a-" * 50_000]
+
+
 def test_private_data_runs_without_python_on_executors(spark):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, text string")
     plan = contextual_pii.find_private(docs, pattern_table(spark, "a b"), ["doc_id"])._jdf.queryExecution().executedPlan().toString()
