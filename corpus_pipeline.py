@@ -32,8 +32,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return minmax_dedup.without_near_duplicates(docs)
+    """One document of each group of near-duplicates, those of 80 % similarity included."""
+    return minmax_dedup.without_near_duplicates(docs, percent=80)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ Bands of six values propose candidates; links are confirmed on the full sets.
    one block is compared block by block.  Each block yields a spanning forest of its links.
 4. The connected components of those links are the groups of near-duplicates.
 
-With 20 bands of six values a pair of similarity 0.85 is missed with probability 8e-5,
-one of 0.9 with 3e-7.
+There are as many bands as it takes to miss a pair of just the asked similarity with a
+probability of at most 1e-4: 20 for 85 %, 31 for 80 %.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -32,14 +33,22 @@ from skytriage.llm.text_tasks import with_results
 from skytriage.sources.tables import new_work_dir
 
 SHINGLE_WORDS = 5
+#: Sets of at least this similarity are near-duplicates, unless another one is asked for.
 SIMILAR_PERCENT = 85
-BANDS = 20
+MISSED = 1e-4
 PERMUTATIONS_PER_BAND = 3
 #: Sizes of the blocks in which full sets are compared.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 1_000_000
 
 _HASH_BITS = 44  # the rest of 64 bits numbers the document within its block
-_FACTORS = mix(np.arange(1, 2 * BANDS * PERMUTATIONS_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def band_count(percent: int) -> int:
+    """Bands needed to propose nearly all pairs of this similarity."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"similarity must be above 0 and at most 100 percent, not {percent}")
+    alike = (percent / 100) ** (2 * PERMUTATIONS_PER_BAND)
+    return 1 if alike == 1 else math.ceil(math.log(MISSED) / math.log1p(-alike))
 
 
 def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -59,21 +68,24 @@ def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << _HASH_BITS) - 1), starts
 
 
-def signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def signatures(sets: np.ndarray, starts: np.ndarray, n_bands: int) -> np.ndarray:
     """Band keys of each non-empty set, one row per set."""
     values = mix(sets)
-    bands = np.empty((len(starts), BANDS), np.uint64)
-    for band in range(BANDS):
+    factors = mix(np.arange(1, 2 * n_bands * PERMUTATIONS_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
+    bands = np.empty((len(starts), n_bands), np.uint64)
+    for band in range(n_bands):
         key = np.full(len(starts), band, np.uint64)
         for k in range(band * PERMUTATIONS_PER_BAND, (band + 1) * PERMUTATIONS_PER_BAND):
-            permuted = values * _FACTORS[2 * k] + _FACTORS[2 * k + 1]
+            permuted = values * factors[2 * k] + factors[2 * k + 1]
             for end in (np.minimum, np.maximum):
                 key = mix(key ^ end.reduceat(permuted, starts))
         bands[:, band] = key
     return bands
 
 
-def _summaries(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _summaries(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    n_bands = band_count(percent)
+
     def task():
         def run(columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
             for _, block in text_blocks(columns[0], lower=True):
@@ -81,15 +93,15 @@ def _summaries(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 size = np.diff(starts)
                 some = np.flatnonzero(size)
                 check = np.zeros((2, block.n_docs), np.uint64)
-                bands = np.zeros((block.n_docs, BANDS), np.uint64)
+                bands = np.zeros((block.n_docs, n_bands), np.uint64)
                 if len(some):
                     mixed = mix(sets + np.uint64(1))
                     check[0, some] = np.add.reduceat(mixed, starts[some])
                     check[1, some] = np.bitwise_xor.reduceat(mix(mixed), starts[some])
-                    bands[some] = signatures(sets, starts[some])
-                # unequal sets of fewer than six shingles cannot be similar enough
-                usable = size * (100 - SIMILAR_PERCENT) * 2 > SIMILAR_PERCENT
-                offsets = np.concatenate([[0], np.cumsum(np.where(usable, BANDS, 0))]).astype(np.int32)
+                    bands[some] = signatures(sets, starts[some], n_bands)
+                # a set is most like an unequal one that has a single shingle more
+                usable = 100 * size >= percent * (size + 1)
+                offsets = np.concatenate([[0], np.cumsum(np.where(usable, n_bands, 0))]).astype(np.int32)
                 yield [pa.array(size, pa.int64()), *(pa.array(c.view(np.int64)) for c in check),
                        pa.ListArray.from_arrays(offsets, pa.array(bands[usable].reshape(-1).view(np.int64)))]
         return run
@@ -99,7 +111,7 @@ def _summaries(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return found.select(F.col(f"row.`{id_col}`").cast("long").alias("doc_id"), "n_shingles", "sum", "xor", "bands")
 
 
-def similar_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def similar_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links (smaller id first) that join all sets of one block that are similar, directly or through others."""
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
@@ -108,7 +120,7 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
     while len(owner):
         shared = np.bincount(column)[column] > 1
         own = np.bincount(owner[shared], minlength=len(sets))
-        out = 100 * own < SIMILAR_PERCENT * size
+        out = 100 * own < percent * size
         stay = ~out[owner]
         if stay.all():
             break
@@ -132,14 +144,14 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
             stop = np.cumsum(n)
             near = members[np.arange(stop[-1]) + np.repeat(begins[own] - stop + n, n)]
             both = np.bincount(near, minlength=len(sets))
-            found = np.flatnonzero(waiting & (100 * both >= SIMILAR_PERCENT * (size + size[i] - both)))
+            found = np.flatnonzero(waiting & (100 * both >= percent * (size + size[i] - both)))
             waiting[found] = False
             queue += found.tolist()
             links += [(int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))) for j in found]
     return links
 
 
-def _confirm(rows: DataFrame) -> DataFrame:
+def _confirm(rows: DataFrame, percent: int) -> DataFrame:
     """Links within each block; ``rows`` (block, rep, shingles) are grouped and sorted by block."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -147,7 +159,7 @@ def _confirm(rows: DataFrame) -> DataFrame:
         block, ids, sets = None, [], []
 
         def links() -> pa.RecordBatch:
-            found = similar_links(np.array(ids), sets) if len(ids) > 1 else []
+            found = similar_links(np.array(ids), sets, percent) if len(ids) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], schema=schema)
 
         for batch in batches:
@@ -162,9 +174,12 @@ def _confirm(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
+    Documents are linked when their sets have a similarity of at least ``percent``.
+
     ``component_id`` is the smallest id among the documents linked directly or through
     others; only that document is ``kept``.  Texts without a word (null texts too) are
     linked with nothing.  Rows that share an id count as one document; rows without an id
@@ -178,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    every = stored(_summaries(docs, id_col, text_col), "summaries")
+    every = stored(_summaries(docs, id_col, text_col, percent), "summaries")
     same = ["n_shingles", "sum", "xor"]
     sets = (every.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
             .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")))
@@ -196,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = (full.join(blocks, "cluster").select("cluster", "rep", "shingles", own.alias("own"), other.alias("other"))
               .select(F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
                       "rep", "shingles"))
-    links = _confirm(placed.repartition("block").sortWithinPartitions("block", "rep"))
+    links = _confirm(placed.repartition("block").sortWithinPartitions("block", "rep"), percent)
     # equal texts under one id, and ids that carry several texts, are joined here too
     groups = connected_components(links).withColumnRenamed("node", "rep")
 
@@ -224,12 +239,13 @@ def _full_sets(docs: DataFrame, clusters: DataFrame, id_col: str, text_col: str)
     return found.select("row.cluster", "row.rep", "size", "shingles")
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near-duplicates.
 
     Of rows that share an id one stays; rows without an id all stay.
     """
-    kept = near_duplicates(docs, id_col, text_col).where("kept and doc_id is not null").select(F.col("doc_id").alias(id_col))
+    kept = near_duplicates(docs, id_col, text_col, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias(id_col))
     named = docs.withColumn(id_col, F.col(id_col).cast("long"))
     return (named.join(kept.distinct(), id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
             .union(named.where(F.col(id_col).isNull())))

@@ -72,7 +72,7 @@ def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, and the one document each group keeps."""
-    return minmax_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+    return minmax_dedup.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,18 +15,18 @@ def shingles(text):
     return frozenset(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def slow_groups(texts):
+def slow_groups(texts, percent):
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]) and group[i] != group[j]:
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     return group, [len(s) for s in sets]
 
 
-@pytest.mark.parametrize("block_sets", [2000, 3])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_sets):
+@pytest.mark.parametrize(("block_sets", "percent"), [(2000, 85), (3, 85), (2000, 80)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_sets, percent):
     monkeypatch.setattr(minmax_dedup, "BLOCK_SETS", block_sets)  # small blocks: clusters are compared in parts
     rng = np.random.Generator(np.random.PCG64(6))
     texts = [None, "", " \n", "One two", "one TWO", "one two three", "É a b c d", "é a b c d"]
@@ -39,14 +39,23 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_sets):
             texts.append(" ".join(copy))
     texts += texts[10:14]  # exact copies
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, component_id int")
-    found = {r.doc_id: r for r in minmax_dedup.near_duplicates(docs).collect()}
-    group, sizes = slow_groups(texts)
+    found = {r.doc_id: r for r in minmax_dedup.near_duplicates(docs, percent=percent).collect()}
+    group, sizes = slow_groups(texts, percent)
     assert [found[i].component_id for i in range(len(texts))] == group
     assert [found[i].n_shingles for i in range(len(texts))] == sizes
-    kept = minmax_dedup.without_near_duplicates(docs)
+    kept = minmax_dedup.without_near_duplicates(docs, percent=percent)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_the_asked_similarity_decides(spark):
+    words = [f"w{k}" for k in range(49)]  # 45 shingles; the last 5 words changed leave 40 of 50
+    short = "a b c d e f g h"  # 4 shingles, and 5 with one more word
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-5] + list("vwxyz"))), (3, short), (4, short + " i")],
+                                 "doc_id long, text string")
+    kept = lambda percent: {r.doc_id for r in minmax_dedup.without_near_duplicates(docs, percent=percent).collect()}
+    assert kept(80) == {1, 3} and kept(85) == {1, 2, 3, 4}
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
