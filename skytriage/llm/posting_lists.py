@@ -3,7 +3,7 @@
 Vectors are grouped around centroids.  A vector near the border of several groups is
 stored in each of them.  A query finds its nearest centroids through a neighbour graph
 held in memory, and searches the lists whose centroid is not much farther than the
-nearest one.  Lists are balanced when the centroids are fitted; a list that still grows
+nearest one, and further ones as long as those hold too few vectors.  Lists are balanced when the centroids are fitted; a list that still grows
 large (many copies of one vector) is searched in blocks by several tasks.
 
 Nearness is the inner product.  Vectors of unequal length get one more component that
@@ -46,6 +46,19 @@ class Centroids:
     graph: np.ndarray
     length: float
 
+    def with_enough(self, query: np.ndarray, found: list[int], ids: np.ndarray, least: int) -> list[int]:
+        """``found`` and the next nearest centroids, until their lists hold ``least`` of the ``ids`` or none is left."""
+        held = ids[found].sum()
+        if held < least:
+            found = list(found)
+            for j in np.argsort(np.linalg.norm(self.points - query, axis=1), kind="stable").tolist():
+                if held >= least:
+                    break
+                if j not in found:
+                    found.append(j)
+                    held += ids[j]
+        return found
+
     def search(self, query: np.ndarray, ratio: float) -> list[int]:
         """Centroids within ``ratio`` of the nearest distance, by best-first search of the graph."""
         start = 0
@@ -155,7 +168,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
             points = np.pad(_matrix(batch.column(1)), ((0, 0), (0, 1)))
             if len(points):  # queries as long as the vectors, so that distances compare
                 points *= centroids.length / np.linalg.norm(points, axis=1)[:, None]
-            found = [centroids.search(p, ratio) for p in points]
+            found = [centroids.with_enough(p, centroids.search(p, ratio), homes, k + 1) for p in points]
             row = np.repeat(np.arange(len(found)), [len(f) for f in found])
             own = batch.take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array([j for f in found for j in f], pa.int64()), *own.columns],
@@ -163,6 +176,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
 
     kind = "list long, id long, vector array<double>"
     members = stored(rows.mapInArrow(lists, kind), "lists")
+    # each id counts in one of the lists that store it, so a sum over lists never exceeds their different ids
+    homes = np.zeros(len(centroids.points), np.int64)
+    for r in members.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").count().collect():  # at most MAX_LISTS rows
+        homes[r["list"]] = r["count"]
     blocks = members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))  # one row per centroid
     chosen = vectors.where(is_query).select(F.col(id_col).cast("long").alias("id")).distinct()
     queries = rows.join(chosen, "id", "left_semi").mapInArrow(probes, kind)
@@ -191,18 +208,21 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     def block_best(left: pa.Table, right: pa.Table) -> list[list[np.ndarray]]:
         """The k best members of one block for each of its queries."""
         ids, found = right.column("id").to_numpy(), _matrix(right.column("vector").combine_chunks())
-        parts = []
+        parts, most = [], k * int(np.unique(ids, return_counts=True)[1].max())  # repeated rows must not crowd out others
         for a in range(0, len(left), 500):
             part = left.slice(a, 500)
             own, q = part.column("id").to_numpy(), _matrix(part.column("vector").combine_chunks())
             rough = q @ found.T
             rough[own[:, None] == ids] = -np.inf
-            least = np.partition(rough, -k, 1)[:, -k] if len(ids) > k else np.full(len(own), -np.inf)
+            least = np.partition(rough, -most, 1)[:, -most] if len(ids) > most else np.full(len(own), -np.inf)
             # ties with the last place stay in; products are then summed alike for every pair
             i, j = np.nonzero((rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None]) & (rough > -np.inf))
             score = np.concatenate([(q[i[c:c + 100_000]] * found[j[c:c + 100_000]]).sum(1) for c in range(0, len(i), 100_000)] or [np.zeros(0)])
             order = np.lexsort((ids[j], -score, i))
             i, j, score = i[order], j[order], score[order]
+            new = np.ones(len(i), bool)
+            new[1:] = (i[1:] != i[:-1]) | (ids[j[1:]] != ids[j[:-1]])
+            i, j, score = i[new], j[new], score[new]
             place = np.arange(len(i)) - np.searchsorted(i, i)
             parts.append([own[i[place < k]], ids[j[place < k]], score[place < k]])
         return parts

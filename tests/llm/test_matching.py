@@ -162,3 +162,12 @@ def test_vector_search_finds_nearly_all_neighbours(spark):
     assert hits >= 0.95 * 1500 and set(found.query_id) == set(range(0, 3000, 20))
     few = posting_lists.search(vectors.where("vec_id < 5"), F.col("vec_id") == 0, k=10)
     assert few.count() == 4 and posting_lists.search(vectors.where("false"), F.lit(True)).count() == 0
+
+
+def test_small_isolated_groups_get_all_their_results(spark):
+    values = np.eye(20)
+    own = [0] * 5 + [1] + [2 + k % 18 for k in range(15_994)]  # five copies, a single vector, and many copies of the others
+    vectors = spark.createDataFrame([(i, values[v].tolist()) for i, v in enumerate(own)], "vec_id long, embedding array<double>")
+    found = posting_lists.search(vectors.union(vectors.where("vec_id = 3")), F.col("vec_id").isin(0, 5, 6), k=20).toPandas()
+    assert found.groupby("query_id").vec_id.nunique().to_dict() == {0: 20, 5: 20, 6: 20} and len(found) == 60
+    assert found[found.query_id == 0].sort_values("rank").vec_id.tolist()[:4] == [1, 2, 3, 4]
