@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytriage.llm import (best_fit_packing, contextual_pii, feistel_shuffle, language_id, minmax_dedup, packed_output, perplexity_rules, posting_lists, prefix_bpe,
-                           toxicity)
+from skytriage.llm import (best_fit_packing, compression_quality, contextual_pii, feistel_shuffle, language_id, merkle_manifest, minmax_dedup,
+                           packed_output, perplexity_rules, posting_lists, prefix_bpe, repeat_runs, toxicity)
 from skytriage.llm.text_tasks import learning_rows
 from skytriage.llm.word_tokens import read_vocabulary
 from skytriage.sources.tables import read_table
@@ -88,3 +88,38 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every twentieth embedding."""
     vectors = read_table(spark, data_dir, "embeddings")
     return posting_lists.search(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = compression_quality.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    found = compression_quality.score(docs, model, ["doc_id"])
+    return found.select("row.doc_id", F.coalesce(F.crc32(F.col("row.doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out"),
+                        F.col("quality").alias("score"),
+                        (F.col("quality") >= compression_quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def check_received(docs: DataFrame) -> DataFrame:
+    """Each document's leaf in the manifest of the table, and whether its ``received_text`` still proves to belong there."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    received = merkle_manifest.leaf_hash(*fields, F.col("received_text"))
+    found = merkle_manifest.prove(docs.withColumn("received_leaf", received), merkle_manifest.leaf_hash(*fields, F.col("text")),
+                                  ["doc_id", "received_leaf"])
+    found = found.select("row.doc_id", "leaf", "subroot", "root", F.sha2(merkle_manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         merkle_manifest.fold(F.col("row.received_leaf"), F.col("path")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and checksums of all runs and of the text without them."""
+    found = repeat_runs.collapse_runs(docs, ["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"),
+                                                                 (-r["period"]).alias("less"))))
+    found = found.withColumn("longest", longest)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[k].cast("string") for k in ("start", "length", "period")]), F.lit("\n")))
+    period = -F.col("longest.less")
+    return found.select("row.doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), "longest.length",
+                        period.alias("period"), F.floor(1000 * F.col("longest.length") / period).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
