@@ -17,11 +17,12 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..operators import cleaning, tickets, triage
 from ..operators.tickets import STATE_SCHEMA, change_state, merge_state, snapshot_from_state
 from ..rules import Lexicon
-from ..schemas import LIVE_REVIEWS, MANUAL_TICKETS, STATUSES, TICKET_CHANGES, TICKETS
+from ..schemas import ALL_TICKETS, LIVE_REVIEWS, MANUAL_TICKETS, STATUSES, TICKET_CHANGES, TICKETS
 from ..sources import files
 from ..sources.ticket_store import conform
 
@@ -73,6 +74,33 @@ def read_latest(spark: SparkSession, root: str, schema, before: int | None = Non
     return spark.read.schema(schema).parquet(batch_path(root, ids[-1]))
 
 
+def _dated(rows: DataFrame, date: Column) -> DataFrame:
+    return rows.withColumn("_date", F.coalesce(date, F.lit("1970-01-01").cast("date")))
+
+
+def _ticket_date(span: str = "day") -> Column:
+    """The creation day that a ticket id holds, or the first day of its month or year."""
+    return F.date_trunc(span, F.try_to_date(F.substring("ticket_id", 5, 8), "yyyyMMdd")).cast("date")
+
+
+def append_by_date(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Add one micro-batch's rows to their dates' folders, replacing an earlier attempt.
+
+    Rows are brought together by date first, so a date gets one file, or several if it is large.
+    """
+    (rows.withColumn("_batch", F.lit(batch_id).cast("long")).hint("rebalance", "_date").write.partitionBy("_date", "_batch")
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(root))
+
+
+def read_dates(spark: SparkSession, root: str, schema: str, dates: Sequence, before: int) -> DataFrame:
+    """The rows of the given dates that batches before ``before`` added; other dates are not even listed."""
+    schema = f"{schema}, _date date, _batch bigint"
+    paths = [p for p in (os.path.join(root, f"_date={d}") for d in dates) if files.exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).filter(F.col("_batch") < before)
+
+
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -122,12 +150,11 @@ def _append_new_tickets(spark, candidates: DataFrame, base_store: DataFrame, out
     batches came before.
     """
     seen_root = os.path.join(out_dir, "ticket_ids")
-    day = F.to_date(F.substring("ticket_id", 5, 8), "yyyyMMdd")
     candidates = candidates.persist()
     try:
         new = first_deliveries(spark, tickets.new_tickets(base_store, candidates), seen_root, batch_id,
-                               "ticket_id", "string", day).persist()
-        _remember(new, seen_root, batch_id, "ticket_id")
+                               "ticket_id", "string", _ticket_date()).persist()
+        append_by_date(new.select("ticket_id", "_date"), seen_root, batch_id)
         write_batch(new.drop("_date"), os.path.join(out_dir, "tickets"), batch_id)
         new.unpersist()
     finally:
@@ -187,47 +214,103 @@ def revoked_changes(log: DataFrame, before: DataFrame, after: DataFrame) -> Data
         & ((F.col("op") == "delete") | F.col("status").isin(STATUSES))).select(*log.columns)
 
 
+def _schema_text(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def current_versions(tickets_of: DataFrame) -> DataFrame:
+    """The latest stored version of every ticket that is not deleted."""
+    row = F.struct(*TICKETS.fieldNames(), "deleted")
+    latest = tickets_of.groupBy("ticket_id").agg(F.max_by(row, "_batch").alias("row"))
+    return latest.select("row.*").filter(~F.col("deleted")).drop("deleted")
+
+
+def add_kpis(total: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ticket counts after some tickets changed: the earlier total, less their old versions, plus their new ones."""
+    measures = [c for c in total.columns if c != "airline"]
+    less = kpis_by_airline(before).select("airline", *[(-F.col(c)).alias(c) for c in measures])
+    found = (total.unionByName(less).unionByName(kpis_by_airline(after)).groupBy("airline")
+             .agg(*[F.sum(c).cast("bigint").alias(c) for c in measures]))
+    return found.filter((F.col("total_tickets") > 0) | (F.col("airline") == ALL_TICKETS))
+
+
 def stream_ticket_kpis(spark: SparkSession, source_dir: str, store: DataFrame, out_dir: str,
-                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+                       available_now: bool = True, max_files: int | None = None, span: str = "month") -> StreamingQuery:
     """Log arriving changes once per batch, fold them into per-ticket state, and keep the
-    current snapshot and per-airline ticket counts under ``out_dir``.
-
-    The state merge uses only min/max-by aggregates, so changes may arrive late or
-    twice: the result equals folding the whole log in (changed_at, change_seq) order.
-    Rejected changes go to ``<out_dir>/rejected`` with their reason, an earlier update that a
-    late delete makes invalid when that delete arrives.
+    current tickets and per-airline ticket counts under ``out_dir``.
+
+    Tickets, their change log and their folded state lie in folders by the date in the ticket id,
+    one for each ``span`` (choose ``day`` where a month has very many tickets, and keep it).
+    The first batch copies ``store`` there; after that a batch reads only the folders of its own
+    tickets, writes only those tickets' new versions and adjusts the counts by the difference.
+    The fold uses only min/max-by aggregates, so changes may arrive late or twice: the result
+    equals folding the whole log in (changed_at, change_seq) order.  Rejected changes go to
+    ``<out_dir>/rejected`` with their reason, an earlier update that a late delete makes invalid
+    when that delete arrives.
     """
-    log_root, state_root = os.path.join(out_dir, "change_log"), os.path.join(out_dir, "state")
+    log_root, state_root, tickets_root, kpi_root = (os.path.join(out_dir, d) for d in ("change_log", "state", "tickets", "kpis"))
+    opening = os.path.join(out_dir, "opening_kpis")
+    versions = f"{_schema_text(TICKETS)}, deleted boolean"
+
+    def open_store() -> None:
+        if not files.exists(spark, os.path.join(opening, "_SUCCESS")):
+            base = _dated(conform(store).withColumn("deleted", F.lit(False)), _ticket_date(span))
+            append_by_date(base, tickets_root, -1)
+            kpis_by_airline(store).write.mode("overwrite").parquet(opening)
 
     def each(batch: DataFrame, batch_id: int):
-        changes = batch.dropDuplicates().persist()
+        open_store()
+        changes = _dated(batch.dropDuplicates(), _ticket_date(span)).persist()
+        ids, dates = changes.select("ticket_id").distinct(), [r[0] for r in changes.select("_date").distinct().collect()]
+
+        def earlier(root: str, schema: str) -> DataFrame:
+            return read_dates(spark, root, schema, dates, batch_id).join(ids, "ticket_id", "left_semi")
+
+        append_by_date(changes, log_root, batch_id)
+        known = earlier(tickets_root, versions).persist()
+        was = merge_state(spark.createDataFrame([], STATE_SCHEMA), earlier(state_root, STATE_SCHEMA).drop("_date", "_batch")).persist()
+        now = merge_state(was, change_state(changes)).persist()
         try:
-            write_batch(changes, log_root, batch_id)
-            prev = read_latest(spark, state_root, STATE_SCHEMA, before=batch_id)
-            state = merge_state(prev, change_state(changes))
-            write_batch(state, state_root, batch_id)
-            state = spark.read.schema(STATE_SCHEMA).parquet(batch_path(state_root, batch_id))
-            known = store.select("ticket_id", F.lit(True).alias("_known"))
-            revoked = revoked_changes(read_batches(spark, log_root, TICKET_CHANGES, before=batch_id), prev, state)
-            ch = changes.unionByName(revoked).dropDuplicates().join(known, "ticket_id", "left").join(
-                state.select("ticket_id", "first_delete"), "ticket_id", "left")
-            bad_status = (F.col("op") == "update") & ~F.coalesce(F.col("status").isin(STATUSES), F.lit(False))
-            after_delete = F.col("first_delete").isNotNull() & (F.struct("changed_at", "change_seq") > F.col("first_delete"))
-            reason = (F.when(bad_status, F.lit("invalid_status"))
-                       .when(F.col("_known").isNull() | after_delete, F.lit("unknown_ticket")))
-            rejected = ch.select(*TICKET_CHANGES.fieldNames(), reason.alias("reject_reason")) \
-                         .filter(F.col("reject_reason").isNotNull())
-            write_batch(rejected, os.path.join(out_dir, "rejected"), batch_id)
-            snap = snapshot_from_state(store, state)
-            write_batch(snap, os.path.join(out_dir, "snapshot"), batch_id)
-            snap = spark.read.parquet(batch_path(os.path.join(out_dir, "snapshot"), batch_id))
-            write_batch(kpis_by_airline(snap), os.path.join(out_dir, "kpis"), batch_id)
+            append_by_date(_dated(now, _ticket_date(span)), state_root, batch_id)
+            base = known.filter(F.col("_batch") == -1).select(*TICKETS.fieldNames())
+            write_batch(_rejected(changes.drop("_date"), earlier(log_root, _schema_text(TICKET_CHANGES)), base, was, now),
+                        os.path.join(out_dir, "rejected"), batch_id)
+            after = snapshot_from_state(base, now)
+            gone = base.join(now.filter("first_delete IS NOT NULL").select("ticket_id"), "ticket_id", "left_semi")
+            new = after.withColumn("deleted", F.lit(False)).unionByName(gone.withColumn("deleted", F.lit(True)))
+            append_by_date(_dated(new, _ticket_date(span)), tickets_root, batch_id)
+            earlier_total = read_latest(spark, kpi_root, KPI_SCHEMA, before=batch_id)
+            if not [i for i in batch_ids(spark, kpi_root) if i < batch_id]:
+                earlier_total = spark.read.schema(KPI_SCHEMA).parquet(opening)
+            write_batch(add_kpis(earlier_total, current_versions(known), after), kpi_root, batch_id)
         finally:
-            changes.unpersist()
+            for df in (changes, known, was, now):
+                df.unpersist()
     return _start(file_stream(spark, source_dir, TICKET_CHANGES, max_files), each,
                   os.path.join(out_dir, "_checkpoint"), available_now, "stream_ticket_kpis")
 
 
+def _rejected(changes: DataFrame, log: DataFrame, store: DataFrame, was: DataFrame, now: DataFrame) -> DataFrame:
+    """The batch's invalid changes and the logged ones that it revokes, with their reasons.
+
+    All tables hold the batch's tickets only.
+    """
+    rows = changes.unionByName(revoked_changes(log.select(*changes.columns), was, now)).dropDuplicates()
+    rows = (rows.join(store.select("ticket_id", F.lit(True).alias("_known")), "ticket_id", "left")
+            .join(now.select("ticket_id", "first_delete"), "ticket_id", "left"))
+    bad_status = (F.col("op") == "update") & ~F.coalesce(F.col("status").isin(STATUSES), F.lit(False))
+    after_delete = F.col("first_delete").isNotNull() & (F.struct("changed_at", "change_seq") > F.col("first_delete"))
+    reason = (F.when(bad_status, F.lit("invalid_status"))
+              .when(F.col("_known").isNull() | after_delete, F.lit("unknown_ticket")))
+    return rows.select(*changes.columns, reason.alias("reject_reason")).filter(F.col("reject_reason").isNotNull())
+
+
+def read_ticket_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All current tickets: the latest version of each that ``stream_ticket_kpis`` stored."""
+    schema = f"{_schema_text(TICKETS)}, deleted boolean, _date date, _batch bigint"
+    return current_versions(spark.read.schema(schema).parquet(os.path.join(out_dir, "tickets")))
+
+
 KPI_SCHEMA = "airline string, total_tickets bigint, open_tickets bigint, resolved_tickets bigint, urgent_tickets bigint"
 
 
@@ -248,20 +331,9 @@ def first_deliveries(spark: SparkSession, rows: DataFrame, seen_root: str, batch
     dates that it holds itself.  The batch's own keys are left out when it is replayed, so a
     replay gives the same rows.
     """
-    date = F.to_date("ts") if date is None else date
-    rows = rows.dropDuplicates([key]).withColumn("_date", F.coalesce(date, F.lit("1970-01-01").cast("date")))
-    paths = [os.path.join(seen_root, f"_date={r[0]}") for r in rows.select("_date").distinct().collect()]
-    paths = [p for p in paths if files.exists(spark, p)]
-    if paths:
-        seen = (spark.read.schema(f"{key} {key_type}, _date date, _batch bigint").option("basePath", seen_root)
-                .parquet(*paths).filter(F.col("_batch") < batch_id))
-        rows = rows.join(seen.select(key), key, "left_anti")
-    return rows
-
-
-def _remember(rows: DataFrame, seen_root: str, batch_id: int, key: str = "review_id") -> None:
-    (rows.select(key, "_date", F.lit(batch_id).cast("long").alias("_batch"))
-     .write.partitionBy("_date", "_batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(seen_root))
+    rows = _dated(rows.dropDuplicates([key]), F.to_date("ts") if date is None else date)
+    dates = [r[0] for r in rows.select("_date").distinct().collect()]
+    return rows.join(read_dates(spark, seen_root, f"{key} {key_type}", dates, batch_id).select(key), key, "left_anti")
 
 
 def _start_counts(spark: SparkSession, source_dir: str, out_dir: str, count, available_now: bool,
@@ -273,7 +345,7 @@ def _start_counts(spark: SparkSession, source_dir: str, out_dir: str, count, ava
         accepted = cleaning.validate_live_reviews(batch).filter("accepted").persist()
         new = first_deliveries(spark, accepted, seen_root, batch_id).persist()
         try:
-            _remember(new, seen_root, batch_id)
+            append_by_date(new.select("review_id", "_date"), seen_root, batch_id)
             count(new, batch_id)
         finally:
             new.unpersist()

@@ -92,10 +92,33 @@ def test_stream_ticket_kpis_equal_batch_with_late_change(spark, scratch):
     snap, _ = tickets.current_tickets(store, allc)
     want = tickets.ticket_kpis_by_airline(snap)
     assert sort(got.collect()) == sort(want.collect())
+    assert sort(jobs.read_ticket_snapshot(spark, out).collect()) == sort(snap.select(*TICKETS.fieldNames()).collect())
     kp = {r["airline"]: r for r in got.collect()}
     assert kp["Air"]["resolved_tickets"] == 1 and "Sky" not in kp
 
 
+def test_ticket_batches_read_and_write_only_their_own_tickets(spark, scratch):
+    # Made up: tickets of two days; the second batch changes one ticket of the second day.
+    store = spark.createDataFrame(
+        [(f"TKT-2026030{d}-{k}", None, None, "Air", "Baggage Services", "LOW", "Open", "negative", "x", "y", T0, T0, None)
+         for d in (1, 2) for k in range(50)], TICKETS)
+    frames = [spark.createDataFrame(rows, TICKET_CHANGES) for rows in (
+        [(f"TKT-20260301-{k}", at(1), 1, "update", "Closed", None) for k in range(20)],
+        [("TKT-20260302-7", at(1), 1, "update", "Resolved", "done")])]
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    run_staged(spark, frames[:1], src, lambda: jobs.stream_ticket_kpis(spark, src, store, out, span="day"))
+    # The second batch would fail on these unreadable files if it opened the first day's folders.
+    for folder in ("tickets", "state", "change_log"):
+        with open(os.path.join(out, folder, "_date=2026-03-01", "_batch=0", "part-unreadable.parquet"), "w") as file:
+            file.write("not Parquet")
+    run_staged(spark, frames[1:], src, lambda: jobs.stream_ticket_kpis(spark, src, store, out, span="day"))
+    total = {r["airline"]: tuple(r)[1:] for r in jobs.read_ticket_kpis(spark, out).collect()}
+    assert total == {"Air": (100, 79, 21, 0), "All": (100, 79, 21, 0)}
+    assert not [d for d in os.listdir(os.path.join(out, "tickets", "_date=2026-03-01")) if d == "_batch=1"]
+    written = spark.read.parquet(os.path.join(out, "tickets", "_date=2026-03-02", "_batch=1"))
+    assert [r["ticket_id"] for r in written.collect()] == ["TKT-20260302-7"]
+
+
 def test_late_delete_quarantines_earlier_updates_once(spark, scratch):
     store = spark.createDataFrame(
         [("A", None, None, "Air", "Baggage Services", "LOW", "Open", "negative", "x", "y", T0, T0, None)], TICKETS)
