@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import csv
 import functools
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from ..schemas import MODEL_RUNS, RAW_REQUIRED, RAW_REVIEWS
 
 # Timestamps in metric files keep their microseconds.
 TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Files whose header lines are read at the same time.
+HEADER_READERS = 64
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -58,25 +62,30 @@ def csv_reader(spark: SparkSession):
 
 
 def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The data files under ``path`` by their own header line; files without any content are left out."""
-    fs, p = hadoop_fs(spark, path)
+    """The data files under ``path`` by their own header line; files without any content are left out.
+
+    Spark lists the files; many are open at once, since most of the time goes into waiting for storage.
+    """
     jvm = spark.sparkContext._jvm
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
-    found: dict[tuple[str, ...], list[str]] = {}
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        file = it.next().getPath()
-        if file.getName().startswith(("_", ".")):
-            continue
-        stream, codec = fs.open(file), codecs.getCodec(file)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
-            codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    as_path, buffered, decoded = jvm.org.apache.hadoop.fs.Path, jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
+
+    def first_line(name: str) -> str | None:
+        file = as_path(name)
+        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
+        reader = buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8"))
         try:
-            line = reader.readLine()
+            return reader.readLine()
         finally:
             reader.close()
-        if line is not None:
-            found.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]), [])), []).append(file.toString())
+
+    names = [unquote(n) for n in spark.read.option("recursiveFileLookup", True).text(path).inputFiles()]
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for name, line in zip(names, pool.map(first_line, names), strict=True):
+            if line is not None:
+                found.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]), [])), []).append(name)
     return found
 
 

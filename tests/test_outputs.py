@@ -138,3 +138,19 @@ def test_csv_columns_follow_each_files_own_header(spark, scratch):
         f.write("tweet_id,airline\n3,Air\n")
     with pytest.raises(ValueError, match="required"):
         files.read_reviews_csv(spark, scratch)
+
+
+def test_csv_headers_of_many_files(spark, scratch):
+    # Made-up files in odd folders: two column orders, a byte-order mark, one empty file, one compressed.
+    import gzip
+    for k, folder in enumerate(["a b", "x=1%2", "c,d"]):
+        os.makedirs(os.path.join(scratch, folder))
+        for n in range(40):
+            with open(os.path.join(scratch, folder, f"part {n}.csv"), "w", encoding="utf-8") as f:
+                f.write("tweet_id,text\n1,x\n" if (n + k) % 2 else "﻿text,tweet_id\r\nx,1\r\n")
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    with gzip.open(os.path.join(scratch, "z.csv.gz"), "wt") as f:
+        f.write("tweet_id\n1\n")
+    found = files.csv_headers(spark, scratch)
+    assert {names: len(paths) for names, paths in found.items()} == {("tweet_id", "text"): 60, ("text", "tweet_id"): 60, ("tweet_id",): 1}
+    assert {spark.read.csv(paths, header=True).count() for paths in found.values()} == {60, 1}
