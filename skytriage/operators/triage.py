@@ -265,14 +265,17 @@ def _transform_stage(arr: Column, stage: Callable[[Getter], dict[str, Column]],
 
 
 def analyze_reviews(reviews: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str = "text",
-                    airline_col: str = "airline") -> DataFrame:
+                    airline_col: str = "airline", deciders: Sequence[Decider] = ()) -> DataFrame:
     """One row per review with text: overall sentiment, clause counts, departments and nested issues.
 
     Built with array functions over each review's clauses, so it needs no shuffle
-    and no review key, and copies of a review stay separate rows.
+    and no review key, and copies of a review stay separate rows.  With ``deciders``
+    (see ``extract_issues``) clauses are scored in batches and gathered again per review.
     """
     df = reviews.select(*key_cols, airline_or_unknown(F.col(airline_col)).alias("airline"),
                         F.col(text_col).alias("review_text"))
+    if deciders:
+        return _summaries(_decided_reviews(df, lex, deciders), key_cols)
     df = review_sentiment(df, lex, [*key_cols, "airline", "review_text"], "review_text")
     df = df.withColumn("_pieces", clause_pieces(F.col("review_text")))
     arr = F.transform(with_fallback(F.col("_pieces"), F.col("review_text")),
@@ -292,7 +295,34 @@ def analyze_reviews(reviews: DataFrame, lex: Lexicon, key_cols: list[str], text_
         x["department"].alias("department"), x["department_confidence"].alias("department_confidence"),
         x["sentiment"].alias("sentiment"), x["confidence"].alias("sentiment_confidence"),
         x["priority"].alias("priority"), x["is_actionable"].alias("is_actionable")))
-    df = df.withColumn("extracted_issues", issues)
+    return _summaries(df.withColumn("extracted_issues", issues), key_cols)
+
+
+def _decided_reviews(reviews: DataFrame, lex: Lexicon, deciders: Sequence[Decider]) -> DataFrame:
+    """The reviews with overall sentiment and nested issues, where deciders judge every clause.
+
+    Copies of a review have the same result, so each is scored once, under a checksum of its
+    content, and repeated at the end.  The whole text goes along as clause -1; the deciders'
+    verdict on it is the overall sentiment.
+    """
+    kept = reviews.columns
+    rows = reviews.filter(F.col("review_text").isNotNull())
+    rows = rows.groupBy(F.sha2(F.to_json(F.struct(*kept)), 256).alias("_id"), *kept).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    pieces = F.concat(F.array("review_text"), with_fallback(F.col("_pieces"), F.col("review_text")))
+    texts = (rows.withColumn("_pieces", clause_pieces(F.col("review_text")))
+             .select("_id", F.struct(*kept, "_copies").alias("_row"), F.posexplode(pieces).alias("_pos", "clause")))
+    texts = texts.select("_id", (F.col("_pos") - 1).alias("clause_idx"), "clause", F.when(F.col("_pos") == 0, F.col("_row")).alias("_row"))
+    issue = F.struct("clause_idx", F.col("clause").alias("issue_description"), "department", "department_confidence",
+                     "sentiment", F.col("confidence").alias("sentiment_confidence"), "priority", "is_actionable")
+    whole = F.struct("_row", F.col("sentiment").alias("overall_sentiment"), F.col("confidence").alias("overall_confidence"))
+    found = triage_clauses(texts, lex, deciders).groupBy("_id").agg(
+        F.first(F.when(F.col("clause_idx") < 0, whole), ignorenulls=True).alias("_whole"),
+        F.array_sort(F.collect_list(F.when(F.col("clause_idx") >= 0, issue))).alias("extracted_issues"))
+    return found.select("_whole._row.*", "_whole.overall_sentiment", "_whole.overall_confidence", "extracted_issues",
+                        F.explode(F.array_repeat(F.lit(0), F.col("_whole._row._copies"))).alias("_copy"))
+
+
+def _summaries(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return df.select(
         *key_cols, "airline", "review_text", "overall_sentiment", "overall_confidence",
         F.size("extracted_issues").cast("int").alias("total_issues_detected"),

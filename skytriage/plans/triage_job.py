@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,16 @@ def read_table_of_run(spark: SparkSession, out_dir: str, table: str) -> DataFram
     return spark.read.parquet(os.path.join(run, table))
 
 
-def review_triage(spark: SparkSession, raw: DataFrame, lex: Lexicon, out_dir: str) -> DataFrame:
-    """Triage every stored review with at least 3 characters of text; return the analyses read back."""
+def review_triage(spark: SparkSession, raw: DataFrame, lex: Lexicon, out_dir: str,
+                  deciders: Sequence[triage.Decider] = ()) -> DataFrame:
+    """Triage every stored review with at least 3 characters of text; return the analyses read back.
+
+    A trained model or a scorer among the ``deciders`` shapes both tables.
+    """
     reviews = raw.filter(F.col("text").isNotNull() & (F.length("text") >= MIN_TEXT_CHARS))
     run = os.path.join(out_dir, f"run={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
-    triage.extract_issues(reviews, lex, ["tweet_id"]).write.parquet(os.path.join(run, "issues"))
-    triage.analyze_reviews(reviews, lex, ["tweet_id"]).write.parquet(os.path.join(run, "analyses"))
+    triage.extract_issues(reviews, lex, ["tweet_id"], deciders=deciders).write.parquet(os.path.join(run, "issues"))
+    triage.analyze_reviews(reviews, lex, ["tweet_id"], deciders=deciders).write.parquet(os.path.join(run, "analyses"))
     return read_table_of_run(spark, out_dir, "analyses")
 
 

@@ -179,3 +179,25 @@ def test_model_and_scorer_change_priorities_and_tickets(spark, lexicon):
     assert t["priority"] == "URGENT"
     issue = triage.extract_issues(reviews, lexicon, ["review_id"], deciders=[scorer]).first()
     assert (issue["routing_engine"], issue["department_confidence"], issue["priority"]) == ("zero_shot", 0.9, "LOW")
+
+
+def test_deciders_shape_the_analysis_of_each_review(spark, lexicon):
+    from pyspark.sql import functions as F
+
+    # Made-up reviews: a copy, an empty text, a null airline and a text without a clear word.
+    rows = [(1, "my bag was lost; great crew", "Air"), (2, "I need a hotel tonight. The gate was closed", None)] \
+        + [(1, "my bag was lost; great crew", "Air"), (3, "", "Air"), (4, None, "Air")]
+    reviews = spark.createDataFrame(rows, "id long, text string, airline string")
+    plain = triage.analyze_reviews(reviews, lexicon, ["id"])
+    same = triage.analyze_reviews(reviews, lexicon, ["id"], deciders=[lambda clauses: clauses])
+    assert same.schema.simpleString() == plain.schema.simpleString()
+    assert sorted(map(str, same.collect())) == sorted(map(str, plain.collect())) and plain.count() == 4
+
+    def gloomy(clauses):
+        undecided = F.col("sentiment") == "neutral"
+        return clauses.withColumn("sentiment", F.when(undecided, "negative").otherwise(F.col("sentiment")))
+
+    found = {r["id"]: r for r in triage.analyze_reviews(reviews, lexicon, ["id"], deciders=[gloomy]).collect()}
+    assert found[2]["overall_sentiment"] == "negative" and found[2]["actionable_issues"] == 2
+    assert [i["sentiment"] for i in found[2]["extracted_issues"]] == ["negative", "negative"]
+    assert found[2]["extracted_issues"][0]["priority"] == "URGENT"
