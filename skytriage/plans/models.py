@@ -211,16 +211,25 @@ CURVE_SCHEMA = ("framework string, slice_pct string, n_rows bigint, feature_extr
 
 
 def learning_curve(spark: SparkSession, clean: DataFrame, out_dir: str, seed: int = SEED) -> DataFrame:
-    """Retrain both models on growing slices; write and return one row per (framework, slice)."""
+    """Retrain both models on growing slices; write and return one row per (framework, slice).
+
+    Each review is cleaned and tokenized once.  The slices are nested, so each reads a part of
+    the stored rows; features are fitted per slice, as their time is part of the result.
+    """
+    key = ["tweet_id", "clean_text", "label"]
+    # Slices are sample_reviews of whole clean rows; splits then hash the slice's rows.
+    tokens = clean.select(*key, sampling.row_uniform(clean, seed).alias("_place"))
+    tokens = features.remove_stopwords(features.tokenize(models.vocab_terms(tokens).drop("words")))
+    path = os.path.join(new_work_dir(spark, "learning_curve"), "tokens")
+    tokens.write.parquet(path)
     rows = []
     for fraction, label in SLICES:
-        # Slices are sample_reviews of whole clean rows; splits then hash the slice's rows.
-        part = sampling.sample_reviews(clean, fraction, seed).select("tweet_id", "clean_text", "label").persist()
+        part = spark.read.parquet(path).filter(F.col("_place") < fraction).drop("_place").persist()
         try:
             n = part.count()
             # single node model, re-aimed: stratified split, vocabulary TF-IDF, LR
             t0 = time.perf_counter()
-            s = sampling.split_stratified(part, "label", 0.2, seed)
+            s = sampling.split_stratified(part, "label", 0.2, seed, cols=key)
             train = s.filter(F.col("split") == "train").drop("split").persist()
             test = s.filter(F.col("split") == "test").drop("split")
             fitted = models.fit_vocabulary_model(train, kind="lr")
@@ -230,8 +239,8 @@ def learning_curve(spark: SparkSession, clean: DataFrame, out_dir: str, seed: in
                          time.perf_counter() - t0, m["accuracy"], m["weighted_f1"]))
             # distributed model: random split, hashed TF-IDF, LR
             t0 = time.perf_counter()
-            s = sampling.split_random(part, 0.2, seed)
-            fitted = models.fit_hashed(s.filter(F.col("split") == "train").drop("split"))
+            s = sampling.split_random(part, 0.2, seed, cols=key)
+            fitted = models.fit_hashed(s.filter(F.col("split") == "train"), tokens_col="tokens")
             m = evaluation.evaluate(models.score(fitted.model, s.filter(F.col("split") == "test")),
                                     fitted.train_rows).first()
             rows.append(("distributed", label, n, None, fitted.training_seconds,
