@@ -84,10 +84,15 @@ def airline_or_unknown(airline: Column) -> Column:
     return F.coalesce(F.nullif(airline, F.lit("")), F.lit(UNKNOWN_AIRLINE))
 
 
+def live_reject_reason() -> Column:
+    """Why a submitted review can't be triaged, or null."""
+    return (F.when(F.col("text").isNull(), F.lit("missing_text"))
+             .when(F.length("text") < MIN_LIVE_TEXT_CHARS, F.lit("text_too_short")))
+
+
 def validate_live_reviews(live: DataFrame) -> DataFrame:
     """Mark each submitted review accepted or rejected, with a reason and a default airline."""
-    reason = (F.when(F.col("text").isNull(), F.lit("missing_text"))
-               .when(F.length("text") < MIN_LIVE_TEXT_CHARS, F.lit("text_too_short")))
+    reason = live_reject_reason()
     return live.select(
         "review_id", "ts", "text",
         airline_or_unknown(F.col("airline")).alias("airline"),

@@ -115,19 +115,24 @@ def _order() -> Column:
     return F.struct("changed_at", "change_seq")
 
 
-def validate_ticket_changes(changes: DataFrame, store: DataFrame) -> DataFrame:
-    """Each distinct change with accepted/reject_reason: invalid status first, then unknown ticket."""
-    ch = changes.dropDuplicates()
+def judge_changes(changes: DataFrame, store: DataFrame) -> DataFrame:
+    """Adds ``reject_reason`` to every change: invalid status first, then unknown ticket; null if accepted."""
     known = store.select("ticket_id", F.lit(True).alias("_known"))
-    first_delete = (ch.filter(F.col("op") == "delete").groupBy("ticket_id")
-                      .agg(F.min(_order()).alias("_first_delete")))
-    d = ch.join(known, "ticket_id", "left").join(first_delete, "ticket_id", "left")
+    first_delete = (changes.filter(F.col("op") == "delete").groupBy("ticket_id")
+                    .agg(F.min(_order()).alias("_first_delete")))
+    d = changes.join(known, "ticket_id", "left").join(first_delete, "ticket_id", "left")
     after_delete = F.col("_first_delete").isNotNull() & (_order() > F.col("_first_delete"))
     reason = (F.when((F.col("op") == "update") & ~F.coalesce(F.col("status").isin(STATUSES), F.lit(False)),
                      F.lit("invalid_status"))
                .when(F.col("_known").isNull() | after_delete, F.lit("unknown_ticket")))
-    return d.select("ticket_id", "changed_at", "change_seq", "op", "status", "resolution_notes",
-                    reason.isNull().alias("accepted"), reason.alias("reject_reason"))
+    return d.select(*changes.columns, reason.alias("reject_reason"))
+
+
+def validate_ticket_changes(changes: DataFrame, store: DataFrame) -> DataFrame:
+    """Each distinct change with accepted/reject_reason: invalid status first, then unknown ticket."""
+    return judge_changes(changes.dropDuplicates(), store).select(
+        "ticket_id", "changed_at", "change_seq", "op", "status", "resolution_notes",
+        F.col("reject_reason").isNull().alias("accepted"), "reject_reason")
 
 
 def apply_ticket_updates(store: DataFrame, validated: DataFrame) -> DataFrame:

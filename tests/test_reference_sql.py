@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from skytriage.plans import models, reviews, sql, tickets
+from skytriage.plans import models, operations, reviews, sql, tickets
 from conftest import ODD, SMALL, duck
 
 FUNCTIONS = {
@@ -17,7 +17,7 @@ FUNCTIONS = {
 def query_function(name):
     if name in FUNCTIONS:
         return FUNCTIONS[name]
-    for mod in (reviews, tickets, models):
+    for mod in (reviews, tickets, models, operations):
         if hasattr(mod, name):
             return getattr(mod, name)
     raise KeyError(name)
