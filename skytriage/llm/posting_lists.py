@@ -3,8 +3,9 @@
 Vectors are grouped around centroids.  A vector near the border of several groups is
 stored in each of them.  A query finds its nearest centroids through a neighbour graph
 held in memory, and searches the lists whose centroid is not much farther than the
-nearest one, and further ones as long as those hold too few vectors.  Lists are balanced when the centroids are fitted; a list that still grows
-large (many copies of one vector) is searched in blocks by several tasks.
+nearest one, and further ones as long as those hold too few vectors.  Lists are balanced when
+the centroids are fitted; a list that still grows large (many copies of one vector) is searched in
+blocks by several tasks.
 
 Nearness is the inner product.  Vectors of unequal length get one more component that
 makes their lengths equal, which turns the largest product into the smallest distance.
@@ -12,6 +13,7 @@ makes their lengths equal, which turns the largest product into the smallest dis
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 from collections.abc import Iterator
@@ -40,7 +42,7 @@ GROUP_ROWS = 20_000
 
 @dataclass(frozen=True)
 class Centroids:
-    """Group centres, their neighbour graph, and the length to which vectors are filled up."""
+    """Group centres of vectors of similar length, their neighbour graph, and the length to which vectors are filled up."""
 
     points: np.ndarray
     graph: np.ndarray
@@ -69,7 +71,7 @@ class Centroids:
             d, i = heapq.heappop(queue)
             if d > nearest * ratio * 1.1 and len(found) > 2 * NEIGHBOURS:
                 break
-            new = [j for j in self.graph[i].tolist() if j not in seen]
+            new = [j for j in dict.fromkeys(self.graph[i].tolist()) if j not in seen]  # the graph may name a neighbour twice
             if not new:
                 continue
             seen.update(new)
@@ -85,8 +87,18 @@ def _filled(vectors: np.ndarray, length: float) -> np.ndarray:
     return np.concatenate([vectors, rest[:, None]], 1)
 
 
+def _apart(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, but for the points' own squares."""
+    return (centres * centres).sum(1) - 2 * points @ centres.T
+
+
 def fit_centroids(sample: np.ndarray, lists: int, length: float, rounds: int = 12) -> Centroids:
-    """K-means in which full groups push their members away, so that sizes stay even."""
+    """K-means in which full groups push their members away, so that sizes stay even.
+
+    Distances are computed for some points at a time, which bounds memory by the number of lists.
+    """
+    if not len(sample):
+        return Centroids(_filled(np.zeros((1, sample.shape[1])), length), np.zeros((1, 1), np.int64), length)
     points = _filled(sample, length)
     rng = np.random.Generator(np.random.PCG64(11))
     lists = max(1, min(lists, len(np.unique(points, axis=0))))
@@ -94,16 +106,14 @@ def fit_centroids(sample: np.ndarray, lists: int, length: float, rounds: int = 1
     centres = centres[rng.choice(len(centres), lists, replace=False)]
     push = np.zeros(lists)
     for _ in range(rounds):
-        distance = (centres * centres).sum(1) - 2 * points @ centres.T
-        own = (distance + push).argmin(1)
+        own = np.concatenate([(_apart(points[a:a + 1000], centres) + push).argmin(1) for a in range(0, len(points), 1000)])
         size = np.bincount(own, minlength=lists)
-        spread = float(np.std(distance[:, : min(lists, 50)])) or 1.0
+        spread = float(np.std(_apart(points, centres[:50]))) or 1.0
         push += 0.1 * spread * (size * lists / len(points) - 1).clip(-1, 3)
         total = np.zeros_like(centres)
         np.add.at(total, own, points)
         centres = np.where(size[:, None] > 0, total / np.maximum(size, 1)[:, None], centres)
-    distance = (centres * centres).sum(1) - 2 * centres @ centres.T
-    near = np.argsort(distance, 1)[:, 1: NEIGHBOURS + 1]
+    near = np.concatenate([np.argsort(_apart(centres[a:a + 1000], centres), 1)[:, 1: NEIGHBOURS + 1] for a in range(0, lists, 1000)])
     ring = (np.arange(lists)[:, None] + [1, lists // 3 + 1]) % lists  # keeps the graph in one piece
     return Centroids(centres, np.concatenate([near, ring], 1), length)
 
@@ -113,17 +123,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 1)
 
 
-def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id, vector`` (doubles) without null, zero and non-finite vectors and null ids.
+def _band(vectors: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Which range of lengths each vector belongs to, by the ranges' greatest lengths."""
+    return np.minimum(np.searchsorted(limits, np.linalg.norm(vectors, axis=1)), len(limits) - 1)
 
-    Vectors need one common size: the most frequent one, the larger in a tie.
-    """
+
+def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """``id, vector`` (doubles) without null, zero and non-finite vectors and null ids."""
     v = F.transform(F.col(vector_col), lambda x: x.cast("double"))
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("vector")).where(
+    return vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("vector")).where(
         F.col("id").isNotNull() & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
         & F.exists("vector", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("vector") == (sizes.n if sizes else 0))
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -131,7 +141,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     """``query_id, rank, vec_id, score``: the nearest vectors found for every row that ``is_query``.
 
     A query is not its own neighbour.  Equal scores are ranked by the smaller id.  Rows that
-    repeat an id count once.  Queries with fewer than ``k`` candidates get them all.
+    repeat an id count once.  Queries with fewer than ``k`` candidates get them all.  Vectors of
+    different sizes have no product, so each size is searched by itself.
     """
     spark = vectors.sparkSession
     work = new_work_dir(spark, "posting_lists")
@@ -143,32 +154,50 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
 
     rows = stored(usable_vectors(vectors, id_col, vector_col), "vectors")
     norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    facts = rows.agg(F.count("*").alias("n"), F.sqrt(F.max(norm)).alias("length")).first()
-    if not facts.n:
+    sizes = sorted(r[0] for r in rows.select(F.size("vector")).distinct().collect())
+    if len(sizes) > 1:
+        return functools.reduce(DataFrame.union, [search(vectors.where(F.size(F.col(vector_col)) == n), is_query, k, id_col, vector_col, ratio)
+                                                  for n in sizes])
+    # Filled up to one length, vectors of very different lengths would all look equally far from a query.
+    # So each range of lengths, from a power of two to the next, has lists of its own.
+    bands = (rows.select(F.sqrt(norm).alias("length")).groupBy(F.ceil(F.log2("length")))
+             .agg(F.count("*").alias("n"), F.max("length").alias("length")).orderBy("length").collect())
+    if not bands:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    limits = np.array([b.length for b in bands])
     sample = _matrix(bounded_sample(rows, "id", SAMPLE_ROWS).select("vector").toArrow().column(0).combine_chunks())
-    centroids = fit_centroids(sample, int(np.clip(facts.n // LIST_SIZE, 1, MAX_LISTS)), facts.length)
+    most = MAX_LISTS / max(1, sum(b.n for b in bands) / LIST_SIZE)
+    ranges = [fit_centroids(sample[_band(sample, limits) == i], max(1, int(b.n / LIST_SIZE * min(1, most))), b.length)
+              for i, b in enumerate(bands)]
+    first_list = np.concatenate([[0], np.cumsum([len(c.points) for c in ranges])])
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The lists that store each vector."""
         for batch in batches:
-            points = _filled(_matrix(batch.column(1)), centroids.length)
-            for a in range(0, len(points), 2000):
-                part = points[a:a + 2000]
-                d = np.sqrt(np.maximum((part * part).sum(1)[:, None] + (centroids.points**2).sum(1) - 2 * part @ centroids.points.T, 0))
-                near = np.argsort(d, 1, kind="stable")[:, :MAX_REPLICAS]
-                d = np.take_along_axis(d, near, 1)
-                row, place = np.nonzero(d <= d[:, :1] * REPLICA_RATIO)
-                own = batch.slice(a, 2000).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(near[row, place]), *own.columns], names=["list", "id", "vector"])
+            vectors = _matrix(batch.column(1))
+            band = _band(vectors, limits)
+            for i in np.unique(band):
+                centroids, rows = ranges[i], np.flatnonzero(band == i)
+                for a in range(0, len(rows), 2000):
+                    part = _filled(vectors[rows[a:a + 2000]], centroids.length)
+                    d = np.sqrt(np.maximum((part * part).sum(1)[:, None] + _apart(part, centroids.points), 0))
+                    near = np.argsort(d, 1, kind="stable")[:, :MAX_REPLICAS]
+                    d = np.take_along_axis(d, near, 1)
+                    row, place = np.nonzero(d <= d[:, :1] * REPLICA_RATIO)
+                    own = batch.take(pa.array(rows[a + row]))
+                    yield pa.RecordBatch.from_arrays([pa.array(first_list[i] + near[row, place]), *own.columns], names=["list", "id", "vector"])
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The lists that each query searches."""
         for batch in batches:
             points = np.pad(_matrix(batch.column(1)), ((0, 0), (0, 1)))
-            if len(points):  # queries as long as the vectors, so that distances compare
-                points *= centroids.length / np.linalg.norm(points, axis=1)[:, None]
-            found = [centroids.with_enough(p, centroids.search(p, ratio), homes, k + 1) for p in points]
+            if len(points):
+                points /= np.linalg.norm(points, axis=1)[:, None]
+            found: list[list[int]] = [[] for _ in points]
+            for at, centroids in zip(first_list.tolist(), ranges, strict=False):
+                held = homes[at:at + len(centroids.points)]
+                for lists, p in zip(found, points * centroids.length, strict=True):  # as long as the vectors, so that distances compare
+                    lists += [at + j for j in centroids.with_enough(p, centroids.search(p, ratio), held, k + 1)]
             row = np.repeat(np.arange(len(found)), [len(f) for f in found])
             own = batch.take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array([j for f in found for j in f], pa.int64()), *own.columns],
@@ -177,7 +206,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     kind = "list long, id long, vector array<double>"
     members = stored(rows.mapInArrow(lists, kind), "lists")
     # each id counts in one of the lists that store it, so a sum over lists never exceeds their different ids
-    homes = np.zeros(len(centroids.points), np.int64)
+    homes = np.zeros(first_list[-1], np.int64)
     for r in members.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").count().collect():  # at most MAX_LISTS rows
         homes[r["list"]] = r["count"]
     blocks = members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))  # one row per centroid

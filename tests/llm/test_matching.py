@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,6 +162,8 @@ def test_vector_search_finds_nearly_all_neighbours(spark):
         hits += len(set(order) & set(own.vec_id))
     assert hits >= 0.95 * 1500 and set(found.query_id) == set(range(0, 3000, 20))
     few = posting_lists.search(vectors.where("vec_id < 5"), F.col("vec_id") == 0, k=10)
+    mixed = spark.createDataFrame([(k, [1.0] * (2 + k % 2)) for k in range(9)], "vec_id long, embedding array<double>")
+    assert {tuple(r)[:3] for r in posting_lists.search(mixed, F.col("vec_id") < 2, k=2).collect()} == {(0, 1, 2), (0, 2, 4), (1, 1, 3), (1, 2, 5)}
     assert few.count() == 4 and posting_lists.search(vectors.where("false"), F.lit(True)).count() == 0
 
 
@@ -171,3 +174,32 @@ def test_small_isolated_groups_get_all_their_results(spark):
     found = posting_lists.search(vectors.union(vectors.where("vec_id = 3")), F.col("vec_id").isin(0, 5, 6), k=20).toPandas()
     assert found.groupby("query_id").vec_id.nunique().to_dict() == {0: 20, 5: 20, 6: 20} and len(found) == 60
     assert found[found.query_id == 0].sort_values("rank").vec_id.tolist()[:4] == [1, 2, 3, 4]
+
+
+def test_small_groups_still_give_enough_neighbours(spark):
+    # Made up: 16,000 unit vectors of 20 orthogonal values, one of which has only 14 copies.
+    value = F.when(F.col("id") < 14, 0).otherwise(1 + F.col("id") % 19)
+    vectors = spark.range(16_000).select(F.col("id").alias("vec_id"), F.transform(
+        F.sequence(F.lit(0), F.lit(19)), lambda i: (i == value).cast("double")).alias("embedding"))
+    found = posting_lists.search(vectors, F.col("vec_id").isin(0, 13, 20), k=20).groupBy("query_id").agg(F.count("*").alias("n"), F.sum("score").alias("s"))
+    assert {tuple(r) for r in found.collect()} == {(0, 20, 13.0), (13, 20, 13.0), (20, 20, 20.0)}
+
+
+def test_long_vectors_do_not_widen_the_search(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    points = np.eye(16)[rng.integers(0, 16, 16_000)] + 0.05 * rng.normal(size=(16_000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    points[5] *= 20
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": range(16_000), "embedding": points.tolist()}))
+    fitted = []
+    real = posting_lists.fit_centroids
+    monkeypatch.setattr(posting_lists, "fit_centroids", lambda *a, **k: fitted.append(real(*a, **k)) or fitted[-1])
+    found = posting_lists.search(vectors, F.col("vec_id") % 400 == 0, k=20).toPandas()
+    product = points[::400] @ points.T
+    product[np.arange(40), np.arange(0, 16_000, 400)] = -np.inf
+    want = {(400 * q, v) for q, row in enumerate(np.argsort(-product, 1, kind="stable")[:, :20]) for v in row}
+    assert len(found) == 800 and len(want & set(zip(found.query_id, found.vec_id, strict=True))) >= 0.9 * len(want)
+    assert all((400 * q, 5) in want for q in range(40) if product[q, 5] > 1)
+    usual = max(fitted, key=lambda c: len(c.points))
+    searched = [len(usual.search(np.append(p, 0) * usual.length, posting_lists.SEARCH_RATIO)) for p in points[:2000:40]]
+    assert np.mean(searched) < len(usual.points) / 4
