@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_review
 from ..schemas import ALL_AIRLINES, OPEN_STATUSES, UNKNOWN_AIRLINE
-from . import cleaning, tickets
+from ..rules import Lexicon
+from . import cleaning, tickets, triage
 
 #: How scraped posts write their time: local time with offset.
 POST_TIME = "yyyy-MM-dd HH:mm:ss Z"
@@ -139,3 +140,51 @@ def ticket_accounts(before: DataFrame, deleted: DataFrame, after: DataFrame) ->
     adds_up = F.col("total_after") == F.col("stored_before") - F.col("removed") + F.col("from_reviews") + F.col("from_requests")
     return found.withColumn("total_after", F.when(adds_up, F.col("total_after")).otherwise(
         F.raise_error(F.concat(F.lit("tickets don't add up for airline "), F.col("airline"))).cast("bigint")))
+
+
+def ticket_history(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state each stored ticket has held, with the time from and to which it held.
+
+    The first state is the stored one.  An update ends it and starts the next; null notes keep the
+    earlier ones.  A delete ends the last.  States that lasted no time are left out.
+    """
+    accepted = tickets.validate_ticket_changes(changes, store).filter("accepted").join(store.select("ticket_id", "airline"), "ticket_id")
+    kept = ["ticket_id", "airline", "status", "resolution_notes"]
+    log = store.select(*kept, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(0).cast("long").alias("_seq"), F.lit("stored").alias("op")) \
+        .unionByName(accepted.select(*kept, F.col("changed_at").alias("valid_from"), F.col("change_seq").alias("_seq"), "op"))
+    order = Window.partitionBy("ticket_id").orderBy(F.col("valid_from").asc_nulls_first(), "_seq")
+    states = log.withColumns({"resolution_notes": F.last("resolution_notes", ignorenulls=True).over(order),
+                              "valid_to": F.lead("valid_from").over(order)})
+    states = states.filter((F.col("op") != "delete") & (F.col("valid_from").isNull() | F.col("valid_to").isNull()
+                                                        | (F.col("valid_from") < F.col("valid_to"))))
+    return states.select("ticket_id", (F.row_number().over(order) - 1).cast("int").alias("version"), "airline", "status",
+                         "resolution_notes", "valid_from", "valid_to")
+
+
+def tickets_as_of(history: DataFrame, moment: Column) -> DataFrame:
+    """The tickets that existed at a moment, in the state that they had then."""
+    return history.filter((F.col("valid_from").isNull() | (F.col("valid_from") <= moment))
+                          & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))).drop("version", "valid_from", "valid_to")
+
+
+def misrouted_tickets(snapshot: DataFrame, lex: Lexicon) -> DataFrame:
+    """Open tickets from reviews that the present word lists would route or rank differently."""
+    kept = ["ticket_id", "airline", "issue_description", "department", "priority"]
+    clauses = snapshot.filter(_is_open(F.col("status")) & F.col("review_id").isNotNull()).select(
+        F.struct(*kept).alias("ticket"), F.col("issue_description").alias("clause"))
+    found = triage.triage_clauses(clauses, lex).select(
+        "ticket.ticket_id", "ticket.airline", "ticket.issue_description", "ticket.department", F.col("department").alias("expected_department"),
+        "ticket.priority", F.col("priority").alias("expected_priority"),
+        (F.col("department_confidence") != triage.DEPT_DEFAULT_CONFIDENCE).alias("keyword_found"))
+    return found.filter((F.col("department") != F.col("expected_department")) | (F.col("priority") != F.col("expected_priority")))
+
+
+def complaint_mix(issues: DataFrame, departments: list[str]) -> DataFrame:
+    """Each airline's complaint clauses by department, against the mix of all airlines."""
+    counts = issues.filter("is_actionable").groupBy(F.lower("airline").alias("scope")).agg(
+        F.array(*[F.struct(F.lit(d).alias("department"), F.count_if(F.col("department") == d).alias("complaints")) for d in departments]).alias("mix"))
+    share = F.col("complaints") / F.sum("complaints").over(Window.partitionBy("scope"))
+    # The windows see one row per airline and department.
+    overall = F.sum("complaints").over(Window.partitionBy("department")) / F.sum("complaints").over(Window.partitionBy())
+    rows = counts.select("scope", F.inline("mix")).withColumns({"share": share, "overall_share": overall})
+    return rows.withColumn("ratio", F.col("share") / F.when(F.col("overall_share") > 0, F.col("overall_share")))

@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from ..rules import Lexicon
 from . import triage
 
-HYPOTHESIS = "This airline passenger complaint is related to {}."
+#: What the scorer is asked to confirm for each department, unless the caller words it differently.
+HYPOTHESIS = "The passenger writes about something that {} should handle."
 ZERO_SHOT_ENGINE = "zero_shot"
 
 Scorer = Callable[[list, list], "np.ndarray"]
@@ -34,9 +35,9 @@ SCORES = T.StructType([T.StructField("department", T.StringType()), T.StructFiel
                        T.StructField("scores", T.ArrayType(T.DoubleType()))])
 
 
-def _best_department(scorer: Scorer, labels: list[str]):
+def _best_department(scorer: Scorer, labels: list[str], hypothesis: str):
     """A pandas UDF from clause text to its best department; null fields where there is no score."""
-    hypotheses = [HYPOTHESIS.format(d) for d in labels]
+    hypotheses = [hypothesis.format(d) for d in labels]
 
     def best(texts: pd.Series) -> pd.DataFrame:
         try:
@@ -51,9 +52,9 @@ def _best_department(scorer: Scorer, labels: list[str]):
     return F.pandas_udf(best, SCORES)
 
 
-def _scored(clauses: DataFrame, scorer: Scorer, labels: list[str]) -> DataFrame:
+def _scored(clauses: DataFrame, scorer: Scorer, labels: list[str], hypothesis: str) -> DataFrame:
     """The clauses with department, confidence and engine replaced where the scorer gave scores."""
-    d = clauses.withColumn("_zs", _best_department(scorer, labels)("clause"))
+    d = clauses.withColumn("_zs", _best_department(scorer, labels, hypothesis)("clause"))
     ok = F.col("_zs.department").isNotNull()
     return d.withColumns({
         "department": F.when(ok, F.col("_zs.department")).otherwise(F.col("department")),
@@ -62,13 +63,14 @@ def _scored(clauses: DataFrame, scorer: Scorer, labels: list[str]) -> DataFrame:
         "routing_engine": F.when(ok, F.lit(ZERO_SHOT_ENGINE)).otherwise(F.col("routing_engine"))}).drop("_zs")
 
 
-def decide_department(scorer: Scorer, lex: Lexicon) -> triage.Decider:
+def decide_department(scorer: Scorer, lex: Lexicon, hypothesis: str = HYPOTHESIS) -> triage.Decider:
     """A triage decider: the scorer routes each clause, keywords route those it cannot score."""
-    return lambda clauses: _scored(clauses, scorer, lex.department_names).select(*clauses.columns)
+    return lambda clauses: _scored(clauses, scorer, lex.department_names, hypothesis).select(*clauses.columns)
 
 
-def route_zero_shot(clause_df: DataFrame, lex: Lexicon, scorer: Scorer | None = None) -> DataFrame:
+def route_zero_shot(clause_df: DataFrame, lex: Lexicon, scorer: Scorer | None = None,
+                    hypothesis: str = HYPOTHESIS) -> DataFrame:
     """Department, confidence, all department scores and the deciding engine per clause."""
     routed = triage.route_department(clause_df, lex).withColumns({
         "department_scores": F.lit(None).cast("array<double>"), "routing_engine": F.lit(triage.ROUTING_ENGINE)})
-    return routed if scorer is None else _scored(routed, scorer, lex.department_names)
+    return routed if scorer is None else _scored(routed, scorer, lex.department_names, hypothesis)

@@ -30,6 +30,23 @@ def model_errors_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.errors_by_airline(read_table(spark, data_dir, "model_predictions"), reviews.clean(spark, data_dir))
 
 
+def airline_complaint_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments that get more of an airline's complaints than of other airlines'."""
+    lex = reviews.lexicon(spark, data_dir)
+    return operations.complaint_mix(reviews.extract_issues(spark, data_dir), lex.department_names)
+
+
+def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticket's successive states, so that the store can be read as it stood at any moment."""
+    return operations.ticket_history(read_table(spark, data_dir, "support_tickets"), read_table(spark, data_dir, "ticket_changes"))
+
+
+def misrouted_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tickets whose department or priority the present word lists would change."""
+    snapshot, _ = tickets.current_tickets(read_table(spark, data_dir, "support_tickets"), read_table(spark, data_dir, "ticket_changes"))
+    return operations.misrouted_tickets(snapshot, reviews.lexicon(spark, data_dir))
+
+
 def intake_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every delivered row of the four feeds by outcome; rejected rows go to ``<out_dir>/<feed>``."""
     out_dir = out_dir or new_work_dir(spark, "intake_quality")

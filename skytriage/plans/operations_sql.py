@@ -1,6 +1,6 @@
 """Reference SQL for the operations reports (DuckDB dialect)."""
 
-from .reviews_sql import CLEAN_REVIEWS_CTE
+from .reviews_sql import CLAUSES_CTE, CLEAN_REVIEWS_CTE
 from .tickets_sql import VALIDATED_CTE
 
 TICKET_BACKLOG_HISTORY_SQL = f"""WITH {VALIDATED_CTE},
@@ -64,7 +64,31 @@ SELECT run_id, scope, count(*) AS n, avg(CAST(label = prediction AS INTEGER))::D
        count(*) FILTER (WHERE prediction = 0 AND label <> 0) AS false_complaints
 FROM every GROUP BY ALL"""
 
+TICKET_HISTORY_SQL = f"""WITH {VALIDATED_CTE},
+log AS (
+  SELECT ticket_id, airline, status, resolution_notes, NULL::TIMESTAMPTZ AS moment, 0 AS seq, 'stored' AS op FROM support_tickets
+  UNION ALL SELECT v.ticket_id, t.airline, v.status, v.resolution_notes, v.changed_at, v.change_seq, v.op
+            FROM validated v JOIN support_tickets t USING (ticket_id) WHERE v.reject_reason IS NULL),
+states AS (
+  SELECT *, last_value(resolution_notes IGNORE NULLS) OVER w AS notes, lead(moment) OVER w AS until
+  FROM log WINDOW w AS (PARTITION BY ticket_id ORDER BY moment NULLS FIRST, seq))
+SELECT ticket_id, CAST(row_number() OVER (PARTITION BY ticket_id ORDER BY moment NULLS FIRST, seq) - 1 AS INTEGER) AS version,
+       airline, status, notes AS resolution_notes, moment AT TIME ZONE 'UTC' AS valid_from, until AT TIME ZONE 'UTC' AS valid_to
+FROM states WHERE op <> 'delete' AND (moment IS NULL OR until IS NULL OR moment < until)"""
+
+AIRLINE_COMPLAINT_MIX_SQL = f"""WITH {CLAUSES_CTE},
+complaints AS (SELECT coalesce(nullif(lower(airline), ''), 'unknown') AS scope, department FROM triaged WHERE sentiment = 'negative'),
+cells AS (SELECT s.scope, d.department FROM (SELECT DISTINCT scope FROM complaints) s,
+          (SELECT DISTINCT department FROM triage_lexicon WHERE list_name = 'department' AND department IS NOT NULL) d),
+counted AS (SELECT scope, department, count(c.department) AS complaints
+            FROM cells LEFT JOIN complaints c USING (scope, department) GROUP BY scope, department),
+shares AS (SELECT *, (complaints / sum(complaints) OVER (PARTITION BY scope))::DOUBLE AS share,
+                  (sum(complaints) OVER (PARTITION BY department) / sum(complaints) OVER ())::DOUBLE AS overall_share FROM counted)
+SELECT *, share / nullif(overall_share, 0) AS ratio FROM shares"""
+
 ALL = {
+    "ticket_history": TICKET_HISTORY_SQL,
+    "airline_complaint_mix": AIRLINE_COMPLAINT_MIX_SQL,
     "ticket_backlog_history": TICKET_BACKLOG_HISTORY_SQL,
     "complaint_surges": COMPLAINT_SURGES_SQL,
     "intake_quality_report": INTAKE_QUALITY_REPORT_SQL,

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from skytriage.operators import operations, tickets
+from skytriage.operators import cleaning, operations, tickets
 from skytriage.plans import operations as jobs
 from skytriage.schemas import TICKET_CHANGES, TICKETS
 
@@ -84,3 +84,37 @@ def test_nightly_run_accounts_for_every_ticket_and_repeats(spark, lexicon, scrat
     later = jobs.nightly_ticket_run(spark, spark.read.parquet(os.path.join(scratch, "tickets")).drop("origin"), changes.limit(0), live, requests,
                                     lexicon, os.path.join(scratch, "next"))
     assert later.agg(F.sum("from_reviews") + F.sum("from_requests")).first()[0] == 0
+
+
+def test_history_reads_the_store_as_of_any_moment(spark):
+    store = spark.createDataFrame([ticket("A"), ticket("B", "Sky")], TICKETS)
+    log = [change("A", 1, 1, status="In Progress")[:5] + ("seen",), change("A", 1, 2, status="Resolved"), change("A", 3, 3, status="Closed")[:5] + ("",),
+           change("B", 2, 1, "delete"), change("A", 2, 9, status="Bogus")]
+    history = operations.ticket_history(store, spark.createDataFrame(log, TICKET_CHANGES))
+    day = [T0 + dt.timedelta(days=k) for k in range(4)]
+    assert {tuple(r) for r in history.collect()} == {
+        ("A", 0, "Air", "Open", None, None, day[1]), ("A", 1, "Air", "Resolved", "seen", day[1], day[3]), ("A", 2, "Air", "Closed", "", day[3], None),
+        ("B", 0, "Sky", "Open", None, None, day[2])}
+    then = operations.tickets_as_of(history, F.lit(day[2] - dt.timedelta(seconds=1)))
+    assert {(r["ticket_id"], r["status"]) for r in then.collect()} == {("A", "Resolved"), ("B", "Open")}
+    assert [r["ticket_id"] for r in operations.tickets_as_of(history, F.lit(day[2])).collect()] == ["A"]
+
+
+def test_misrouted_tickets(spark, lexicon):
+    live = spark.createDataFrame([(1, T0, "my bag was lost at the carousel; the seat was broken", "Air", True)],
+                                 "review_id long, ts timestamp, text string, airline string, create_tickets boolean")
+    fresh = tickets.generate_tickets(cleaning.validate_live_reviews(live), lexicon)
+    assert fresh.count() > 0 and operations.misrouted_tickets(fresh, lexicon).count() == 0
+    moved = fresh.withColumn("department", F.lit("Lounge Services")).withColumn("issue_description", F.upper("issue_description"))
+    found = operations.misrouted_tickets(moved, lexicon).collect()
+    assert len(found) == fresh.count()
+    assert {r["expected_department"] for r in found} == {r["department"] for r in fresh.collect()}
+    assert operations.misrouted_tickets(moved.withColumn("status", F.lit("Closed")), lexicon).count() == 0
+
+
+def test_complaint_mix_against_all_airlines(spark):
+    rows = [("Air", "Baggage", True)] * 3 + [("AIR", "Crew", True), ("Sky", "Crew", True), ("Sky", "Crew", False), ("Low", "Crew", False)]
+    found = operations.complaint_mix(spark.createDataFrame(rows, "airline string, department string, is_actionable boolean"), ["Baggage", "Crew", "Refunds"])
+    assert {tuple(r) for r in found.collect()} == {
+        ("air", "Baggage", 3, 0.75, 0.6, 0.75 / 0.6), ("air", "Crew", 1, 0.25, 0.4, 0.25 / 0.4), ("air", "Refunds", 0, 0.0, 0.0, None),
+        ("sky", "Baggage", 0, 0.0, 0.6, 0.0), ("sky", "Crew", 1, 1.0, 0.4, 1 / 0.4), ("sky", "Refunds", 0, 0.0, 0.0, None)}
