@@ -1,140 +1,167 @@
 """Quality rules: length, repetition and perplexity under an n-gram model of the corpus.
 
-The model is a modified Kneser-Ney model of byte classes, four at a time.  Spark counts
-the n-grams of all documents.  With 64 classes there are at most 64**4 different ones,
-which bounds what the driver gathers and what each worker holds, whatever the size of
-the corpus.  The counts are kept in sorted hash arrays.
-
-A document is kept if it passes the base rules and its perplexity lies within the band
-of its language.  The bands come from the perplexities of all documents: text that is
-far more predictable than its language's (templates, repetition) or far less (symbols,
-encoded data) is rejected.
+The model is a modified Kneser-Ney model of runs of five bytes.  It has one entry for
+every run that occurs, so it grows with the corpus.
+
+1. Spark counts in how many documents each run occurs, so a text that repeats itself
+   does not make its own words likely.
+2. Spark works out the model order by order with joins.  A run is packed into one number,
+   from which its context and its shorter ending follow, and either has at most 256 partners.
+3. Each run is scored as a string of its own: its first byte without context, its last
+   one after four.  Short contexts notice odd signs, long ones odd words.
+4. The commonest runs are sent to the tasks as sorted arrays.  The rarer ones of a text are
+   joined to the model's table; none of them can be frequent enough to burden one task.
+
+A document is kept if it passes the base rules and its perplexity lies within the band of
+its language.  The bands come from all documents that pass the base rules.  Text far more
+predictable than its language's (lists, filler) or far less (symbols, encoded data) is rejected.
 """
 
 from __future__ import annotations
 
+import math
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytriage.llm.text_arrays import TextBlock, mix, text_blocks, windows
 from skytriage.llm.text_tasks import with_results
+from skytriage.sources.tables import new_work_dir
 
-ORDER = 4
-CLASSES = 64
+ORDER = 5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-#: Widths of the band around a language's median log-perplexity, in interquartile ranges.
-LOWER_WIDTH, UPPER_WIDTH = 6.0, 4.0
-#: No band is narrower than this (log-perplexity), however alike the texts of a language are.
-MIN_WIDTH = 0.08
-OWN_BANDS = 1000
-
-
-def _byte_classes() -> np.ndarray:
-    """Small letters apart; capitals, digits and line breaks one class each; signs and other bytes by value."""
-    classes = np.zeros(256, np.uint32)
-    classes[97:123] = np.arange(1, 27)
-    classes[65:91], classes[48:58], classes[10] = 27, 28, 29
-    signs = [b for b in range(33, 127) if not chr(b).isalnum()]
-    classes[signs] = 30 + np.arange(len(signs)) % 12
-    classes[128:] = 42 + np.arange(128) % 22
-    return classes
-
-
-_CLASS = _byte_classes()
-_BITS = CLASSES.bit_length() - 1
-
-
-def ngram_keys(block: TextBlock, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Key of the n-gram at each byte that has a whole one in its document, and how many each document has."""
-    classes = _CLASS[block.data]
-    n = max(0, len(classes) - order + 1)
-    keys = np.zeros(n, np.uint32)
-    for k in range(order):
-        keys <<= np.uint32(_BITS)
-        keys |= classes[k: n + k]
-    sizes = np.diff(block.starts)
+#: Runs whose costs every task holds; all others are looked up by a join.
+COMMON_RUNS = 1 << 20
+#: Cost of a context that was only ever seen at the very start of texts.
+START_COST = 15.0
+#: Limits of a language's band below and above its median log-perplexity, in spreads.
+LOWER_WIDTH, UPPER_WIDTH = 6.0, 2.0
+#: The spread is a language's interquartile range, at least ``MIN_SPREAD``, and grows for short texts.
+MIN_SPREAD, SHORT_TEXT_SPREAD = 0.01, 0.3
+#: A language with this many documents lies halfway between its own band and that of all documents.
+SHARED_DOCUMENTS = 10
+
+_DOC_BITS = 64 - 8 * ORDER
+_MERGE_AT = 4_000_000
+
+
+def document_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Run, document and number of occurrences of each different run in each document, by run."""
+    n = max(0, len(block.data) - ORDER + 1)
+    keys = np.zeros(n, np.uint64)
+    for k in range(ORDER):
+        keys <<= np.uint64(8)
+        keys |= block.data[k: n + k]
+    keys <<= np.uint64(_DOC_BITS)
+    keys |= np.repeat(np.arange(block.n_docs, dtype=np.uint64), np.diff(block.starts))[:n]
     inside = np.ones(n, bool)
     for end in block.starts[1:-1]:
-        inside[max(0, end - order + 1): end] = False
-    return keys[inside], np.maximum(sizes - order + 1, 0)
+        inside[max(0, end - ORDER + 1): end] = False
+    keys = np.sort(keys[inside])
+    first = _firsts(keys)
+    times = np.diff(np.append(first, len(keys)))
+    keys = keys[first]
+    return keys >> np.uint64(_DOC_BITS), (keys & np.uint64((1 << _DOC_BITS) - 1)).astype(np.int64), times
 
 
-def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``key, n``: how often each n-gram occurs in all texts; tasks count their own part first."""
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each different value of a sorted array begins."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
+def count_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``key, n``: in how many documents each run occurs; tasks count their own part first."""
     schema = pa.schema([("key", pa.int64()), ("n", pa.int64())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, counted = np.zeros(CLASSES**ORDER, np.uint32), 0
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+        order = np.argsort(keys)
+        first = _firsts(keys := keys[order])
+        return keys[first], np.add.reduceat(n[order], first) if len(first) else n
 
-        def counts() -> Iterator[pa.RecordBatch]:
-            found = np.flatnonzero(total)
-            for k in range(0, len(found), 100_000):
-                part = found[k:k + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], schema=schema)
+    def rows(keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for k in range(0, len(keys), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(keys[k:k + 100_000].astype(np.int64)), pa.array(n[k:k + 100_000])],
+                                             schema=schema)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
         for batch in batches:
-            for _, block in text_blocks(batch.column(0), block_bytes=4_000_000):
-                if counted + len(block.data) >= 1 << 32:  # before a count could overflow
-                    yield from counts()
-                    total[:], counted = 0, 0
-                keys = np.sort(ngram_keys(block)[0])
-                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
-                total[keys[first]] += np.diff(np.append(first, len(keys))).astype(np.uint32)
-                counted += len(block.data)
-        yield from counts()
+            for _, block in text_blocks(batch.column(0)):
+                keys = document_runs(block)[0]
+                first = _firsts(keys)
+                parts.append((keys[first], np.diff(np.append(first, len(keys)))))
+                waiting += len(first)
+                if waiting > _MERGE_AT:
+                    parts, waiting = [merged(parts)], 0
+                    if len(parts[0][0]) > _MERGE_AT:
+                        yield from rows(*parts.pop())
+        if parts:
+            yield from rows(*merged(parts))
 
-    parts = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "key long, n long")
-    return parts.groupBy("key").agg(F.sum("n").alias("n"))
+    found = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "key long, n long")
+    return found.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class KneserNey:
-    """Modified Kneser-Ney probabilities from the counts of the longest n-grams.
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What counts of one, two, and three or more give up to unseen runs, from how many runs have each count."""
+    n = [n1, n2, n3, n4]
+    y = n1 / (n1 + 2 * n2) if n1 else 0.5
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k), 0.9 * k) if n[k - 1] else 0.5 * k for k in (1, 2, 3)]
 
-    ``levels[m]`` holds, for n-grams of m+1 classes: their sorted keys, discounted
-    probabilities, the sorted keys of their contexts and the weight each leaves to shorter ones.
-    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int = ORDER):
-        self.order, self.levels = order, []
-        by_key = np.argsort(keys)
-        keys, counts = keys[by_key].astype(np.int64), counts[by_key].astype(np.float64)
-        for m in range(order, 0, -1):
-            self.levels.insert(0, self._level(keys, counts))
-            # a shorter n-gram counts once for each different class seen before it
-            keys, counts = np.unique(keys & ((1 << _BITS * (m - 1)) - 1), return_counts=True)
-
-    @staticmethod
-    def _level(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        n = [float(np.sum(counts == k)) for k in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-        off = np.array([0.0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k), 0.9 * k) if n[k - 1] else 0.5 * k
-                                for k in (1, 2, 3)])
-        discount = off[np.minimum(counts, 3).astype(int)]
-        contexts, at = np.unique(keys >> _BITS, return_inverse=True)
-        total = np.bincount(at, counts)
-        return (keys.astype(np.uint32), ((counts - discount) / total[at]).astype(np.float32),
-                contexts.astype(np.uint32), (np.bincount(at, discount) / total).astype(np.float32))
-
-    def log_table(self) -> np.ndarray:
-        """Negative natural log-probability of each n-gram's last class after the others."""
-        p = np.full(1, 1 / CLASSES, np.float32)
-        for m, (keys, own, contexts, left) in enumerate(self.levels):
-            rest = np.ones(CLASSES**m, np.float32)
-            rest[contexts] = left
-            shorter = p if m else np.full(CLASSES, 1 / CLASSES, np.float32)
-            p = (rest.reshape(-1, len(shorter) // CLASSES, 1) * shorter.reshape(1, -1, CLASSES)).reshape(-1)
-            p[keys] += own
-        return -np.log(p, out=p)
-
-
-def _table(arrays: tuple[bytes, bytes]) -> np.ndarray:
-    return KneserNey(np.frombuffer(arrays[0], np.uint32), np.frombuffer(arrays[1], np.int64)).log_table()
+def run_costs(counts: DataFrame, work: str) -> DataFrame:
+    """``key, n, p, cost``: the last byte's probability after the others, and the whole run's negative log-probability.
+
+    ``counts`` has ``key, n`` for the longest runs.  Tables of every order are written to ``work``.
+    """
+    spark = counts.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(work, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def ending(length: int) -> Column:
+        return F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1))
+
+    orders = {ORDER: stored(counts, f"counts{ORDER}")}
+    for m in range(ORDER - 1, 0, -1):
+        # a shorter run counts once for each different byte seen before it
+        orders[m] = stored(orders[m + 1].groupBy(ending(m).alias("key")).agg(F.count("*").alias("n")), f"counts{m}")
+    shorter = spark.range(1).select(F.col("id").alias("key"), F.lit(1 / 256).alias("p"), F.lit(0.0).alias("cost"))
+    for m in range(1, ORDER + 1):
+        off = discounts(*orders[m].agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
+        rows = orders[m].select("key", "n", F.shiftright("key", 8).alias("context"), ending(m - 1).alias("ending"),
+                                F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2]).alias("off"))
+        contexts = (rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("left"))
+                    .join(shorter.select(F.col("key").alias("context"), F.col("cost").alias("before")), "context", "left"))
+        p = (F.col("n") - F.col("off") + F.col("left") * F.col("lower")) / F.col("total")
+        shorter = stored(rows.join(contexts, "context")
+                         .join(shorter.select(F.col("key").alias("ending"), F.col("p").alias("lower")), "ending")
+                         .select("key", "n", p.alias("p"), (F.coalesce("before", F.lit(START_COST)) - F.log(p)).alias("cost")),
+                         f"costs{m}")
+    return shorter
+
+
+def common_runs(model: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The model's commonest runs, at most ``most``, and all others."""
+    size = F.floor(16 * F.log2("n"))
+    least, n = math.inf, 0
+    for r in sorted(model.groupBy(size.alias("size")).count().collect(), reverse=True):
+        n += r["count"]
+        if n > most:
+            break
+        least = r["size"]
+    return model.where(size >= F.lit(least)), model.where(size < F.lit(least))
 
 
 def _per_doc(mask: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -182,67 +209,81 @@ def text_measures(block: TextBlock) -> dict[str, np.ndarray]:
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def ngram_model(docs: DataFrame, text_col: str = "text") -> tuple[bytes, bytes]:
-    """The model's keys and counts, sorted by key: at most 64**4 entries."""
-    counts = count_ngrams(docs, text_col).toArrow()
-    keys, n = (counts.column(k).to_numpy() for k in (0, 1))
+def _measured(docs: DataFrame, common: DataFrame, keep: list[str], text_col: str, lang_col: str) -> DataFrame:
+    """The measures of every text, the cost of its common runs, and its rarer runs."""
+    table = common.select("key", "cost").toArrow()
+    keys, costs = (table.column(k).to_numpy() for k in (0, 1))
     order = np.argsort(keys)
-    return keys[order].astype(np.uint32).tobytes(), n[order].tobytes()
-
+    arrays = keys[order].astype(np.uint64).tobytes(), costs[order].tobytes()
 
-def _measured(docs: DataFrame, model: tuple[bytes, bytes], keep: list[str], text_col: str, lang_col: str,
-              bands: dict[str, tuple[float, float]] | None) -> DataFrame:
-    """The measures of every text and, given the bands, the verdict."""
     def task():
-        table = _table(model)
+        known, cost_of = np.frombuffer(arrays[0], np.uint64), np.append(np.frombuffer(arrays[1], np.float64), 0.0)
 
         def run(columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
             for row, block in text_blocks(columns[0]):
                 found = text_measures(block)
-                keys, sizes = ngram_keys(block)
-                sums = np.concatenate([[0], np.cumsum(table[keys], dtype=np.float64)])
-                ends = np.cumsum(sizes)
-                surprise = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
                 n = found["n_words"]
                 failed = (n < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * n)
-                kept = ~failed
-                if bands:
-                    own = np.array([bands.get(x, bands[""]) for x in columns[1].slice(row, block.n_docs).to_pylist()])
-                    kept &= (surprise >= own[:, 0]) & (surprise <= own[:, 1])
-                yield [*(pa.array(found[m], pa.int64()) for m in MEASURES),
-                       pa.array(surprise, pa.float64(), mask=sizes == 0), pa.array(failed), pa.array(kept)]
+                keys, doc, times = document_runs(block)
+                first = _firsts(keys)
+                at = np.searchsorted(known, keys[first])
+                at[at == len(known)] = -1
+                at[np.append(known, np.uint64(1 << 63))[at] != keys[first]] = -1
+                at = np.repeat(at, np.diff(np.append(first, len(keys))))
+                rare = np.flatnonzero(at == -1)
+                rare = rare[np.argsort(doc[rare], kind="stable")]
+                ends = np.searchsorted(doc[rare], np.arange(block.n_docs + 1)).astype(np.int32)
+                runs = pa.StructArray.from_arrays([pa.array(keys[rare].astype(np.int64)), pa.array(times[rare])], ["key", "times"])
+                yield [columns[1].slice(row, block.n_docs), *(pa.array(found[m], pa.int64()) for m in MEASURES), pa.array(failed),
+                       pa.array(np.bincount(doc, times, block.n_docs).astype(np.int64)),
+                       pa.array(np.bincount(doc, times * cost_of[at], block.n_docs).astype(float)),
+                       pa.ListArray.from_arrays(ends, runs)]
         return run
 
-    inputs = [F.col(text_col).cast("string"), F.coalesce(F.col(lang_col).cast("string"), F.lit(""))]
-    return with_results(docs, inputs, keep, task,
-                        ", ".join(f"{m} long" for m in MEASURES) + ", surprise double, base_failed boolean, kept boolean")
+    return with_results(docs, [F.col(text_col).cast("string"), F.col(lang_col).cast("string")], keep, task,
+                        "lang string, " + ", ".join(f"{m} long" for m in MEASURES)
+                        + ", base_failed boolean, n_runs long, cost double, rare array<struct<key: long, times: long>>")
 
 
-def perplexity_bands(docs: DataFrame, model: tuple[bytes, bytes], text_col: str = "text",
-                     lang_col: str = "lang") -> dict[str, tuple[float, float]]:
-    """Least and greatest log-perplexity by language, from all documents that pass the base rules.
+def _with_verdict(found: DataFrame, work: str) -> DataFrame:
+    """Adds ``kept``: base rules passed, and ``surprise`` within the band of the document's language."""
+    quarters = F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias("q")
+    # copies of one text count once
+    passed = found.where("not base_failed").select("lang", "surprise", "n_runs").distinct()
+    every = passed.agg(quarters).first().q or [0.0, 0.0, 0.0]
+    path = os.path.join(work, "bands")
+    passed.where("lang is not null").groupBy("lang").agg(quarters, F.count("*").alias("n")).write.parquet(path)
+    own = F.coalesce(F.col("n") / (F.col("n") + SHARED_DOCUMENTS), F.lit(0.0))
 
-    The ``OWN_BANDS`` most frequent languages have bands of their own; the others, and
-    documents without a language, share the band of all documents, under the empty name.
-    """
-    rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"))
-    passed = _measured(rows, model, ["lang"], "text", "lang", None).where("kept").select("row.lang", "surprise")
-    quarters = F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
-    found = (passed.rollup("lang").agg(quarters.alias("q"), F.count("*").alias("n"), F.grouping("lang").alias("all"))
-             .where("all = 1 or lang != ''").orderBy(F.desc("all"), F.desc("n"), "lang").limit(OWN_BANDS + 1).collect())
-    bands = {"": (-np.inf, np.inf)}
-    for r in found:
-        if r.q:
-            spread = max(r.q[2] - r.q[0], MIN_WIDTH / UPPER_WIDTH)
-            bands["" if r["all"] else r.lang] = (r.q[1] - LOWER_WIDTH * spread, r.q[1] + UPPER_WIDTH * spread)
-    return bands
-
-
-def judge(docs: DataFrame, keep: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``row`` (the ``keep`` columns), the measures, ``surprise`` (mean log-perplexity), ``base_failed``, ``kept``.
+    def shared(value: Column, common: float) -> Column:
+        return own * F.coalesce(value, F.lit(0.0)) + (1 - own) * common
+
+    middle = shared(F.col("q")[1], every[1])
+    spread = F.greatest(shared(F.col("q")[2] - F.col("q")[0], every[2] - every[0]), F.lit(MIN_SPREAD))
+    spread = F.hypot(spread, SHORT_TEXT_SPREAD / F.sqrt(F.greatest("n_runs", F.lit(1))))
+    fits = F.col("surprise").between(middle - LOWER_WIDTH * spread, middle + UPPER_WIDTH * spread)
+    return (found.join(found.sparkSession.read.parquet(path), "lang", "left")
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False))))
+
+
+def judge(docs: DataFrame, keep: list[str], text_col: str = "text", lang_col: str = "lang",
+          common: int = COMMON_RUNS) -> DataFrame:
+    """``row`` (the ``keep`` columns), the measures, ``surprise`` (mean log-perplexity of a byte), ``base_failed``, ``kept``.
 
     A null text counts as empty and fails the base rules, as all texts under 20 words do.
-    Repeated rows are judged alike; an empty table gives an empty result.
+    Documents without a language are held against the band of all documents, and those of a
+    rare language mostly so.  Repeated rows are judged alike; an empty table gives an empty
+    result.  ``common`` only decides which runs are looked up where; results do not depend on it.
     """
-    model = ngram_model(docs, text_col)
-    return _measured(docs, model, keep, text_col, lang_col, perplexity_bands(docs, model, text_col, lang_col))
+    spark = docs.sparkSession
+    work = new_work_dir(spark, "perplexity")
+    often, seldom = common_runs(run_costs(count_runs(docs, text_col), work), common)
+    measured, rare = os.path.join(work, "measured"), os.path.join(work, "rare")
+    _measured(docs, often, keep, text_col, lang_col).withColumn("at", F.monotonically_increasing_id()).write.parquet(measured)
+    found = spark.read.parquet(measured)
+    (found.select("at", F.inline("rare")).join(seldom.select("key", F.col("cost").alias("each")), "key")
+     .groupBy("at").agg(F.sum(F.col("times") * F.col("each")).alias("rest")).write.parquet(rare))
+    cost = F.col("cost") + F.coalesce("rest", F.lit(0.0))
+    found = (found.join(spark.read.parquet(rare), "at", "left")
+             .withColumn("surprise", F.when(F.col("n_runs") > 0, cost / F.col("n_runs") / ORDER)))
+    return _with_verdict(found, work).select("row", *MEASURES, "surprise", "base_failed", "kept")

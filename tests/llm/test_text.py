@@ -2,6 +2,7 @@
 
 import collections
 import json
+import math
 import os
 import re
 
@@ -146,12 +147,44 @@ def test_text_measures_equal_a_plain_count():
             assert {m: int(found[m][i]) for m in perplexity_rules.MEASURES} == slow_measures(texts[row + i] or "")
 
 
-def test_ngram_probabilities_sum_to_one_and_prefer_what_was_seen():
-    block = next(text_blocks(pa.array(["the cat sat on the mat. " * 30, "a dog ran."])))[1]
-    keys, counts = np.unique(perplexity_rules.ngram_keys(block)[0], return_counts=True)
-    table = perplexity_rules.KneserNey(keys, counts).log_table()
-    assert np.allclose(np.exp(-table.astype(float)).reshape(-1, 64).sum(1), 1, atol=1e-4)
-    assert table[keys].max() < np.median(table)
+def slow_costs(texts, order=perplexity_rules.ORDER):
+    """Modified Kneser-Ney by its definition, with plain dictionaries: {run: negative log-probability}."""
+    counts = {order: collections.Counter(r for t in texts for r in {t[i:i + order] for i in range(len(t) - order + 1)})}
+    for m in range(order - 1, 0, -1):
+        counts[m] = collections.Counter(r[1:] for r in counts[m + 1])
+    chance, cost = {b"": 1 / 256}, {b"": 0.0}
+    for m in range(1, order + 1):
+        off = perplexity_rules.discounts(*[list(counts[m].values()).count(k) for k in (1, 2, 3, 4)])
+        for run, n in counts[m].items():
+            after = [c for r, c in counts[m].items() if r[:-1] == run[:-1]]
+            left = sum(off[min(c, 3) - 1] for c in after)
+            chance[run] = (n - off[min(n, 3) - 1] + left * chance[run[1:]]) / sum(after)
+            cost[run] = cost.get(run[:-1], perplexity_rules.START_COST) - math.log(chance[run])
+    return {r: cost[r] for r in counts[order]}
+
+
+def test_run_costs_equal_the_definition_however_they_are_looked_up(spark, scratch):
+    texts = ["the cat sat on the mat. " * 4, "a dog sat on a log, and the cat ran", "é ran", "dog", "", None,
+             "the cat sat on the mat. " * 4]
+    docs = documents(spark, texts)
+    raw = [(t or "").encode() for t in texts]
+    want = slow_costs(raw)
+    found = perplexity_rules.run_costs(perplexity_rules.count_runs(docs), scratch + "/model").collect()
+    assert {r.key.to_bytes(perplexity_rules.ORDER, "big"): pytest.approx(r.cost) for r in found} == want
+    for common in (0, 30):
+        for r in perplexity_rules.judge(docs, ["doc_id"], common=common).collect():
+            runs = [want[t[i:i + 5]] for t in [raw[r.row.doc_id]] for i in range(len(t) - 4)]
+            assert r.surprise == (pytest.approx(sum(runs) / len(runs) / 5) if runs else None)
+
+
+def test_noise_in_a_rare_language_is_rejected_too(spark):
+    rng = np.random.Generator(np.random.PCG64(8))
+    words = ["river", "stone", "walks", "under", "green", "bridge", "where", "people", "often", "meet", "and", "talk"]
+    rows = [(i, " ".join(rng.choice(words, 60)), "en") for i in range(150)]
+    noise = " ".join("".join(chr(c) for c in rng.integers(33, 127, 8)) for _ in range(60))
+    rows += [(200, noise, "zz"), (201, noise, "en"), (202, noise, None), (203, rows[0][1], "zz")]
+    found = perplexity_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), ["doc_id"])
+    assert {r.row.doc_id for r in found.where("kept and row.doc_id >= 200").collect()} == {203}
 
 
 def test_quality_rules_reject_noise_and_keep_prose(spark):
