@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import MODEL_RUNS, RAW_REQUIRED, RAW_REVIEWS
+from .tables import spread
 
 
 # Timestamps in metric files keep their microseconds.
@@ -116,7 +117,7 @@ def read_reviews_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_
 
 def write_reviews_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write reviews as CSV with a header, every field quoted and quotes doubled."""
-    out = df if files is None else df.repartition(files)
+    out = df if files is None else spread(df, files)
     (out.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
