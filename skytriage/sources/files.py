@@ -26,6 +26,8 @@ from .tables import spread
 TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Files whose header lines are read at the same time.
 HEADER_READERS = 64
+# Most rows of a written CSV file, since one task reads a file whole.
+CSV_ROWS_PER_FILE = 200_000
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -115,10 +117,14 @@ def read_reviews_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-def write_reviews_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write reviews as CSV with a header, every field quoted and quotes doubled."""
+def write_reviews_csv(df: DataFrame, path: str, files: int | None = None,
+                      rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
+    """Write reviews as CSV with a header, every field quoted and quotes doubled.
+
+    A small table is spread over ``files`` files; a large one gets as many as its size needs.
+    """
     out = df if files is None else spread(df, files)
-    (out.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+    (out.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).option("header", True).option("quoteAll", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

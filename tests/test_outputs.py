@@ -154,3 +154,14 @@ def test_csv_headers_of_many_files(spark, scratch):
     found = files.csv_headers(spark, scratch)
     assert {names: len(paths) for names, paths in found.items()} == {("tweet_id", "text"): 60, ("text", "tweet_id"): 60, ("tweet_id",): 1}
     assert {spark.read.csv(paths, header=True).count() for paths in found.values()} == {60, 1}
+
+
+def test_written_csv_files_grow_in_number_not_in_size(spark, scratch):
+    # Made-up reviews in eight partitions of 125 rows; texts hold quotes and newlines.
+    rows = spark.range(0, 1000, 1, 8).select(
+        F.col("id").alias("tweet_id"), F.lit("Air").alias("airline"), F.lit("negative").alias("airline_sentiment"),
+        F.lit("late").alias("negativereason"), F.concat(F.lit('a "b",\n'), F.col("id").cast("string")).alias("text"))
+    files.write_reviews_csv(rows, scratch + "/csv", files=2, rows_per_file=100)
+    assert len([f for f in os.listdir(scratch + "/csv") if f.endswith(".csv")]) == 16
+    back = files.read_reviews_csv(spark, scratch + "/csv").select(*rows.columns)
+    assert back.count() == 1000 and back.exceptAll(rows).count() == 0
