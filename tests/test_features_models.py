@@ -154,3 +154,18 @@ def test_hybrid_rows(spark):
     model_rows = df.filter(F.abs(F.col("prob_negative") + F.col("prob_neutral") + F.col("prob_positive") - 1) <= 3e-4)
     assert model_rows.filter(F.col("confidence") != F.greatest("prob_negative", "prob_neutral", "prob_positive")) \
                      .count() == 0
+
+
+@pytest.mark.parametrize("name", ["tfidf_vocabulary"])
+def test_each_review_is_cleaned_once(spark, monkeypatch, name):
+    clean = reviews.clean(spark, SMALL)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    counted = clean.withColumn("clean_text", F.udf(count, "string")("clean_text"))
+    monkeypatch.setattr(model_queries, "_clean", lambda *_: counted)
+    getattr(model_queries, name)(spark, SMALL).collect()
+    assert seen.value == clean.count()
