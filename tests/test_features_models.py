@@ -169,3 +169,11 @@ def test_each_review_is_cleaned_once(spark, monkeypatch, name):
     monkeypatch.setattr(model_queries, "_clean", lambda *_: counted)
     getattr(model_queries, name)(spark, SMALL).collect()
     assert seen.value == clean.count()
+
+
+def test_stop_words_are_looked_up_in_a_set(spark, capsys):
+    df = spark.createDataFrame([(["The", "crew", "was", "Late", "crew"],)], "tokens array<string>")
+    kept = features.remove_stopwords(df)
+    assert kept.first()["tokens"] == ["crew", "Late", "crew"]
+    kept.explain()
+    assert "INSET" in capsys.readouterr().out
