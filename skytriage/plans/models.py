@@ -88,7 +88,9 @@ def train_lr_hashed(spark, data_dir, iterations: int = models.HASHED_ITERATIONS)
 
 
 def _train_vocab(spark, data_dir, kind, bigram=False):
-    s = sampling.split_stratified(_clean(spark, data_dir), "label", 0.2, SEED).select("clean_text", "label", "split")
+    # The split reads its rows three times.
+    clean = stored(_clean(spark, data_dir), "reviews_clean")
+    s = sampling.split_stratified(clean, "label", 0.2, SEED).select("clean_text", "label", "split")
     s = s.persist()
     try:
         fitted = models.fit_vocabulary_model(s.filter(F.col("split") == "train"), kind=kind, bigram=bigram)
