@@ -156,7 +156,7 @@ def test_hybrid_rows(spark):
                      .count() == 0
 
 
-@pytest.mark.parametrize("name", ["tfidf_vocabulary", "train_naive_bayes"])
+@pytest.mark.parametrize("name", ["predict_sentiment", "tfidf_vocabulary", "train_naive_bayes"])
 def test_each_review_is_cleaned_once(spark, monkeypatch, name):
     clean = reviews.clean(spark, SMALL)
     seen = spark.sparkContext.accumulator(0)
