@@ -177,3 +177,22 @@ def test_stop_words_are_looked_up_in_a_set(spark, capsys):
     assert kept.first()["tokens"] == ["crew", "Late", "crew"]
     kept.explain()
     assert "INSET" in capsys.readouterr().out
+
+
+def test_model_gets_no_text_of_decided_clauses(spark):
+    from pyspark.ml.functions import array_to_vector
+    from skytriage.operators import models
+
+    class Fixed:
+        def transform(self, df):
+            self.given = df
+            probability = array_to_vector(F.array(F.lit(0.2), F.lit(0.3), F.lit(0.5)))
+            return df.withColumns({"_probability": probability, "_prediction": F.lit(2.0)})
+
+    model = Fixed()
+    df = spark.createDataFrame([("Bag lost", "negative", 0.9, 0.9, 0.1, 0.0), ("Gate B4", "neutral", 0.5, 0.2, 0.5, 0.3)],
+                               "clause string, sentiment string, confidence double, prob_negative double, "
+                               "prob_neutral double, prob_positive double")
+    rows = models.decide_unmatched(model)(df).collect()
+    assert [(r["sentiment"], r["confidence"]) for r in rows] == [("negative", 0.9), ("positive", 0.5)]
+    assert [r["clean_text"] for r in model.given.collect()] == ["", "gate b4"]
