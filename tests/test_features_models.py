@@ -196,3 +196,16 @@ def test_model_gets_no_text_of_decided_clauses(spark):
     rows = models.decide_unmatched(model)(df).collect()
     assert [(r["sentiment"], r["confidence"]) for r in rows] == [("negative", 0.9), ("positive", 0.5)]
     assert [r["clean_text"] for r in model.given.collect()] == ["", "gate b4"]
+
+
+def test_learning_curve_leaves_caching_of_training_rows_to_the_fit(spark, scratch, monkeypatch):
+    fit, cached = model_queries.models.fit_vocabulary_model, []
+
+    def watched(train, **kw):
+        cached.append(train.is_cached)
+        return fit(train, **kw)
+
+    monkeypatch.setattr(model_queries.models, "fit_vocabulary_model", watched)
+    monkeypatch.setattr(model_queries, "SLICES", [(1.0, "100%")])
+    assert model_queries.learning_curve(spark, reviews.clean(spark, SMALL), scratch + "/curve").count() == 2
+    assert cached == [False]
